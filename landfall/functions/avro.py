@@ -16,8 +16,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,9 +24,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from landfall.functions import avro_codec
 from landfall.functions.avro_codec import SchemaError, parse_schema
 
-# The codec travels to executors by value, so workers need no installed copy.
-cloudpickle.register_pickle_by_value(avro_codec)
-
 AUDIT_FIELD = "auditcolumn"
 
 
@@ -194,3 +190,28 @@ def encode_avro(record: Column | str, schema_json: str) -> Column:
 
     fn = F.arrow_udf(encode_batch, T.BinaryType()).asNondeterministic()
     return fn(_col(record))
+
+
+def encode_rows(df: DataFrame, schema_json: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encode every row of ``df`` (columns named as the schema's fields) as a payload.
+
+    Returns ``keep`` columns and ``value``.  Runs as one ``mapInArrow`` stage,
+    which also works when the columns are computed with higher-order
+    functions (those cannot feed a scalar Python UDF directly).
+    """
+    _, rtype = record_schema(schema_json)
+    text = _canonical(schema_json)
+    fields = rtype.fieldNames()
+    kept = [df.schema[k] for k in keep]
+    out_type = T.StructType(kept + [T.StructField("value", T.BinaryType())])
+    arrow_out = to_arrow_type(out_type)
+
+    def encode_batches(batches):
+        writer = avro_codec.writer_for(text)
+        for batch in batches:
+            rows = batch.select(fields).to_pylist()
+            values = pa.array([avro_codec.encode(writer, r) for r in rows], type=pa.binary())
+            cols = [batch.column(k) for k in keep] + [values]
+            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(list(arrow_out)))
+
+    return df.select(*keep, *fields).mapInArrow(encode_batches, out_type)
