@@ -121,3 +121,70 @@ def mask_sensitive_fields(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run(spark, "masked") + "/accounts"
     acc.mask_columns(rows, kinds).write.parquet(out)
     return read_table(spark, out)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# table ``landed_accounts``; tests compare each job with its statement.
+ACCOUNT_TEXT_COLUMNS_SQL = ", ".join(acc.ACCOUNT_FIELDS)
+
+LANDED_ROW_COUNT_SQL = "SELECT count(*) AS n FROM landed_accounts"
+
+ROWS_PER_GENDER_SQL = "SELECT GENDER, count(*) AS n FROM landed_accounts GROUP BY GENDER"
+
+FEMALE_ROWS_SQL = "SELECT * FROM landed_accounts WHERE GENDER = 'F'"
+
+COUNTRY_IN_ROWS_SQL = "SELECT * FROM landed_accounts WHERE COUNTRY = 'IN'"
+
+ROWS_TWICE_SQL = "SELECT * FROM landed_accounts UNION ALL SELECT * FROM landed_accounts"
+
+ALL_ROWS_SQL = "SELECT * FROM landed_accounts"
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM landed_accounts"
+
+LATEST_ACCOUNT_VERSION_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ACCOUNTNUMBER
+    ORDER BY AuditColumn DESC, {", ".join(f + " DESC" for f in acc.ACCOUNT_FIELDS)}) AS rn
+  FROM landed_accounts WHERE ACCOUNTNUMBER <> '')
+WHERE rn = 1
+"""
+
+CURRENT_ACCOUNTS_PER_COUNTRY_SQL = f"""
+SELECT upper(regexp_replace(COUNTRY, '^\\s+|\\s+$', '', 'g')) AS country, count(*) AS n_accounts
+FROM ({LATEST_ACCOUNT_VERSION_SQL}) GROUP BY 1
+"""
+
+COLUMN_FILL_PROFILE_SQL = f"""
+SELECT column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE v = '') AS n_empty,
+       count(*) FILTER (WHERE regexp_matches(v, '^\\s*$')) AS n_blank,
+       count(DISTINCT v) AS n_distinct
+FROM (UNPIVOT (SELECT {ACCOUNT_TEXT_COLUMNS_SQL} FROM landed_accounts)
+      ON COLUMNS(*) INTO NAME column_name VALUE v)
+GROUP BY column_name
+"""
+
+ROWS_PER_AUDIT_STAMP_SQL = """
+SELECT AuditColumn AS audit_ms, count(*) AS n_rows, count(DISTINCT ACCOUNTNUMBER) AS n_accounts
+FROM landed_accounts GROUP BY AuditColumn
+"""
+
+ACCOUNT_VERSION_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ACCOUNTNUMBER, AuditColumn
+      ORDER BY {", ".join(f + " DESC" for f in acc.ACCOUNT_FIELDS)}) AS rn
+    FROM landed_accounts WHERE ACCOUNTNUMBER <> '')
+  WHERE rn = 1),
+w AS (
+  SELECT *, {", ".join(f"lag({f}) OVER (PARTITION BY ACCOUNTNUMBER ORDER BY AuditColumn) AS prev_{f}" for f in acc.ACCOUNT_FIELDS)},
+         row_number() OVER (PARTITION BY ACCOUNTNUMBER ORDER BY AuditColumn) AS version,
+         lead(AuditColumn) OVER (PARTITION BY ACCOUNTNUMBER ORDER BY AuditColumn) AS valid_to_ms
+  FROM v)
+SELECT ACCOUNTNUMBER, CAST(version AS INTEGER) AS version, AuditColumn AS valid_from_ms, valid_to_ms,
+       valid_to_ms IS NULL AS is_current,
+       concat_ws(',', {", ".join(f"CASE WHEN {f} <> prev_{f} THEN '{f}' END" for f in acc.ACCOUNT_FIELDS)}) AS changed_fields
+FROM w
+"""

@@ -118,3 +118,88 @@ def key_activity_sessions(spark: SparkSession, folder: str, gap: str = "30 minut
 
 def distinct_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_messages(topic_table(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the table ``topic_messages``; tests
+# compare each job with its statement.
+DISTINCT_MESSAGES_SQL = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages'
+
+RETRIED_PAYLOADS_SQL = f"""
+SELECT topic, first_msg."partition" AS "partition", first_msg."offset" AS "offset", key, n_copies FROM (
+  SELECT topic, key, min({{'partition': "partition", 'offset': "offset"}}) AS first_msg, count(*) AS n_copies
+  FROM ({DISTINCT_MESSAGES_SQL}) WHERE value IS NOT NULL
+  GROUP BY topic, key, value HAVING count(*) > 1)
+"""
+
+PARTITION_SUMMARY_SQL = f"""
+SELECT topic, "partition", count(*) AS n_messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM ({DISTINCT_MESSAGES_SQL}) GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS gap_size
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
+WHERE "offset" - prev > 1
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       epoch_us(prior) - epoch_us("timestamp") AS lateness_us
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM ({DISTINCT_MESSAGES_SQL}))
+WHERE "timestampType" = 0 AND "timestamp" < prior
+"""
+
+PAYLOAD_SIZES_SQL = """
+SELECT topic, count(*) AS n_rows, count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS n_empty,
+       CAST(min(octet_length(value)) AS INTEGER) AS min_bytes, CAST(max(octet_length(value)) AS INTEGER) AS max_bytes,
+       CAST(sum(octet_length(value)) AS BIGINT) AS total_bytes, avg(octet_length(value)) AS avg_bytes
+FROM topic_messages GROUP BY topic
+"""
+
+TOP_KEYS_SQL = f"""
+WITH d AS ({DISTINCT_MESSAGES_SQL}),
+t AS (SELECT topic, count(*) AS total FROM d GROUP BY topic),
+c AS (SELECT topic, key, count(*) AS n FROM d WHERE key IS NOT NULL GROUP BY topic, key),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n DESC, key) AS rank FROM c)
+SELECT r.topic, CAST(rank AS INTEGER) AS rank, key, n, n / total AS share
+FROM r JOIN t USING (topic) WHERE rank <= 3
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT topic, "partition", key, "offset", value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+  FROM ({DISTINCT_MESSAGES_SQL}) WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+KEY_ACTIVITY_SQL = f"""
+SELECT key, count(*) AS n_messages, count(DISTINCT topic) AS n_topics,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE value IS NULL) AS n_tombstones
+FROM ({DISTINCT_MESSAGES_SQL}) WHERE key IS NOT NULL GROUP BY key
+"""
+
+HOURLY_COUNTS_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, count(*) AS n_rows,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS n_bytes
+FROM topic_messages GROUP BY ALL
+"""
+
+KEY_SESSIONS_SQL = f"""
+WITH d AS (SELECT topic, key, "timestamp" FROM ({DISTINCT_MESSAGES_SQL}) WHERE key IS NOT NULL),
+g AS (SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+      FROM d WINDOW w AS (PARTITION BY topic, key ORDER BY "timestamp")),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY topic, key ORDER BY "timestamp"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT topic, key, min("timestamp") AS session_start, max("timestamp") + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_messages
+FROM s GROUP BY topic, key, sid
+"""
