@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 BITS_62 = (1 << 62) - 1
 BITS_53 = (1 << 53) - 1
 BITS_48 = (1 << 48) - 1
+# Base-26 digits as ``conv`` writes them, and the letters they stand for.
+BASE26_DIGITS = "0123456789abcdefghijklmnop"
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def draw(seed: int, keys: list[Column], label: str, *extra: Column) -> Column:
@@ -26,24 +29,27 @@ def unit(seed: int, keys: list[Column], label: str) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(label), *keys).bitwiseAND(F.lit(BITS_53)).cast("double") / float(1 << 53)
 
 
-def words(seed: int, keys: list[Column], label: str, n: int) -> Column:
-    """``n`` words of 3-10 letters a-z, each followed by one space.
+def word(seed: int, keys: list[Column], label: str, i: Column) -> Column:
+    """One word of 3-10 letters a-z followed by a space.
 
-    One 62-bit draw per word gives its length (3 bits) and up to ten letters
-    (base-26 digits of the rest: 26**10 < 2**48).
+    One 62-bit draw gives the length (3 bits) and a number below 26**10 whose
+    ten base-26 digits (``conv``) become letters (``translate``).  Built-in
+    expressions only, so the whole record stays in generated code.
     """
+    h = draw(seed, keys, label, i)
+    length = (h % 8 + 3).cast("int")
+    body = F.shiftright(h, 3) % (26**10)
+    digits = F.lpad(F.conv(body.cast("string"), 10, 26), 10, "0")
+    letters = F.translate(F.lower(digits), BASE26_DIGITS, LETTERS)
+    return F.concat(F.substring(letters, F.lit(1), length), F.lit(" "))
+
 
-    def word(i: Column) -> Column:
-        h = draw(seed, keys, label, i)
-        length = (h % 8 + 3).cast("int")
-        body = F.shiftright(h, 3).bitwiseAND(F.lit(BITS_48))
-        letters = F.transform(
-            F.sequence(F.lit(0), length - 1),
-            lambda j: F.char(F.lit(97) + (F.floor(body / F.pow(F.lit(26), j)) % 26).cast("bigint")),
-        )
-        return F.concat(F.array_join(letters, ""), F.lit(" "))
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), word), "")
+def words(seed: int, keys: list[Column], label: str, n: int) -> Column:
+    """``n`` words of 3-10 letters a-z, each followed by one space."""
+    if n == 1:
+        return word(seed, keys, label, F.lit(0))
+    indexes = F.sequence(F.lit(0), F.lit(n - 1))
+    return F.array_join(F.transform(indexes, lambda i: word(seed, keys, label, i)), "")
 
 
 def calendar_date(seed: int, keys: list[Column], label: str, first_year: int = 1950, last_year: int = 2018) -> Column:

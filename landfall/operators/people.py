@@ -146,24 +146,36 @@ def phone_links(df: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of a record-phone graph with the smallest record it reaches.
 
-    Alternating minimum propagation: a phone takes the smallest label among
-    its records, a record the smallest label among its phones, until no
-    label changes.  Each round is two grouped minimums (partially aggregated
-    before the shuffle, so a phone shared by very many records is no hot
-    spot) and two joins.  Lineage is cut with ``checkpoint()`` into the
-    session's checkpoint directory each round, so a lost executor recomputes
-    one round, not all of them.  Returns (node, label).
+    Each round: a phone takes the smallest label among its records, a record
+    the smallest label among its phones (grouped minimums, partially
+    aggregated before the shuffle, so a phone shared by very many records is
+    no hot spot), and then every record jumps to its label's own label
+    (pointer jumping), which shortens label chains geometrically.  Rounds
+    repeat until no label changes.  Lineage is cut with ``checkpoint()`` into
+    the session's checkpoint directory each round, so a lost executor
+    recomputes one round, not all of them.  Returns (node, label).
     """
     edges = edges.select("node", "phone").checkpoint()
     labels = edges.select("node", F.col("node").alias("label")).distinct()
     while True:
         phone_labels = edges.join(labels, "node").groupBy("phone").agg(F.min("label").alias("plabel"))
         proposed = edges.join(phone_labels, "phone").groupBy("node").agg(F.min("plabel").alias("new"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            (F.col("new") < F.col("label")).alias("moved"),
+        stepped = labels.join(proposed, "node", "left").select(
+            "node",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("step"),
+        )
+        targets = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
+        updated = (
+            stepped.join(targets, "step", "left")
+            .select(
+                "node",
+                F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("next"),
+                "label",
+            )
+            .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("moved"))
+            .checkpoint()
         )
-        updated = updated.checkpoint()
         moved = updated.where(F.col("moved")).limit(1).count()
         labels = updated.select("node", "label")
         if moved == 0:
