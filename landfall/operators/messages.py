@@ -161,12 +161,20 @@ def top_keys(messages: DataFrame, k: int = 3) -> DataFrame:
     (WindowGroupLimit) before the shuffle, so a topic with many keys never
     sends all of them to one task.
     """
-    distinct = distinct_messages(messages).select("topic", "key")
-    totals = distinct.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
-    counts = distinct.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("topic").orderBy(F.col("n").desc(), F.col("key").asc()))
-    ).where(F.col("rank") <= k)
+    counts = (
+        distinct_messages(messages)
+        .groupBy("topic", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = counts.groupBy("topic").agg(F.sum("n").alias("total"))
+    # The null key ranks last, so filtering it out after ranking keeps the
+    # counts subplan identical for both uses and lets Spark reuse its shuffle.
+    order = Window.partitionBy("topic").orderBy(F.col("key").isNull(), F.col("n").desc(), F.col("key").asc())
+    ranked = (
+        counts.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .where(F.col("key").isNotNull())
+    )
     return ranked.join(totals, "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),

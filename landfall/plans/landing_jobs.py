@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.avro import encode_rows
 from landfall.operators.instructions import latest_movements
 from landfall.plans.workspace import new_run, under
 from landfall.sources.tables import read_table, table_path
-from landfall.sources.topics import read_topic_files
+from landfall.sources.topics import publish_files, read_topic_files
 from landfall.streaming.landing import land_topic, resume_filter
 
 
@@ -107,3 +108,38 @@ def resume_landing_after_stop(spark: SparkSession, folder: str, topic: str = "ob
     target = under(root, target_path)
     land_topic(source, schema, target, topic=topic, name=f"resume {topic} {root[-12:]}").wait()
     return read_table(spark, target)
+
+
+# Avro record schema that the events table is published under; AUDITCOLUMN
+# travels as 0 and is stamped when the rows land.
+EVENT_SCHEMA = """{"type": "record", "name": "event", "fields": [
+  {"name": "event_id", "type": "long"},
+  {"name": "ts", "type": {"type": "long", "logicalType": "local-timestamp-micros"}},
+  {"name": "user_id", "type": "long"},
+  {"name": "event_type", "type": "string"},
+  {"name": "value", "type": "double"},
+  {"name": "props", "type": ["null", "string"], "default": null},
+  {"name": "AUDITCOLUMN", "type": "long"}
+]}"""
+
+
+def publish_and_land(
+    spark: SparkSession, table: DataFrame, schema: str, topic: str, label: str, typed: bool = False
+) -> DataFrame:
+    """Publish every row of ``table`` to a topic directory, land the topic as a stream, read it back."""
+    root = new_run(spark, label)
+    topic_dir, target = f"{root}/topics/{topic}", f"{root}/landing/{topic}"
+    publish_files(encode_rows(table, schema), F.col("value"), topic, topic_dir)
+    stream = read_topic_files(spark, topic_dir, [topic], stream=True)
+    land_topic(stream, schema, target, topic=topic, typed=typed, name=f"{label} {root[-12:]}").wait()
+    return read_table(spark, target)
+
+
+def events_landed_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Round trip of the events table: encode, publish, land as a stream, count by event type."""
+    events = spark.read.parquet(table_path(folder, "events")).withColumn("AUDITCOLUMN", F.lit(0).cast("bigint"))
+    landed = publish_and_land(spark, events, EVENT_SCHEMA, "events", "events")
+    return landed.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
+
+
+EVENTS_BY_TYPE_SQL = "SELECT event_type, count(*) AS n FROM events GROUP BY event_type"

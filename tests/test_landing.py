@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.functions.avro import encode_avro
+from landfall.functions.avro import encode_avro, encode_rows
 from landfall.operators.records import decode_records
 from landfall.plans import landing_jobs
 from landfall.plans.workspace import new_run
@@ -175,3 +175,43 @@ def test_stopped_job_restarts_from_its_checkpoint_without_repeats(spark):
     publish(spark, topic_dir, [6, 7])
     land(spark, topic_dir, target)
     assert spark.read.parquet(target).count() == 8
+
+
+EVENT_COUNTS = {
+    "sf0.001": {"click": 210, "error": 201, "purchase": 202, "signup": 199, "view": 188},
+    "sf0.01": {"click": 2006, "error": 2014, "purchase": 1981, "signup": 2017, "view": 1982},
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_events_round_trip_counts(spark, data_root, scale):
+    got = {r["event_type"]: r["n"] for r in landing_jobs.events_landed_by_type(spark, f"{data_root}/{scale}").collect()}
+    assert got == EVENT_COUNTS[scale]
+
+
+def test_events_land_as_text_equal_to_source(spark, sf):
+    events = spark.read.parquet(f"{sf}/events.parquet").withColumn("AUDITCOLUMN", F.lit(0).cast("bigint"))
+    landed = landing_jobs.publish_and_land(spark, events, landing_jobs.EVENT_SCHEMA, "events", "events-text")
+    text_cols = ["event_id", "ts", "user_id", "event_type", "value", "props"]
+    want = events.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in text_cols])
+    assert sorted(map(tuple, landed.select(*text_cols).collect())) == sorted(map(tuple, want.collect()))
+    assert landed.select("AUDITCOLUMN").distinct().count() == 1
+
+
+def test_events_restart_even_then_odd(spark, sf):
+    """Publish even ids, land; publish odd ids, land; land again with nothing new."""
+    root = new_run(spark, "test-events-restart")
+    topic_dir, target = root + "/topic", root + "/target"
+    events = spark.read.parquet(f"{sf}/events.parquet").withColumn("AUDITCOLUMN", F.lit(0).cast("bigint"))
+
+    def run():
+        stream = read_topic_files(spark, topic_dir, ["events"], stream=True)
+        land_topic(stream, landing_jobs.EVENT_SCHEMA, target, topic="events", name=f"ev {uuid.uuid4().hex[:8]}").wait()
+        df = spark.read.parquet(target)
+        return df.count(), df.select("AUDITCOLUMN").distinct().count()
+
+    publish_files(encode_rows(events.where(F.col("event_id") % 2 == 0), landing_jobs.EVENT_SCHEMA), F.col("value"), "events", topic_dir)
+    assert run() == (5000, 1)
+    publish_files(encode_rows(events.where(F.col("event_id") % 2 == 1), landing_jobs.EVENT_SCHEMA), F.col("value"), "events", topic_dir)
+    assert run() == (10000, 2)
+    assert run() == (10000, 2)
