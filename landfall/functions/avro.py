@@ -129,7 +129,7 @@ def avro_decodes(payload: Column | str, schema_json: str) -> Column:
     text = _canonical(schema_json)
 
     def check_batch(values: pa.Array) -> pa.Array:
-        reader = avro_codec.reader_for(text)
+        reader = avro_codec.reader_for(text, validate=True)
         return pa.array(
             [v is not None and avro_codec.decode(reader, v) is not None for v in values.to_pylist()],
             type=pa.bool_(),
@@ -164,7 +164,7 @@ def avro_decodes_by_topic(topic: Column | str, payload: Column | str, schemas: d
                 continue
             reader = readers.get(t)
             if reader is None:
-                reader = readers[t] = avro_codec.reader_for(text)
+                reader = readers[t] = avro_codec.reader_for(text, validate=True)
             out.append(v is not None and avro_codec.decode(reader, v) is not None)
         return pa.array(out, type=pa.bool_())
 

@@ -263,10 +263,14 @@ HEAVY_COUNTERS = 399
 
 
 def _misra_gries(k: int):
+    """Per input partition: at most ``k`` (key, count) counters and the row count."""
+
     def summarize(batches):
         counters: dict = {}
+        rows = 0
         for batch in batches:
             keys = batch.column(0)
+            rows += len(keys)
             if keys.null_count == len(keys):
                 continue
             counts = pa.compute.value_counts(keys.drop_null())
@@ -275,11 +279,12 @@ def _misra_gries(k: int):
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {key: n - cut for key, n in counters.items() if n > cut}
-        if counters:
-            yield pa.RecordBatch.from_pydict(
-                {"key": list(counters), "n": list(counters.values())},
-                schema=pa.schema([("key", pa.binary()), ("n", pa.int64())]),
-            )
+        keys = list(counters) + [None]
+        counts = list(counters.values()) + [0]
+        yield pa.RecordBatch.from_pydict(
+            {"key": keys, "n": counts, "rows": [0] * len(counters) + [rows]},
+            schema=pa.schema([("key", pa.binary()), ("n", pa.int64()), ("rows", pa.int64())]),
+        )
 
     return summarize
 
@@ -287,19 +292,26 @@ def _misra_gries(k: int):
 def heavy_keys(messages: DataFrame, share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Keys carrying at least ``share`` of all rows, found with mergeable Misra-Gries summaries.
 
-    Each input partition keeps at most ``counters`` counters, so memory per
-    task is bounded whatever the key distribution.  A counter undercounts its
-    key by at most n_p / (counters + 1) rows of its partition; summed over
-    partitions the error is at most N / (counters + 1).  With 399 counters
-    that is 0.25% of all rows, so reporting estimates of at least 0.75% finds
-    every key at 1% or more and no key under 0.5%, with each estimate within
-    0.5% of all rows.
+    One pass over the data: each input partition keeps at most ``counters``
+    counters (memory per task is bounded whatever the key distribution) and
+    counts its rows.  The summaries, at most ``counters + 1`` rows per
+    partition, are checkpointed and merged.  A counter undercounts its key by
+    at most n_p / (counters + 1) rows of its partition; summed over partitions
+    the error is at most N / (counters + 1).  With 399 counters that is 0.25%
+    of all rows, so reporting estimates of at least 0.75% finds every key at
+    1% or more and no key under 0.5%, with each estimate within 0.5% of all
+    rows.
     """
-    total = messages.count()
-    summaries = messages.select("key").mapInArrow(_misra_gries(counters), "key binary, n bigint")
+    summaries = (
+        messages.select("key")
+        .mapInArrow(_misra_gries(counters), "key binary, n bigint, rows bigint")
+        .checkpoint()
+    )
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
     threshold = share - 1.0 / (counters + 1)
     return (
-        summaries.groupBy("key")
+        summaries.where(F.col("key").isNotNull())
+        .groupBy("key")
         .agg(F.sum("n").alias("est_count"))
         .where(F.col("est_count") >= F.lit(total * threshold))
         .select("key", "est_count")

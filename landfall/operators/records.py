@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.avro import audit_field, decode_avro, record_schema
+from landfall.functions.avro import audit_field, avro_decodes, decode_avro, record_schema
 
 RECORD = "__record"
 
@@ -43,9 +43,13 @@ def quarantine_reason(payload: str = "value") -> Column:
     )
 
 
-def quarantine_rows(decoded: DataFrame, payload: str = "value") -> DataFrame:
-    """Rows of a ``with_record`` frame whose payload did not decode, with the reason."""
-    return decoded.where(F.col(RECORD).isNull()).select(
+def quarantine_rows(messages: DataFrame, schema_json: str, payload: str = "value") -> DataFrame:
+    """Messages whose payload does not decode, with the reason and the raw value.
+
+    Uses the validating reader, which walks each datum without building values.
+    """
+    ok = avro_decodes(F.col(payload), schema_json)
+    return messages.where(~ok).select(
         "topic",
         "partition",
         "offset",

@@ -19,17 +19,24 @@ LEDGER_TOPICS = ("obj_ledger_main", "obj_ledger_backfill")
 ENVELOPE_KEEP = ("topic", "partition", "offset", "timestamp", "value")
 
 
-def ledger_entries(spark: SparkSession, folder: str, topics=LEDGER_TOPICS) -> DataFrame:
-    """Distinct ledger messages that decode, with their envelope columns."""
-    return decoded_topics(spark, folder, topic_schemas(spark, folder, list(topics)), keep=ENVELOPE_KEEP)
+def ledger_entries(spark: SparkSession, folder: str, topics=LEDGER_TOPICS, distinct: bool = True) -> DataFrame:
+    """Ledger messages that decode, with their envelope columns.
+
+    ``distinct`` collapses re-copied rows first.  Reports that keep one
+    transaction per txn_id do without it: copies of a message carry the same
+    identity and content, so the per-transaction minimum already collapses
+    them, and the payloads are not shuffled twice.
+    """
+    schemas = topic_schemas(spark, folder, list(topics))
+    return decoded_topics(spark, folder, schemas, keep=ENVELOPE_KEEP, distinct=distinct)
 
 
 def ledger_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.daily_totals(ledger_entries(spark, folder))
+    return ledger.daily_totals(ledger_entries(spark, folder, distinct=False))
 
 
 def ledger_running_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.running_balance(ledger_entries(spark, folder))
+    return ledger.running_balance(ledger_entries(spark, folder, distinct=False))
 
 
 def ledger_late_bookings(spark: SparkSession, folder: str) -> DataFrame:
