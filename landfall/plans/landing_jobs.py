@@ -110,14 +110,15 @@ def resume_landing_after_stop(spark: SparkSession, folder: str, topic: str = "ob
     return read_table(spark, target)
 
 
-# Avro record schema that the events table is published under; AUDITCOLUMN
+# Avro record schema that the events table is published under.  Every column
+# but the id may be null, so those fields are unions with null; AUDITCOLUMN
 # travels as 0 and is stamped when the rows land.
 EVENT_SCHEMA = """{"type": "record", "name": "event", "fields": [
   {"name": "event_id", "type": "long"},
-  {"name": "ts", "type": {"type": "long", "logicalType": "local-timestamp-micros"}},
-  {"name": "user_id", "type": "long"},
-  {"name": "event_type", "type": "string"},
-  {"name": "value", "type": "double"},
+  {"name": "ts", "type": ["null", {"type": "long", "logicalType": "local-timestamp-micros"}], "default": null},
+  {"name": "user_id", "type": ["null", "long"], "default": null},
+  {"name": "event_type", "type": ["null", "string"], "default": null},
+  {"name": "value", "type": ["null", "double"], "default": null},
   {"name": "props", "type": ["null", "string"], "default": null},
   {"name": "AUDITCOLUMN", "type": "long"}
 ]}"""
@@ -142,4 +143,5 @@ def events_landed_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return landed.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
 
 
-EVENTS_BY_TYPE_SQL = "SELECT event_type, count(*) AS n FROM events GROUP BY event_type"
+# A null event type lands as "" (the landed fields are text, null as "").
+EVENTS_BY_TYPE_SQL = "SELECT coalesce(event_type, '') AS event_type, count(*) AS n FROM events GROUP BY 1"

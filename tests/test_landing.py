@@ -6,6 +6,7 @@ import json
 import time
 import uuid
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from landfall.plans.workspace import new_run
 from landfall.sources.topics import ENVELOPE, publish_files, read_topic_files
 from landfall.streaming.landing import FreshCheckpointError, land_topic, resume_filter
 
+from conftest import assert_same_rows
+
 SCHEMA = json.dumps(
     {
         "type": "record",
@@ -215,3 +218,9 @@ def test_events_restart_even_then_odd(spark, sf):
     publish_files(encode_rows(events.where(F.col("event_id") % 2 == 1), landing_jobs.EVENT_SCHEMA), F.col("value"), "events", topic_dir)
     assert run() == (10000, 2)
     assert run() == (10000, 2)
+
+
+def test_events_round_trip_matches_sql_on_odd_rows(spark, odd):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW events AS SELECT * FROM read_parquet('{odd}/events.parquet')")
+    assert_same_rows(landing_jobs.events_landed_by_type(spark, odd), con, landing_jobs.EVENTS_BY_TYPE_SQL)
