@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import accounts as acc
+from landfall.operators.tables import count_rows, filter_equals, group_count
 from landfall.plans.workspace import new_run
 from landfall.sources.tables import append_table, compact_table, read_table, read_table_glob, read_avro_files, table_path
 
@@ -16,17 +17,17 @@ def landed_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the landed table, every version and repeat included."""
-    return landed_accounts(spark, folder).agg(F.count(F.lit(1)).alias("n"))
+    return count_rows(landed_accounts(spark, folder))
 
 
 def count_landed_by_column(spark: SparkSession, folder: str, column: str = "GENDER") -> DataFrame:
     """Rows per exact value of one column."""
-    return landed_accounts(spark, folder).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return group_count(landed_accounts(spark, folder), column)
 
 
 def filter_landed_equals(spark: SparkSession, folder: str, column: str = "GENDER", value: str = "F") -> DataFrame:
     """Rows whose column equals the literal exactly (the filter reaches the Parquet scan)."""
-    return landed_accounts(spark, folder).where(F.col(column) == F.lit(value))
+    return filter_equals(landed_accounts(spark, folder), column, value)
 
 
 def transform_table(spark: SparkSession, source_path: str, target_path: str, predicate) -> None:
