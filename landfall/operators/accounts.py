@@ -57,30 +57,65 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def version_history(accounts: DataFrame) -> DataFrame:
+DAY_MS = 86_400_000
+
+
+def version_history(accounts: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Versions of each account: number, validity interval, changed fields.
 
     Rows of one account with equal audit time collapse to the greatest by
-    field order first (a partial aggregation), so the ordered window only
-    sees one row per (account, audit time).
+    field order (a partial aggregation).  The ordered scan then runs per
+    account and day of audit time: within a day, a window gives the previous
+    version and the next audit time; across days, a window over one summary
+    row per (account, day) carries in the versions before the day (their
+    count and the last one) and the next day's first audit time.  A day holds
+    at most one row per landing micro-batch, so no task sees an account's
+    whole history however long it grows.
     """
+    fields = F.struct(*[F.col(f) for f in ACCOUNT_FIELDS])
     versions = (
         accounts.where(F.col(KEY) != "")
         .groupBy(KEY, AUDIT)
-        .agg(F.max(F.struct(*[F.col(f) for f in ACCOUNT_FIELDS])).alias("v"))
-        .select(KEY, AUDIT, *[F.col("v").getField(f).alias(f"__{f}") for f in ACCOUNT_FIELDS])
+        .agg(F.max(fields).alias("v"))
+        .withColumn("bucket", F.floor(F.col(AUDIT) / bucket_ms))
+    )
+    days = Window.partitionBy(KEY).orderBy("bucket")
+    summary = (
+        versions.groupBy(KEY, "bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(AUDIT).alias("first_audit"),
+            F.max_by("v", F.col(AUDIT)).alias("last"),
+        )
+        .select(
+            KEY,
+            "bucket",
+            F.coalesce(F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+            F.lag("last").over(days).alias("carry"),
+            F.lead("first_audit").over(days).alias("next_audit"),
+        )
+    )
+    within = Window.partitionBy(KEY, "bucket").orderBy(AUDIT)
+    rows = versions.join(summary, [KEY, "bucket"])
+    prev = F.coalesce(F.lag("v").over(within), F.col("carry"))
+    valid_to = F.coalesce(F.lead(AUDIT).over(within), F.col("next_audit"))
+    scanned = rows.select(
+        KEY,
+        AUDIT,
+        "v",
+        prev.alias("prev"),
+        (F.col("before") + F.row_number().over(within)).cast("int").alias("version"),
+        valid_to.alias("valid_to_ms"),
     )
-    w = Window.partitionBy(KEY).orderBy(AUDIT)
     changed = F.concat_ws(
-        ",",
-        *[F.when(F.col(f"__{f}") != F.lag(f"__{f}").over(w), F.lit(f)) for f in ACCOUNT_FIELDS],
+        ",", *[F.when(F.col("v").getField(f) != F.col("prev").getField(f), F.lit(f)) for f in ACCOUNT_FIELDS]
     )
-    return versions.select(
+    return scanned.select(
         KEY,
-        F.row_number().over(w).cast("int").alias("version"),
+        "version",
         F.col(AUDIT).alias("valid_from_ms"),
-        F.lead(AUDIT).over(w).alias("valid_to_ms"),
-        F.lead(AUDIT).over(w).isNull().alias("is_current"),
+        "valid_to_ms",
+        F.col("valid_to_ms").isNull().alias("is_current"),
         changed.alias("changed_fields"),
     )
 

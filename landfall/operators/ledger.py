@@ -38,31 +38,37 @@ def daily_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def running_balance(entries: DataFrame) -> DataFrame:
+HOUR_US = 3_600_000_000
+
+
+def running_balance(entries: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """Balance of each account and currency after every transaction, in booking order.
 
-    Order is (booked_at, txn_id).  The running sum is split by booking day:
-    a window over one (account, currency, day) gives the sum within the day,
-    and a window over per-day totals (one row per account, currency and day)
-    gives what earlier days carry in.  A very busy account is therefore
-    spread over its days instead of landing in one task.
+    Order is (booked_at, txn_id).  The running sum is split by booking hour:
+    a window over one (account, currency, hour) gives the sum within the
+    hour, and a window over per-hour totals (one row per account, currency
+    and hour) gives what earlier hours carry in.  A very busy account is
+    therefore spread over its hours instead of landing in one task.
     """
-    txns = transactions(entries).withColumn("day", F.to_date("booked_at"))
-    per_day = txns.groupBy("account_no", "currency", "day").agg(F.sum("amount").alias("day_total"))
+    txns = transactions(entries).withColumn("bucket", F.floor(ntz_micros(F.col("booked_at")) / bucket_us))
+    per_bucket = txns.groupBy("account_no", "currency", "bucket").agg(F.sum("amount").alias("bucket_total"))
     before = (
-        Window.partitionBy("account_no", "currency").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("account_no", "currency").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = per_day.select(
-        "account_no", "currency", "day", F.coalesce(F.sum("day_total").over(before), F.lit(0.0)).alias("carry")
+    carry = per_bucket.select(
+        "account_no",
+        "currency",
+        "bucket",
+        F.coalesce(F.sum("bucket_total").over(before), F.lit(0.0)).alias("carry"),
     )
     within = (
-        Window.partitionBy("account_no", "currency", "day")
+        Window.partitionBy("account_no", "currency", "bucket")
         .orderBy("booked_at", "txn_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         txns.withColumn("run", F.sum("amount").over(within))
-        .join(carry, ["account_no", "currency", "day"])
+        .join(carry, ["account_no", "currency", "bucket"])
         .select(
             "txn_id",
             "account_no",
