@@ -267,3 +267,23 @@ def mask_columns(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     return df.select(
         *[mask_value(F.col(c), kinds[c]).alias(c) if c in kinds else F.col(c) for c in df.columns]
     )
+
+
+def change_summary(accounts: DataFrame) -> DataFrame:
+    """Per landing batch (audit stamp): accounts inserted, updated and landed unchanged.
+
+    A version is an insert when it is an account's first, unchanged when no
+    field differs from the previous version, and an update otherwise.  Built
+    on ``version_history``, so it inherits its bucketed scan.
+    """
+    history = version_history(accounts)
+    kind = (
+        F.when(F.col("version") == 1, F.lit("inserted"))
+        .when(F.col("changed_fields") == "", F.lit("unchanged"))
+        .otherwise(F.lit("updated"))
+    )
+    return history.groupBy(F.col("valid_from_ms").alias("audit_ms")).agg(
+        F.count_if(kind == "inserted").alias("n_inserted"),
+        F.count_if(kind == "updated").alias("n_updated"),
+        F.count_if(kind == "unchanged").alias("n_unchanged"),
+    )

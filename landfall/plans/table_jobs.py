@@ -189,3 +189,17 @@ SELECT ACCOUNTNUMBER, CAST(version AS INTEGER) AS version, AuditColumn AS valid_
        concat_ws(',', {", ".join(f"CASE WHEN {f} <> prev_{f} THEN '{f}' END" for f in acc.ACCOUNT_FIELDS)}) AS changed_fields
 FROM w
 """
+
+
+def account_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts inserted, updated and landed unchanged by each landing batch."""
+    return acc.change_summary(landed_accounts(spark, folder))
+
+
+ACCOUNT_CHANGES_PER_BATCH_SQL = f"""
+SELECT valid_from_ms AS audit_ms,
+       count(*) FILTER (WHERE version = 1) AS n_inserted,
+       count(*) FILTER (WHERE version > 1 AND changed_fields <> '') AS n_updated,
+       count(*) FILTER (WHERE version > 1 AND changed_fields = '') AS n_unchanged
+FROM ({ACCOUNT_VERSION_HISTORY_SQL}) GROUP BY valid_from_ms
+"""

@@ -18,6 +18,7 @@ CASES = [
     (tj.dedupe_landed_rows, tj.DISTINCT_ROWS_SQL),
     (tj.upsert_latest_accounts, tj.LATEST_ACCOUNT_VERSION_SQL),
     (tj.account_version_history, tj.ACCOUNT_VERSION_HISTORY_SQL),
+    (tj.account_change_summary, tj.ACCOUNT_CHANGES_PER_BATCH_SQL),
     (tj.current_accounts_by_country, tj.CURRENT_ACCOUNTS_PER_COUNTRY_SQL),
     (tj.field_fill_profile, tj.COLUMN_FILL_PROFILE_SQL),
     (tj.landed_batch_sizes, tj.ROWS_PER_AUDIT_STAMP_SQL),
