@@ -218,67 +218,53 @@ def replay_jobs(control: DataFrame) -> DataFrame:
     Jobs run one at a time in first-in first-out order.  A movement with an
     invalid schema is rejected; every other movement queues, and the queue's
     head starts as soon as no job runs.  A stop ends the running job and is
-    lost when none runs.  With A(t) movements and S(t) stops seen up to
+    lost when none runs.  With A(t) queued movements and S(t) stops seen up to
     offset t, the stops lost so far are max(0, max over s <= t of S(s) - A(s)),
     so the k-th effective stop and the k-th job pair up by running sums
     instead of a sequential simulation.
 
     The control log is a small, fixed-size topic; its running sums are one
-    ordered window over all of it.
+    ordered window over all of it, and every output row comes from that one
+    pass.
     """
     labelled = labelled_instructions(control).where(F.col("label").isin("movement", "stop"))
-    checked = labelled.withColumn(
-        "valid", F.when(F.col("label") == "movement", schema_check(F.col("schema")).getField("valid"))
-    )
-    events = checked.select(
+    events = labelled.select(
         "offset",
         "topic",
         "label",
-        F.coalesce(F.col("valid"), F.lit(True)).alias("valid"),
-    )
-    queued = events.where((F.col("label") == "stop") | F.col("valid"))
-    order = Window.orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = (
-        queued.withColumn("a", F.sum(F.when(F.col("label") == "movement", 1).otherwise(0)).over(order))
-        .withColumn("s", F.sum(F.when(F.col("label") == "stop", 1).otherwise(0)).over(order))
-        .withColumn("lost", F.greatest(F.lit(0), F.max(F.col("s") - F.col("a")).over(order)))
-        .withColumn("effective", F.col("s") - F.col("lost"))
-    )
-    jobs = sums.where(F.col("label") == "movement").select(
-        F.col("offset"), F.col("topic"), F.col("a").alias("job")
+        F.when(F.col("label") == "movement", schema_check(F.col("schema")).getField("valid"))
+        .otherwise(F.lit(True))
+        .alias("valid"),
     )
-    stops = (
-        sums.where(F.col("label") == "stop")
-        .withColumn("prev_effective", F.lag("effective", 1, 0).over(Window.orderBy("offset")))
-        .where(F.col("effective") > F.col("prev_effective"))
-        .select(F.col("effective").alias("job"), F.col("offset").alias("stop_offset"))
+    queued = (F.col("label") == "movement") & F.col("valid")
+    is_stop = F.col("label") == "stop"
+    log = Window.orderBy("offset")
+    upto = log.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    a = F.sum(F.when(queued, 1).otherwise(0)).over(upto)
+    s_ = F.sum(F.when(is_stop, 1).otherwise(0)).over(upto)
+    sums = events.withColumn("job", a).withColumn("s", s_)
+    sums = sums.withColumn("lost", F.greatest(F.lit(0), F.max(F.col("s") - F.col("job")).over(upto)))
+    sums = sums.withColumn("effective", F.col("s") - F.col("lost"))
+    sums = sums.withColumn("before", F.lag("effective", 1, 0).over(log)).checkpoint()
+    stops = sums.where(is_stop & (F.col("effective") > F.col("before"))).select(
+        F.col("effective").alias("job"), F.col("offset").alias("stop_offset")
     )
     previous = stops.select((F.col("job") + 1).alias("job"), F.col("stop_offset").alias("prev_stop"))
-    timed = (
-        jobs.join(stops, "job", "left")
-        .join(previous, "job", "left")
-        .withColumn(
-            "start_offset",
-            F.when(F.col("job") == 1, F.col("offset")).otherwise(
-                F.when(F.col("prev_stop").isNotNull(), F.greatest("offset", "prev_stop"))
-            ),
-        )
+    start = F.when(F.col("job") == 1, F.col("offset")).when(
+        F.col("prev_stop").isNotNull(), F.greatest("offset", "prev_stop")
     )
-    replayed = timed.select(
-        "offset",
-        "topic",
-        F.when(F.col("stop_offset").isNotNull(), F.lit("stopped"))
+    movements_ = sums.where(F.col("label") == "movement")
+    timed = movements_.join(stops, "job", "left").join(previous, "job", "left").withColumn("start_offset", start)
+    status = (
+        F.when(~F.col("valid"), F.lit("rejected"))
+        .when(F.col("stop_offset").isNotNull(), F.lit("stopped"))
         .when(F.col("start_offset").isNotNull(), F.lit("running"))
         .otherwise(F.lit("waiting"))
-        .alias("status"),
-        F.col("start_offset").cast("bigint").alias("start_offset"),
-        F.col("stop_offset").cast("bigint").alias("stop_offset"),
     )
-    rejected = events.where((F.col("label") == "movement") & ~F.col("valid")).select(
+    return timed.select(
         "offset",
         "topic",
-        F.lit("rejected").alias("status"),
-        F.lit(None).cast("bigint").alias("start_offset"),
-        F.lit(None).cast("bigint").alias("stop_offset"),
+        status.alias("status"),
+        F.when(F.col("valid"), F.col("start_offset")).cast("bigint").alias("start_offset"),
+        F.when(F.col("valid"), F.col("stop_offset")).cast("bigint").alias("stop_offset"),
     )
-    return replayed.unionByName(rejected)
