@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import INTEGER, NUMBER, as_bigint, as_date, as_double, is_number, name_key
+from landfall.operators.sizing import BROADCAST_MAX_ROWS
 
 PERSON_FIELDS = (
     "Name Address1 Address2 Address3 Address4 Address5 Description1 Description2 Description3 "
@@ -143,7 +144,7 @@ def phone_links(df: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, co_partition_above: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Label every node of a record-phone graph with the smallest record it reaches.
 
     Each round: a phone takes the smallest label among its records, a record
@@ -151,31 +152,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregated before the shuffle, so a phone shared by very many records is
     no hot spot), and then every record jumps to its label's own label
     (pointer jumping), which shortens label chains geometrically.  Rounds
-    repeat until no label changes.  Lineage is cut with ``checkpoint()`` into
-    the session's checkpoint directory each round, so a lost executor
-    recomputes one round, not all of them.  Returns (node, label).
+    repeat until no label changes.
+
+    Above ``co_partition_above`` edges, the edges are partitioned once by
+    record and once by phone and checkpointed with that partitioning, and the
+    labels are kept partitioned by record, so the rounds' joins shuffle only
+    the label and minimum tables, never the edges.  Below it, Spark's own join
+    choice (broadcasting the small side) is cheaper.  Each round is
+    checkpointed into the session's checkpoint directory, so a lost executor
+    recomputes one round.  Returns (node, label).
     """
     edges = edges.select("node", "phone").checkpoint()
-    labels = edges.select("node", F.col("node").alias("label")).distinct()
+    large = edges.limit(co_partition_above + 1).count() > co_partition_above
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by(df: DataFrame, key: str) -> DataFrame:
+        return df.repartition(parts, key) if large else df
+
+    by_node = by(edges, "node").checkpoint() if large else edges
+    by_phone = by(edges, "phone").checkpoint() if large else edges
+    labels = by(by_node.select("node").distinct().select("node", F.col("node").alias("label")), "node")
     while True:
-        phone_labels = edges.join(labels, "node").groupBy("phone").agg(F.min("label").alias("plabel"))
-        proposed = edges.join(phone_labels, "phone").groupBy("node").agg(F.min("plabel").alias("new"))
+        phone_labels = by_node.join(labels, "node").groupBy("phone").agg(F.min("label").alias("plabel"))
+        proposed = by_phone.join(phone_labels, "phone").groupBy("node").agg(F.min("plabel").alias("new"))
         stepped = labels.join(proposed, "node", "left").select(
             "node",
             "label",
             F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("step"),
         )
         targets = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
-        updated = (
-            stepped.join(targets, "step", "left")
-            .select(
-                "node",
-                F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("next"),
-                "label",
-            )
-            .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("moved"))
-            .checkpoint()
+        jumped = stepped.join(targets, "step", "left").select(
+            "node",
+            F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("next"),
+            "label",
         )
+        updated = by(
+            jumped.select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("moved")),
+            "node",
+        ).checkpoint()
         moved = updated.where(F.col("moved")).limit(1).count()
         labels = updated.select("node", "label")
         if moved == 0:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from landfall.operators import people
 from landfall.plans import ledger_jobs, people_jobs
 from landfall.plans.decoded import decoded_topics, topic_schemas
 
@@ -235,3 +236,11 @@ def test_phone_clusters_match_union_find(spark, folder, person_rows):
         for r in people_jobs.link_people_by_shared_phone(spark, folder).collect()
     }
     assert got == want
+
+
+def test_phone_clusters_with_co_partitioned_rounds(spark, folder, person_rows):
+    recs = people_jobs.person_records(spark, folder)
+    edges = people.phone_links(recs)
+    small = {tuple(r["node"]): tuple(r["label"]) for r in people.connected_components(edges).collect()}
+    large = {tuple(r["node"]): tuple(r["label"]) for r in people.connected_components(edges, co_partition_above=0).collect()}
+    assert small == large
