@@ -224,3 +224,22 @@ def test_events_round_trip_matches_sql_on_odd_rows(spark, odd):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW events AS SELECT * FROM read_parquet('{odd}/events.parquet')")
     assert_same_rows(landing_jobs.events_landed_by_type(spark, odd), con, landing_jobs.EVENTS_BY_TYPE_SQL)
+
+
+def test_exactly_once_with_a_horizon_drops_copies_within_it(spark):
+    root = new_run(spark, "test-once-horizon")
+    topic_dir, target = root + "/topic", root + "/target"
+    df = spark.createDataFrame([(i, f"n{i}", 0) for i in range(3)], "id long, name string, AuditColumn long")
+    enc = df.select(
+        F.lit(None).cast("binary").alias("key"),
+        encode_avro(F.struct("id", "name", "AuditColumn"), SCHEMA).alias("value"),
+        F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    enc.write.mode("append").parquet(topic_dir)
+    enc.write.mode("append").parquet(topic_dir)
+    land(spark, topic_dir, target, dedupe=True, dedupe_horizon="1 hour", keep=("partition", "offset"))
+    assert sorted(r["offset"] for r in spark.read.parquet(target).collect()) == [0, 1, 2]
