@@ -75,10 +75,20 @@ def _utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
-def topic_hourly_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming count of messages and payload bytes per topic and UTC hour."""
+def topic_hourly_counts_stream(spark: SparkSession, folder: str, lateness: str | None = None) -> DataFrame:
+    """Streaming count of messages and payload bytes per topic and UTC hour.
+
+    Without ``lateness`` every row counts however late.  With it (such as
+    "2 hours"), an hour is written once the watermark passes it: rows later
+    than that are dropped and the hour's state is released.  Spark's
+    watermark starts at the epoch, so in that mode rows stamped before 1970
+    count as late.
+    """
+    stream = topic_stream(spark, folder)
+    if lateness:
+        stream = stream.withWatermark("timestamp", lateness)
     hourly = (
-        topic_stream(spark, folder)
+        stream
         .groupBy("topic", F.window("timestamp", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -87,7 +97,10 @@ def topic_hourly_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
         .select("topic", F.col("w.start").alias("window_start"), "n_rows", "n_bytes")
     )
     root = new_run(spark, "hourly")
-    return read_table(spark, run_to_table(hourly, root + "/table", root + "/_checkpoint", f"hourly {root[-12:]}"))
+    mode = "append" if lateness else "complete"
+    path = run_to_table(hourly, root + "/table", root + "/_checkpoint", f"hourly {root[-12:]}", mode)
+    table = read_table(spark, path)
+    return table.drop("batch") if lateness else table
 
 
 def approx_daily_distinct_keys_stream(spark: SparkSession, folder: str) -> DataFrame:

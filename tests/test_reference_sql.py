@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from landfall.plans import table_jobs as tj
 from landfall.plans import topic_jobs as pj
 
-from conftest import assert_same_rows, duck_for
+from conftest import assert_same_rows, duck_for, normal
 
 CASES = [
     (tj.count_landed_rows, tj.LANDED_ROW_COUNT_SQL),
@@ -44,3 +46,14 @@ def test_job_matches_sql(spark, sf, duck, job, sql):
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck_for(odd), sql)
+
+
+def test_hourly_counts_with_lateness_emit_closed_hours_exactly(spark, sf, duck):
+    """With a watermark, an hour is written once it is closed, with its exact count."""
+    got = {(r["topic"], normal(r["window_start"])): r["n_rows"] for r in pj.topic_hourly_counts_stream(spark, sf, "1 second").collect()}
+    exact = {(t, normal(w)): n for t, w, n, _ in duck.execute(pj.HOURLY_COUNTS_SQL).fetchall()}
+    last = duck.execute('SELECT max("timestamp") FROM topic_messages').fetchall()[0][0]
+    closed_before = normal(last) - dt.timedelta(hours=1, seconds=1)
+    assert got and all(exact[k] == n for k, n in got.items())
+    # The watermark starts at the epoch, so hours before 1970 count as late.
+    assert all(k in got for k in exact if dt.datetime(1970, 1, 1) <= k[1] <= closed_before)
