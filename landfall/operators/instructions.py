@@ -20,20 +20,6 @@ from pyspark.sql import types as T
 
 from landfall.functions import avro_codec
 
-INSTRUCTION_KEYS = ("instruction-type", "topic", "target_path", "source_path", "schema", "data")
-
-PARSED_COLUMNS = (
-    "offset",
-    "parsed",
-    "instruction_type",
-    "topic",
-    "target_path",
-    "source_path",
-    "schema",
-    "data_map",
-)
-
-
 def _path(key: str) -> str:
     return '$["' + key.replace("\\", "\\\\").replace('"', '\\"') + '"]'
 

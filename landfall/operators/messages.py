@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from landfall.operators.instructions import distinct_messages
 
 OFFSET_BUCKET = 1 << 20
-MICROS = 1_000_000
 
 
 def _micros(ts: Column) -> Column:

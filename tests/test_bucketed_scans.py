@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.operators import accounts, ledger, messages
 from landfall.plans import ledger_jobs, table_jobs, topic_jobs

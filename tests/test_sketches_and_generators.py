@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from landfall.functions.avro import decode_avro
 from landfall.operators import messages as msg
 from landfall.plans import generator_jobs, record_jobs, table_jobs, topic_jobs
-from landfall.plans.decoded import topic_schemas
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
