@@ -11,7 +11,10 @@ action is recorded and the listener goes on.
 Instructions are control-plane messages: each micro-batch of them is parsed
 and labelled by Spark, and only the acted-on instructions (a handful of
 short rows) come to the driver, which is where streaming queries are started
-and stopped.  The action log is appended to a Parquet table.
+and stopped.  The action log is a Parquet table with one folder per
+micro-batch (``read_action_log`` reads it back).  A micro-batch replayed after
+a failure acts again: landing jobs resume from their checkpoints, while a
+transform's append may repeat.
 """
 
 from __future__ import annotations
@@ -106,7 +109,9 @@ class ControlListener:
             acted = acted_instructions(batch).join(
                 labelled.select("offset", "schema", "data_map"), "offset"
             )
-            acted.select(*ACTION_LOG_COLUMNS).write.mode("append").parquet(log_path)
+            # One folder per micro-batch, overwritten if the batch is replayed
+            # after a restart, so the log never holds an instruction twice.
+            acted.select(*ACTION_LOG_COLUMNS).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
             for row in acted.orderBy("offset").collect():
                 self.handle(row)
 
@@ -124,6 +129,11 @@ class ControlListener:
         )
 
 
+def read_action_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The listener's action log: one row per instruction acted on."""
+    return read_table(spark, log_path).select(*ACTION_LOG_COLUMNS)
+
+
 def stop_named(spark: SparkSession, name: str) -> bool:
     """Stop the active streaming query with this name (ignoring case) between batches."""
     for q in spark.streams.active:
