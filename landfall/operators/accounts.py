@@ -182,6 +182,7 @@ SENSITIVE_NAME_HINTS = {
     "drivers_license": r"(?i)licen[cs]e",
     "biometric": r"(?i)biomet",
     "person_name": r"(?i)(first|last|full|sur)_?name",
+    "personal_id": r"(?i)employee|staff|customer_?id",
 }
 SENSITIVE_SHARE = 0.5
 
@@ -200,7 +201,8 @@ def sensitive_columns(df: DataFrame, fields=ACCOUNT_FIELDS, share: float = SENSI
     Every non-blank value is matched against the patterns above (JVM regular
     expressions, in one pass over an unpivoted table).  A column is sensitive
     when at least ``share`` of its non-blank values are of one kind, or when
-    its name names personal data and it has values.
+    its name names personal data.  Where the name says what the column holds,
+    that is the reported kind; otherwise the kind its values match most.
     """
     long = df.unpivot([], list(fields), "column_name", "value").where(
         F.regexp_replace(F.col("value"), r"(?U)\s", "") != ""
@@ -221,7 +223,7 @@ def sensitive_columns(df: DataFrame, fields=ACCOUNT_FIELDS, share: float = SENSI
         F.col("n_values").cast("bigint").alias("n_values"),
         F.when(F.col("top.kind").isNotNull(), F.col("top.n")).otherwise(F.lit(0)).cast("bigint").alias("n_matched"),
         top_share.alias("match_share"),
-        F.coalesce(F.when(by_values, F.col("top.kind")), hint).alias("kind"),
+        F.coalesce(hint, F.when(by_values, F.col("top.kind"))).alias("kind"),
         (by_values | hint.isNotNull()).alias("sensitive"),
     )
     all_columns = df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
@@ -248,7 +250,7 @@ def mask_value(col: Column, kind: str) -> Column:
         return F.when(col.contains("@"), F.concat(F.substring(local, 1, 1), F.lit("***@"), domain)).otherwise(
             _shape(col)
         )
-    if kind in ("phone", "national_id", "card_or_account", "passport", "drivers_license"):
+    if kind in ("phone", "national_id", "card_or_account", "passport", "drivers_license", "personal_id"):
         n = F.length(col)
         keep = F.least(F.lit(4), F.floor(n / 3).cast("int"))
         head = F.left(col, F.greatest(n - keep, F.lit(0)))
