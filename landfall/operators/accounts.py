@@ -140,25 +140,31 @@ def accounts_by_country(accounts: DataFrame) -> DataFrame:
 def fill_profile(df: DataFrame, fields=ACCOUNT_FIELDS) -> DataFrame:
     """Per text column: rows, empty values, blank values, distinct values.
 
-    The table is unpivoted to (column_name, value) so one aggregation profiles
-    every column; the exact distinct count aggregates (column, value) pairs
-    with partial aggregation before the shuffle.
+    The table is unpivoted to (column_name, value) and counted per distinct
+    (column, value) pair first (partially aggregated before the shuffle);
+    the per-column totals then add those counts, and the number of pairs is
+    the distinct count, with no row expansion.
     """
     long = df.unpivot([], list(fields), "column_name", "value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.regexp_replace(F.col("value"), r"(?U)\s", "") == ""
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("value") == "").alias("n_empty"),
-        F.count_if(blank).alias("n_blank"),
-        F.count_distinct("value").alias("n_distinct"),
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("n_empty"),
+        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("n_blank"),
+        F.count(F.col("value")).alias("n_distinct"),
     )
 
 
 def batch_sizes(accounts: DataFrame) -> DataFrame:
-    """Rows and distinct account numbers per landing micro-batch (audit stamp)."""
-    return accounts.groupBy(F.col(AUDIT).alias("audit_ms")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(KEY).alias("n_accounts"),
+    """Rows and distinct account numbers per landing micro-batch (audit stamp).
+
+    Counted per (stamp, account) first, then per stamp, with no row expansion.
+    """
+    per_account = accounts.groupBy(AUDIT, KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_account.groupBy(F.col(AUDIT).alias("audit_ms")).agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_accounts"),
     )
 
 

@@ -204,19 +204,29 @@ def latest_per_key(messages: DataFrame, state: DataFrame | None = None) -> DataF
 
 
 def key_activity(messages: DataFrame) -> DataFrame:
-    """Per producer key across topics: messages, topics, first/last time, tombstones."""
-    return (
+    """Per producer key across topics: messages, topics, first/last time, tombstones.
+
+    Two aggregation levels, (key, topic) then key, so the distinct topic
+    count needs no row expansion and each level is partially aggregated.
+    """
+    per_topic = (
         distinct_messages(messages)
         .where(F.col("key").isNotNull())
-        .groupBy("key")
+        .groupBy("key", "topic")
         .agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count_distinct("topic").alias("n_topics"),
+            F.count(F.lit(1)).alias("n"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.count_if(F.col("value").isNull()).alias("n_tombstones"),
+            F.count_if(F.col("value").isNull()).alias("tombstones"),
         )
     )
+    return per_topic.groupBy("key").agg(
+        F.sum("n").alias("n_messages"),
+        F.count(F.lit(1)).alias("n_topics"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("tombstones").alias("n_tombstones"),
+    )
 
 
 def unit_draw(seed: int, *cols: str) -> Column:
