@@ -10,9 +10,11 @@ them by code point).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.sources.tables import path_exists, read_table, replace_table
+
 ACCOUNT_FIELDS = (
     "GENDER ACCOUNTNUMBER EMPLOYEE_ID BANK_IDNTFIER_ID ADDRESS_LINE_1 ADDRESS_LINE_2 ADDRESS_LINE_3 "
     "CITY STATE POSTAL_CODE COUNTRY ADR_TYPE BANK PHONE_NO EMAIL_ADDRESS DESIGNATION PASSPORT_NUMBER "
@@ -47,6 +49,18 @@ def latest_accounts(accounts: DataFrame, current: DataFrame | None = None) -> Da
     )
 
 
+def merge_into_current(accounts: DataFrame, current_path: str) -> str | None:
+    """Merge account rows into the current-state table at ``current_path``.
+
+    The table (created if absent) then holds the latest version of every
+    account number seen so far; merging the same rows again changes nothing.
+    Returns the directory with the replaced files, if any.
+    """
+    spark = accounts.sparkSession
+    current = read_table(spark, current_path) if path_exists(spark, current_path) else None
+    return replace_table(spark, current_path, latest_accounts(accounts, current))
+
+
 def set_aside_accounts(accounts: DataFrame) -> DataFrame:
     """Rows that cannot be merged: an empty account number."""
     return accounts.where(F.col(KEY) == "")
@@ -57,6 +71,11 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def dedupe_table(spark: SparkSession, path: str) -> str | None:
+    """Replace the landed table at ``path`` by its distinct rows."""
+    return replace_table(spark, path, dedupe_rows(read_table(spark, path)))
+
+
 DAY_MS = 86_400_000
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.instructions import distinct_messages
+from landfall.sources.tables import path_exists, read_table, replace_table
 
 OFFSET_BUCKET = 1 << 20
 
@@ -203,6 +204,13 @@ def latest_per_key(messages: DataFrame, state: DataFrame | None = None) -> DataF
     )
 
 
+def merge_compacted(messages: DataFrame, state_path: str) -> str | None:
+    """Merge messages into the compacted table at ``state_path`` (created if absent)."""
+    spark = messages.sparkSession
+    state = read_table(spark, state_path) if path_exists(spark, state_path) else None
+    return replace_table(spark, state_path, latest_per_key(messages, state))
+
+
 def key_activity(messages: DataFrame) -> DataFrame:
     """Per producer key across topics: messages, topics, first/last time, tombstones.
 

@@ -82,7 +82,7 @@ def upsert_latest_accounts(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run(spark, "accounts-current")
     rows = landed_accounts(spark, folder)
     acc.set_aside_accounts(rows).write.parquet(root + "/set_aside")
-    acc.latest_accounts(rows).write.parquet(root + "/current")
+    acc.merge_into_current(rows, root + "/current")
     return read_table(spark, root + "/current")
 
 

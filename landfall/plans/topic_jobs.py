@@ -47,7 +47,7 @@ def key_skew_top_keys(spark: SparkSession, folder: str) -> DataFrame:
 def latest_value_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the messages into a compacted table keyed by (topic, partition, key)."""
     out = new_run(spark, "compacted") + "/latest"
-    msg.latest_per_key(topic_table(spark, folder)).write.parquet(out)
+    msg.merge_compacted(topic_table(spark, folder), out)
     return read_table(spark, out)
 
 

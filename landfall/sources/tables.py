@@ -121,6 +121,28 @@ def compact_table(spark: SparkSession, path: str, target_file_bytes: int = 128 <
     return retired
 
 
+def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> str | None:
+    """Make ``rows`` the content of the Parquet directory ``path``.
+
+    ``rows`` may read ``path`` itself: it is written in full to a staged
+    sibling first, and only then does the staged directory take the old one's
+    place by renames.  Returns the directory holding the old files (kept for
+    the caller to remove once no reader uses them), or None if there was none.
+    """
+    if is_sink_directory(spark, path):
+        raise SinkDirectoryError(f"{path} is a streaming sink directory; change it through its stream")
+    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    p, fs = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    retired = None
+    if fs.exists(p):
+        retired = f"{path.rstrip('/')}.retired-{uuid.uuid4().hex}"
+        fs.rename(p, jvm.org.apache.hadoop.fs.Path(retired))
+    fs.rename(jvm.org.apache.hadoop.fs.Path(staged), p)
+    return retired
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
