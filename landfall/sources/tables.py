@@ -95,30 +95,23 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def compact_table(spark: SparkSession, path: str, target_file_bytes: int = 128 << 20) -> str:
+def compact_table(spark: SparkSession, path: str, target_file_bytes: int = 128 << 20) -> str | None:
     """Rewrite a Parquet directory of many small files into fewer, larger ones.
 
-    The rows are written to a fresh sibling directory, which then takes the
-    old one's place by renames, so a reader lists either all old files or all
-    new ones, never a mix (a reader that lists between the two renames fails
-    rather than returning wrong rows).  The number of output files follows the
-    input size, not a fixed count, so the rewrite keeps its parallelism at any
-    scale.  The old files stay in the returned ``retired`` directory for the
-    caller to remove once no reader uses them.
+    The number of output files follows the input size (about
+    ``target_file_bytes`` each), not a fixed count, so the rewrite keeps its
+    parallelism at any scale.  The rows go through ``replace_table``: a reader
+    lists either all old files or all new ones, never a mix (one that lists
+    between the two renames fails rather than returning wrong rows).  The old
+    files stay in the returned directory for the caller to remove once no
+    reader uses them.
     """
     if is_sink_directory(spark, path):
         raise SinkDirectoryError(f"{path} is a streaming sink directory; compact it through its stream")
     p, fs = _hadoop_path(spark, path)
     total = int(fs.getContentSummary(p).getLength())
     n_files = max(1, -(-total // target_file_bytes))
-    df = spark.read.parquet(path)
-    staged = f"{path.rstrip('/')}.compact-{uuid.uuid4().hex}"
-    df.repartition(n_files).write.parquet(staged)
-    retired = f"{path.rstrip('/')}.retired-{uuid.uuid4().hex}"
-    jvm = spark.sparkContext._jvm
-    fs.rename(p, jvm.org.apache.hadoop.fs.Path(retired))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staged), p)
-    return retired
+    return replace_table(spark, path, spark.read.parquet(path).repartition(n_files))
 
 
 def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> str | None:
