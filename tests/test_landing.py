@@ -14,6 +14,7 @@ from landfall.functions.avro import encode_avro, encode_rows
 from landfall.operators.records import decode_records
 from landfall.plans import landing_jobs
 from landfall.plans.workspace import new_run
+from landfall.sources.tables import SinkDirectoryError, append_table, list_data_files
 from landfall.sources.topics import ENVELOPE, publish_files, read_topic_files
 from landfall.streaming.landing import FreshCheckpointError, land_topic, resume_filter
 
@@ -243,3 +244,20 @@ def test_exactly_once_with_a_horizon_drops_copies_within_it(spark):
     enc.write.mode("append").parquet(topic_dir)
     land(spark, topic_dir, target, dedupe=True, dedupe_horizon="1 hour", keep=("partition", "offset"))
     assert sorted(r["offset"] for r in spark.read.parquet(target).collect()) == [0, 1, 2]
+
+
+def test_batch_append_refuses_a_streaming_sink_and_keeps_files(spark):
+    root = new_run(spark, "test-append")
+    topic_dir, target = root + "/topic", root + "/target"
+    publish(spark, topic_dir, [1, 2])
+    land(spark, topic_dir, target)
+    with pytest.raises(SinkDirectoryError):
+        append_table(spark.read.parquet(target), target)
+
+    plain = root + "/plain"
+    batch = spark.createDataFrame([(1, "a"), (1, "a")], "id long, name string")
+    append_table(batch, plain)
+    first = set(list_data_files(spark, plain))
+    append_table(batch, plain)
+    assert first < set(list_data_files(spark, plain))
+    assert spark.read.parquet(plain).count() == 4
