@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from landfall.functions.avro import encode_rows
 from landfall.operators.instructions import latest_movements
 from landfall.plans.workspace import new_run, under
-from landfall.sources.tables import read_table, table_path
+from landfall.sources.tables import table_path
 from landfall.sources.topics import publish_files, read_topic_files
-from landfall.streaming.landing import land_topic, resume_filter
+from landfall.streaming.landing import LandingJob, land_topic, resume_filter
 
 
 def control_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +56,8 @@ def land_from_instruction(
     typed: bool = False,
     keep: tuple[str, ...] = (),
     dedupe: bool = False,
-) -> tuple[str, str]:
-    """Land ``topic`` as its movement instruction says; return (target, quarantine)."""
+) -> LandingJob:
+    """Land ``topic`` as its movement instruction says and wait until it caught up."""
     schema, target_path = movement_for(spark, folder, topic)
     root = new_run(spark, label)
     target = under(root, target_path)
@@ -72,27 +72,23 @@ def land_from_instruction(
         name=f"{label} {topic} {root.rsplit('-', 1)[-1]}",
     )
     job.wait()
-    return target, job.quarantine
+    return job
 
 
 def land_topic_stream(spark: SparkSession, folder: str, topic: str = "obj_accounts_retail") -> DataFrame:
     """Land one topic continuously (all fields as text, audit-stamped) and read the target back."""
-    target, _ = land_from_instruction(spark, folder, topic, label="land")
-    return read_table(spark, target)
+    return land_from_instruction(spark, folder, topic, label="land").landed(spark)
 
 
 def land_topic_typed_stream(spark: SparkSession, folder: str, topic: str = "obj_ledger_main") -> DataFrame:
     """Land one topic keeping each field's own type and its nulls; read the target back."""
-    target, _ = land_from_instruction(spark, folder, topic, label="land-typed", typed=True)
-    return read_table(spark, target)
+    return land_from_instruction(spark, folder, topic, label="land-typed", typed=True).landed(spark)
 
 
 def land_topic_exactly_once(spark: SparkSession, folder: str, topic: str = "obj_accounts_retail") -> DataFrame:
     """Land one topic so each (topic, partition, offset) lands once, with its partition and offset."""
-    target, _ = land_from_instruction(
-        spark, folder, topic, label="land-once", keep=("partition", "offset"), dedupe=True
-    )
-    return read_table(spark, target)
+    job = land_from_instruction(spark, folder, topic, label="land-once", keep=("partition", "offset"), dedupe=True)
+    return job.landed(spark)
 
 
 def resume_landing_after_stop(spark: SparkSession, folder: str, topic: str = "obj_people_eu") -> DataFrame:
@@ -106,8 +102,9 @@ def resume_landing_after_stop(spark: SparkSession, folder: str, topic: str = "ob
     source = resume_filter(topic_stream(spark, folder, [topic]), stored)
     root = new_run(spark, "resume")
     target = under(root, target_path)
-    land_topic(source, schema, target, topic=topic, name=f"resume {topic} {root[-12:]}").wait()
-    return read_table(spark, target)
+    job = land_topic(source, schema, target, topic=topic, name=f"resume {topic} {root[-12:]}")
+    job.wait()
+    return job.landed(spark)
 
 
 # Avro record schema that the events table is published under.  Every column
@@ -132,8 +129,9 @@ def publish_and_land(
     topic_dir, target = f"{root}/topics/{topic}", f"{root}/landing/{topic}"
     publish_files(encode_rows(table, schema), F.col("value"), topic, topic_dir)
     stream = read_topic_files(spark, topic_dir, [topic], stream=True)
-    land_topic(stream, schema, target, topic=topic, typed=typed, name=f"{label} {root[-12:]}").wait()
-    return read_table(spark, target)
+    job = land_topic(stream, schema, target, topic=topic, typed=typed, name=f"{label} {root[-12:]}")
+    job.wait()
+    return job.landed(spark)
 
 
 def events_landed_by_type(spark: SparkSession, folder: str) -> DataFrame:

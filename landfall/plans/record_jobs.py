@@ -135,17 +135,13 @@ def land_all_topics(spark: SparkSession, folder: str) -> DataFrame:
         if job is None:
             rows.append((topic, target_path, status, None, None))
         else:
-            rows.append((topic, target_path, status, _count(spark, job.target), _count(spark, job.quarantine)))
+            rows.append((topic, target_path, status, job.landed(spark).count(), job.quarantined(spark).count()))
     return spark.createDataFrame(rows, LAND_ALL_SCHEMA)
 
 
 LAND_ALL_SCHEMA = "topic string, target_path string, status string, n_landed bigint, n_quarantined bigint"
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return read_table(spark, path).count()
-
-
 def reconcile_topic_with_landed(spark: SparkSession, folder: str, topic: str = "obj_accounts_corp") -> DataFrame:
     """Land a topic, then check that landed plus quarantined rows equal the topic's messages."""
     schema, target_path = movement_for(spark, folder, topic)
@@ -154,8 +150,8 @@ def reconcile_topic_with_landed(spark: SparkSession, folder: str, topic: str = "
                      name=f"reconcile {topic} {root[-12:]}")
     job.wait()
     n_messages = topic_table(spark, folder, [topic]).count()
-    n_landed = _count(spark, job.target)
-    n_quarantined = _count(spark, job.quarantine)
+    n_landed = job.landed(spark).count()
+    n_quarantined = job.quarantined(spark).count()
     return spark.createDataFrame(
         [(topic, n_messages, n_landed, n_quarantined, n_landed + n_quarantined == n_messages)],
         "topic string, n_messages bigint, n_landed bigint, n_quarantined bigint, balanced boolean",

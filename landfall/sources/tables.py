@@ -52,13 +52,26 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a landed Parquet directory (through the sink log when there is one)."""
+    """Read a landed Parquet directory (through the sink log when there is one).
+
+    With ``schema``, a directory that holds nothing yet (or does not exist)
+    reads as an empty table with those columns.
+    """
+    if schema is not None and not _has_visible_entries(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def _has_visible_entries(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
 def read_table_glob(spark: SparkSession, path: str, pattern: str = "*.parquet", schema=None) -> DataFrame:
     """Read only the files under ``path`` whose names match ``pattern``."""
     reader = spark.read.option("pathGlobFilter", pattern)

@@ -261,3 +261,29 @@ def test_batch_append_refuses_a_streaming_sink_and_keeps_files(spark):
     append_table(batch, plain)
     assert first < set(list_data_files(spark, plain))
     assert spark.read.parquet(plain).count() == 4
+
+
+def test_empty_topic_lands_an_empty_table_with_its_columns(spark):
+    root = new_run(spark, "test-empty")
+    topic_dir, target = root + "/topic", root + "/target"
+    publish(spark, topic_dir, [1])
+    job = land_topic(read_topic_files(spark, topic_dir, ["no-such-topic"], stream=True), SCHEMA, target,
+                     topic="no-such-topic", name=f"test empty {uuid.uuid4().hex[:8]}")
+    job.wait()
+    landed = job.landed(spark)
+    assert landed.count() == 0 and landed.columns == ["id", "name", "AuditColumn"]
+    assert job.quarantined(spark).count() == 0
+
+
+def test_several_micro_batches_stamp_one_value_each(spark):
+    root = new_run(spark, "test-batches")
+    topic_dir, target = root + "/topic", root + "/target"
+    for ids in ([1, 2], [3], [4, 5, 6]):
+        publish(spark, topic_dir, ids)
+    job = land_topic(read_topic_files(spark, topic_dir, ["t"], stream=True, max_files_per_trigger=1), SCHEMA,
+                     target, topic="t", name=f"test batches {uuid.uuid4().hex[:8]}")
+    job.wait()
+    rows = job.landed(spark).collect()
+    assert sorted(int(r["id"]) for r in rows) == [1, 2, 3, 4, 5, 6]
+    per_stamp = sorted(len([r for r in rows if r["AuditColumn"] == s]) for s in {r["AuditColumn"] for r in rows})
+    assert len(per_stamp) >= 2 and sum(per_stamp) == 6
