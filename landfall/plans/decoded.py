@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro import SchemaError, record_schema
-from landfall.operators.instructions import distinct_messages, latest_movements
+from landfall.operators.instructions import latest_movements
 from landfall.operators.records import decode_records
 from landfall.plans.landing_jobs import control_table, topic_table
 
@@ -40,6 +40,10 @@ def decoded_topics(
 
     Topics that share a schema text are decoded by one expression.  With
     ``distinct``, re-copied rows (same topic, partition, offset) count once.
+    Copies are verbatim, so the decode runs first (narrow, before any
+    shuffle) and the deduplication after it: Spark then prunes the decoded
+    fields a report does not use, and the shuffle carries those few columns
+    instead of whole payloads.
     """
     by_schema: dict = {}
     for topic, text in schemas.items():
@@ -51,10 +55,13 @@ def decoded_topics(
     if not by_schema:
         raise LookupError("no topic with a usable record schema")
     messages = topic_table(spark, folder, sorted(schemas))
-    if distinct:
-        messages = distinct_messages(messages)
+    carried = tuple(keep) + tuple(c for c in IDENTITY if distinct and c not in keep)
     parts = [
-        decode_records(messages.where(F.col("topic").isin(topics)), text, keep=keep)
+        decode_records(messages.where(F.col("topic").isin(topics)), text, keep=carried)
         for text, topics in by_schema.items()
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    decoded = reduce(lambda a, b: a.unionByName(b), parts)
+    if not distinct:
+        return decoded
+    fields = [c for c in decoded.columns if c not in carried]
+    return decoded.dropDuplicates(list(IDENTITY)).select(*keep, *fields)
