@@ -36,13 +36,17 @@ def retried_payloads(messages: DataFrame) -> DataFrame:
     """Messages a producer sent more than once: equal topic, key and payload.
 
     Groups on a SHA-256 digest and length of the payload rather than the
-    payload itself, so the shuffle carries 40 bytes per message instead of the
-    whole value.
+    payload itself, computed before any shuffle, so both the deduplication
+    and the grouping carry about 40 bytes per message instead of the value.
     """
-    distinct = distinct_messages(messages).where(F.col("value").isNotNull())
+    slim = messages.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "key",
+        F.sha2("value", 256).alias("digest"), F.octet_length("value").alias("n"),
+    )
+    distinct = distinct_messages(slim)
     first = F.min(F.struct("partition", "offset"))
     return (
-        distinct.groupBy("topic", "key", F.sha2("value", 256).alias("digest"), F.octet_length("value").alias("n"))
+        distinct.groupBy("topic", "key", "digest", "n")
         .agg(first.alias("first"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
         .select("topic", "first.partition", "first.offset", "key", "n_copies")
@@ -50,9 +54,16 @@ def retried_payloads(messages: DataFrame) -> DataFrame:
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
-    """Per topic partition: count, offset range, missing offsets, time range, null values."""
+    """Per topic partition: count, offset range, missing offsets, time range, null values.
+
+    Whether the value is null is taken before deduplicating, so the shuffle
+    carries a flag rather than payloads.
+    """
+    slim = messages.select(
+        "topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("null_value")
+    )
     return (
-        distinct_messages(messages)
+        distinct_messages(slim)
         .groupBy("topic", "partition")
         .agg(
             F.count(F.lit(1)).alias("n_messages"),
@@ -60,7 +71,7 @@ def partition_summary(messages: DataFrame) -> DataFrame:
             F.max("offset").alias("max_offset"),
             F.min("timestamp").alias("min_ts"),
             F.max("timestamp").alias("max_ts"),
-            F.count_if(F.col("value").isNull()).alias("n_null_values"),
+            F.count_if(F.col("null_value")).alias("n_null_values"),
         )
         .select(
             "topic",
@@ -217,15 +228,17 @@ def key_activity(messages: DataFrame) -> DataFrame:
     Two aggregation levels, (key, topic) then key, so the distinct topic
     count needs no row expansion and each level is partially aggregated.
     """
+    slim = messages.where(F.col("key").isNotNull()).select(
+        "key", "topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("tombstone")
+    )
     per_topic = (
-        distinct_messages(messages)
-        .where(F.col("key").isNotNull())
+        distinct_messages(slim)
         .groupBy("key", "topic")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.count_if(F.col("value").isNull()).alias("tombstones"),
+            F.count_if(F.col("tombstone")).alias("tombstones"),
         )
     )
     return per_topic.groupBy("key").agg(
