@@ -28,12 +28,14 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every message whose value is null, empty or does not decode under its topic's schema.
 
     The quarantine table (with raw values) is written apart from any landed
-    table and read back without the raw value.
+    table and read back without the raw value.  Payloads are validated before
+    re-copied rows are collapsed, so only the set-aside rows are shuffled.
     """
     schemas = topic_schemas(spark, folder)
-    messages = distinct_messages(topic_table(spark, folder))
     ok = avro_decodes_by_topic(F.col("topic"), F.col("value"), schemas)
-    bad = messages.withColumn("ok", ok).where(~F.coalesce(F.col("ok"), F.lit(False)))
+    checked = topic_table(spark, folder).withColumn("ok", ok)
+    # Validate first (narrow), then deduplicate only the rows set aside.
+    bad = distinct_messages(checked.where(~F.coalesce(F.col("ok"), F.lit(False))))
     out = new_run(spark, "quarantine") + "/quarantine"
     bad.select(
         "topic",
