@@ -16,7 +16,7 @@ from landfall.plans import landing_jobs
 from landfall.plans.workspace import new_run
 from landfall.sources.tables import SinkDirectoryError, append_table, list_data_files
 from landfall.sources.topics import ENVELOPE, publish_files, read_topic_files
-from landfall.streaming.landing import FreshCheckpointError, land_topic, resume_filter
+from landfall.streaming.landing import FreshCheckpointError, ingest, kafka_starting_offsets, land_topic, resume_filter
 
 from conftest import assert_same_rows
 
@@ -287,3 +287,24 @@ def test_several_micro_batches_stamp_one_value_each(spark):
     assert sorted(int(r["id"]) for r in rows) == [1, 2, 3, 4, 5, 6]
     per_stamp = sorted(len([r for r in rows if r["AuditColumn"] == s]) for s in {r["AuditColumn"] for r in rows})
     assert len(per_stamp) >= 2 and sum(per_stamp) == 6
+
+
+def test_ingest_resumes_a_directory_from_stored_offsets(spark):
+    root = new_run(spark, "test-ingest")
+    topic_dir, target = root + "/topic", root + "/target"
+    payloads = spark.createDataFrame([(f"n{p}-{o}", 0, p, o) for p in range(2) for o in range(4)],
+                                     "name string, AuditColumn long, p int, o long")
+    enc = payloads.select(
+        F.lit(None).cast("binary").alias("key"),
+        encode_avro(F.struct(F.col("o").alias("id"), "name", "AuditColumn"), SCHEMA).alias("value"),
+        F.lit("t").alias("topic"), F.col("p").alias("partition"), F.col("o").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    enc.write.parquet(topic_dir)
+    stored = spark.createDataFrame([("t", 0, 3)], "topic string, partition int, next_offset long")
+    assert kafka_starting_offsets(stored, "t") == {"t": {0: 3}}
+    assert kafka_starting_offsets(stored, "other") == "earliest"
+    job = ingest(spark, "t", target, SCHEMA, topic_path=topic_dir, resume_from=stored)
+    job.wait()
+    got = sorted(r["name"] for r in job.landed(spark).collect())
+    assert got == ["n0-3"] + [f"n1-{o}" for o in range(4)]
