@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.instructions import distinct_messages
+from landfall.operators.sizing import broadcast_if_small
 from landfall.sources.tables import path_exists, read_table, replace_table
 
 OFFSET_BUCKET = 1 << 20
@@ -346,3 +347,33 @@ def heavy_keys(messages: DataFrame, share: float = 0.01, counters: int = HEAVY_C
         .where(F.col("est_count") >= F.lit(total * threshold))
         .select("key", "est_count")
     )
+
+
+def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """How far a stopped landing job is behind, per topic partition.
+
+    ``stored`` holds (topic, partition, next_offset, committed_at), one row
+    per partition.  Rows: every partition present in the messages or in the
+    stored positions; ``pending`` counts distinct messages at or after the
+    stored next offset (all of them when the partition has no stored
+    position), ``max_offset`` is the newest offset present.  The stored
+    positions are one row per partition, broadcast after a size check.
+    """
+    positions = stored.select("topic", "partition", "next_offset", "committed_at")
+    offsets = messages.select("topic", "partition", "offset").distinct()
+    per_partition = (
+        offsets.join(broadcast_if_small(positions.select("topic", "partition", "next_offset")), ["topic", "partition"], "left")
+        .groupBy("topic", "partition")
+        .agg(
+            F.max("offset").alias("max_offset"),
+            F.count_if(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).alias("pending"),
+        )
+    )
+    return per_partition.join(positions, ["topic", "partition"], "full").select(
+        "topic",
+        "partition",
+        "next_offset",
+        "max_offset",
+        F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
+        "committed_at",
+    )

@@ -9,7 +9,7 @@ from landfall.operators import messages as msg
 from landfall.operators.instructions import distinct_messages
 from landfall.plans.landing_jobs import topic_stream, topic_table
 from landfall.plans.workspace import new_run
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, table_path
 from landfall.streaming.aggregates import run_to_table
 
 
@@ -129,6 +129,12 @@ def key_activity_sessions(spark: SparkSession, folder: str, gap: str = "30 minut
     return read_table(spark, run_to_table(sessions, root + "/table", root + "/_checkpoint", f"sessions {root[-12:]}"))
 
 
+def consumer_lag_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages each topic partition still holds beyond the stored landing positions."""
+    stored = spark.read.parquet(table_path(folder, "stream_checkpoint"))
+    return msg.consumer_lag(topic_table(spark, folder), stored)
+
+
 def distinct_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_messages(topic_table(spark, folder))
 
@@ -216,3 +222,14 @@ SELECT topic, key, min("timestamp") AS session_start, max("timestamp") + INTERVA
        count(*) AS n_messages
 FROM s GROUP BY topic, key, sid
 """
+
+CONSUMER_LAG_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+s AS (SELECT topic, "partition", next_offset, committed_at FROM stream_checkpoint),
+p AS (SELECT o.topic, o."partition", max(o."offset") AS max_offset,
+             count(*) FILTER (WHERE s.next_offset IS NULL OR o."offset" >= s.next_offset) AS pending
+      FROM o LEFT JOIN s USING (topic, "partition") GROUP BY o.topic, o."partition")
+SELECT coalesce(p.topic, s.topic) AS topic, coalesce(p."partition", s."partition") AS "partition",
+       s.next_offset, p.max_offset, coalesce(p.pending, 0) AS pending, s.committed_at
+FROM p FULL JOIN s ON p.topic = s.topic AND p."partition" = s."partition"
+"""

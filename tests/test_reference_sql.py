@@ -27,6 +27,7 @@ CASES = [
     (pj.dedupe_redelivered_messages, pj.DISTINCT_MESSAGES_SQL),
     (pj.dedupe_retried_payloads, pj.RETRIED_PAYLOADS_SQL),
     (pj.partition_offset_summary, pj.PARTITION_SUMMARY_SQL),
+    (pj.consumer_lag_by_partition, pj.CONSUMER_LAG_SQL),
     (pj.offset_gap_report, pj.OFFSET_GAPS_SQL),
     (pj.late_message_report, pj.LATE_MESSAGES_SQL),
     (pj.payload_size_by_topic, pj.PAYLOAD_SIZES_SQL),
