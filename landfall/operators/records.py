@@ -100,6 +100,9 @@ def stamp_audit(df: DataFrame, clock: Column | None = None) -> DataFrame:
     return df.select(*[stamp.cast("bigint").alias(c) if c == audit else F.col(c) for c in df.columns])
 
 
-def land_columns(df: DataFrame, typed: bool = False) -> DataFrame:
-    """Decoded fields as they land: text (null as "") unless ``typed``, then stamped."""
-    return stamp_audit(df if typed else stringify(df))
+def land_columns(df: DataFrame, typed: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded fields as they land: text (null as "") unless ``typed``, then stamped.
+
+    ``keep`` columns (such as partition and offset) pass through unchanged.
+    """
+    return stamp_audit(df if typed else stringify(df, keep=keep))
