@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def ensure_directory(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) when it does not exist yet."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def is_sink_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` was written by a streaming file sink."""
     return path_exists(spark, path.rstrip("/") + "/" + SINK_LOG)

@@ -308,3 +308,17 @@ def test_ingest_resumes_a_directory_from_stored_offsets(spark):
     job.wait()
     got = sorted(r["name"] for r in job.landed(spark).collect())
     assert got == ["n0-3"] + [f"n1-{o}" for o in range(4)]
+
+
+def test_ingest_waits_for_a_topic_directory_that_is_not_there_yet(spark):
+    root = new_run(spark, "test-ingest-new")
+    topic_dir, target = root + "/topic", root + "/target"
+    job = ingest(spark, "t", target, SCHEMA, topic_path=topic_dir, trigger={"processingTime": "1 second"})
+    try:
+        job.catch_up()
+        assert job.landed(spark).count() == 0
+        publish(spark, topic_dir, [1, 2])
+        job.catch_up()
+        assert sorted(int(r["id"]) for r in job.landed(spark).collect()) == [1, 2]
+    finally:
+        job.stop()
