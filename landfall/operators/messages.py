@@ -294,26 +294,37 @@ HEAVY_COUNTERS = 399
 
 
 def _misra_gries(k: int):
-    """Per input partition: at most ``k`` (key, count) counters and the row count."""
+    """Per input partition: at most ``k`` (key, count) counters and the row count.
+
+    Each Arrow batch is counted and merged into the counters with Arrow
+    kernels (group-by sum, k-th largest, subtract), not a Python loop.
+    """
+    schema = pa.schema([("key", pa.binary()), ("n", pa.int64())])
 
     def summarize(batches):
-        counters: dict = {}
+        counters = pa.table({"key": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
         rows = 0
         for batch in batches:
             keys = batch.column(0)
             rows += len(keys)
-            if keys.null_count == len(keys):
+            keys = keys.drop_null()
+            if len(keys) == 0:
                 continue
-            counts = pa.compute.value_counts(keys.drop_null())
-            for key, n in zip(counts.field("values").to_pylist(), counts.field("counts").to_pylist()):
-                counters[key] = counters.get(key, 0) + n
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: n - cut for key, n in counters.items() if n > cut}
-        keys = list(counters) + [None]
-        counts = list(counters.values()) + [0]
+            counts = pa.compute.value_counts(keys)
+            fresh = pa.table({"key": counts.field("values"), "n": counts.field("counts").cast(pa.int64())}, schema=schema)
+            merged = pa.concat_tables([counters, fresh]).group_by("key").aggregate([("n", "sum")])
+            counters = pa.table({"key": merged["key"], "n": merged["n_sum"]}, schema=schema)
+            if counters.num_rows > k:
+                order = pa.compute.sort_indices(counters, sort_keys=[("n", "descending")])
+                threshold = counters["n"][order[k].as_py()].as_py()
+                kept = counters.filter(pa.compute.greater(counters["n"], threshold))
+                counters = pa.table(
+                    {"key": kept["key"], "n": pa.compute.subtract(kept["n"], threshold)}, schema=schema
+                )
+        keys = counters["key"].to_pylist() + [None]
+        counts = counters["n"].to_pylist() + [0]
         yield pa.RecordBatch.from_pydict(
-            {"key": keys, "n": counts, "rows": [0] * len(counters) + [rows]},
+            {"key": keys, "n": counts, "rows": [0] * counters.num_rows + [rows]},
             schema=pa.schema([("key", pa.binary()), ("n", pa.int64()), ("rows", pa.int64())]),
         )
 
