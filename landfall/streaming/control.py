@@ -77,8 +77,11 @@ class ControlListener:
                     name=f"land {row['topic']} at {row['offset']}",
                 )
                 self.outcomes.append((row["offset"], "started"))
-            except (SchemaError, ValueError, RuntimeError) as exc:
+            except SchemaError as exc:
                 self.outcomes.append((row["offset"], f"failed: {exc}"))
+            except Exception as exc:
+                # A job that cannot start must not stop the listener; it is recorded instead.
+                self.outcomes.append((row["offset"], f"failed: {type(exc).__name__}"))
 
     def _transform(self, row) -> None:
         data = row["data_map"] or {}
