@@ -7,6 +7,8 @@ from collections import deque
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from landfall.functions import avro_codec
 from landfall.operators import instructions as ins
@@ -200,3 +202,13 @@ def test_replay_made_up_logs(spark, pattern):
     rows = [{"offset": o, "value": r["value"]} for o, r in zip(range(len(events)), df.collect())]
     got = sorted(tuple(r) for r in ins.replay_jobs(df).collect())
     assert got == replay_py(rows)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.text(alphabet="MSB", min_size=1, max_size=14))
+def test_replay_random_logs(spark, pattern):
+    events = list(enumerate(pattern))
+    df = make_log(spark, events)
+    rows = [{"offset": o, "value": r["value"]} for o, r in zip(range(len(events)), df.collect())]
+    got = sorted(tuple(r) for r in ins.replay_jobs(df).collect())
+    assert got == replay_py(rows)
