@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from landfall.operators import accounts, messages
@@ -47,3 +50,32 @@ def test_dedupe_table_replaces_the_directory(spark, folder):
     retired = accounts.dedupe_table(spark, path)
     assert retired is not None
     assert_same_rows(read_table(spark, path), duck_for(folder), table_jobs.DISTINCT_ROWS_SQL)
+
+
+@st.composite
+def account_rows(draw):
+    rows = []
+    for _ in range(draw(st.integers(min_value=1, max_value=14))):
+        values = {f: "x" for f in accounts.ACCOUNT_FIELDS}
+        values["ACCOUNTNUMBER"] = draw(st.sampled_from(["", "A", "B", "C"]))
+        values["COUNTRY"] = draw(st.sampled_from(["IN", " in", "India", ""]))
+        values["CITY"] = draw(st.sampled_from(["Orlen", "orlen", "Sévry"]))
+        row = tuple(values[f] for f in accounts.ACCOUNT_FIELDS) + (draw(st.integers(min_value=0, max_value=6)),)
+        rows.append(row)
+        if draw(st.booleans()):
+            rows.append(row)
+    return rows
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(account_rows(), st.sampled_from([1, 2, 1000]))
+def test_account_reports_on_random_tables(spark, rows, bucket_ms):
+    schema = ", ".join(f"{f} string" for f in accounts.ACCOUNT_FIELDS) + ", AuditColumn bigint"
+    df = spark.createDataFrame(rows, schema)
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE landed_accounts ({schema.replace(' string', ' VARCHAR').replace(' bigint', ' BIGINT')})")
+    con.executemany(f"INSERT INTO landed_accounts VALUES ({', '.join('?' * 26)})", rows)
+    assert_same_rows(accounts.latest_accounts(df), con, table_jobs.LATEST_ACCOUNT_VERSION_SQL)
+    assert_same_rows(accounts.version_history(df, bucket_ms), con, table_jobs.ACCOUNT_VERSION_HISTORY_SQL)
+    assert_same_rows(accounts.change_summary(df), con, table_jobs.ACCOUNT_CHANGES_PER_BATCH_SQL)
+    assert_same_rows(accounts.accounts_by_country(df), con, table_jobs.CURRENT_ACCOUNTS_PER_COUNTRY_SQL)
