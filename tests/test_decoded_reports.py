@@ -9,11 +9,14 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from landfall.operators import people
 from landfall.plans import ledger_jobs, people_jobs
 from landfall.plans.decoded import decoded_topics, topic_schemas
 
+BIG = 1_000_000
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
 YMD = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
@@ -244,3 +247,49 @@ def test_phone_clusters_with_co_partitioned_rounds(spark, folder, person_rows):
     small = {tuple(r["node"]): tuple(r["label"]) for r in people.connected_components(edges).collect()}
     large = {tuple(r["node"]): tuple(r["label"]) for r in people.connected_components(edges, co_partition_above=0).collect()}
     assert small == large
+
+
+@st.composite
+def phone_graphs(draw):
+    n = draw(st.integers(min_value=1, max_value=30))
+    phones = st.sampled_from(["", "p1", "p2", "p3", "p4", "p5", "p6", "p7", "p8", "p9", "p10", "p11", "p12"])
+    return [("t", 0, i, draw(phones), draw(phones), draw(phones)) for i in range(n)]
+
+
+def union_find_clusters(rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for t, p, o, *ph in rows:
+        node = (t, p, o)
+        find(node)
+        for phone in set(ph) - {""}:
+            if phone in owner:
+                a, b = find(owner[phone]), find(node)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[phone] = node
+    members = defaultdict(list)
+    for node in parent:
+        members[find(node)].append(node)
+    return {n: (min(ms), len(ms)) for ms in members.values() if len(ms) >= 2 for n in ms}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(phone_graphs(), st.sampled_from([BIG, 0]))
+def test_phone_clusters_on_random_graphs(spark, rows, co_partition_above):
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, Phone1 string, Phone2 string, Phone3 string")
+    labels = people.connected_components(people.phone_links(df), co_partition_above=co_partition_above)
+    sizes = defaultdict(int)
+    got_labels = {tuple(r["node"]): tuple(r["label"]) for r in labels.collect()}
+    for label in got_labels.values():
+        sizes[label] += 1
+    got = {n: (lab, sizes[lab]) for n, lab in got_labels.items() if sizes[lab] >= 2}
+    assert got == union_find_clusters(rows)
