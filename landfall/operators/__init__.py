@@ -1,0 +1 @@
+"""DataFrame operators over records, instructions, message envelopes, accounts, ledger entries and person records."""

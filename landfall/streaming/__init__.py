@@ -1,0 +1 @@
+"""Streaming jobs: landing, streaming aggregations and the instruction listener."""
