@@ -20,12 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import WordHashes, in_chunks, lower_ascii, mix, runs
+from landfall.llm.texts import WordHashes, in_chunks, loosen, lower_ascii, mix, runs, squeeze
 
 BACKOFF = 0.4
 ORDER = 3
 PART_GRAMS = 4_000_000
-GRAM_BYTES = 6
 
 BATCH = "batch bigint, doc_ids binary, lengths binary, vocabulary binary, words binary, n_words bigint"
 
@@ -43,8 +42,8 @@ def word_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "batch": [batch],
                     "doc_ids": [frame["doc_id"].iloc[at : at + len(texts)].to_numpy("<i8").tobytes()],
                     "lengths": [np.array([len(h) for h in hashes], "<u4").tobytes()],
-                    "vocabulary": [vocabulary.astype("<u8").tobytes()],
-                    "words": [words.astype("<u4").tobytes()],
+                    "vocabulary": [squeeze(np.diff(vocabulary, prepend=np.uint64(0)))],
+                    "words": [squeeze(words.astype("<u4"))],
                     "n_words": [len(words)],
                 }
             )
@@ -56,7 +55,7 @@ class Grams:
 
     def __init__(self, lengths: bytes, vocabulary: bytes, words: bytes) -> None:
         self.lengths = np.frombuffer(lengths, "<u4").astype(np.int64)
-        hashes = np.frombuffer(vocabulary, "<u8")[np.frombuffer(words, "<u4")]
+        hashes = loosen(vocabulary, "<u8").cumsum(dtype=np.uint64)[loosen(words, "<u4")]
         self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
         place = np.arange(len(hashes)) - np.repeat(self.lengths.cumsum() - self.lengths, self.lengths)
         # An n-gram ends at each place that has enough words before it in its document.
@@ -76,13 +75,13 @@ def gram_parts(parts: int):
             for batch, lengths, vocabulary, words in zip(*(frame[c] for c in ("batch", "lengths", "vocabulary", "words"))):
                 grams = Grams(lengths, vocabulary, words)
                 cuts = np.append(np.searchsorted(grams.distinct, edges_of(parts)), len(grams.distinct))
-                packed = (grams.distinct).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES]
+                places = list(zip(cuts[:-1], cuts[1:]))
                 yield pd.DataFrame(
                     {
                         "part": np.arange(parts, dtype=np.int32),
                         "batch": batch,
-                        "grams": [packed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
-                        "counts": [grams.counts[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
+                        "grams": [squeeze(np.diff(grams.distinct[a:b], prepend=np.uint64(0))) for a, b in places],
+                        "counts": [squeeze(grams.counts[a:b].astype("<u4")) for a, b in places],
                     }
                 )
 
@@ -91,13 +90,11 @@ def gram_parts(parts: int):
 
 def count_part(rows: pd.DataFrame) -> pd.DataFrame:
     """One partition of the count table, looked up for every n-gram that was sent to it."""
-    grams = np.frombuffer(b"".join(rows["grams"]), np.uint8).reshape(-1, GRAM_BYTES)
-    full = np.zeros((len(grams), 8), np.uint8)
-    full[:, :GRAM_BYTES] = grams
-    _, which = np.unique(full.view("<u8").ravel(), return_inverse=True)
-    totals = np.bincount(which, np.frombuffer(b"".join(rows["counts"]), "<u4")).astype("<u4")[which]
-    cuts = np.cumsum([len(c) // 4 for c in rows["counts"]])[:-1]
-    return pd.DataFrame({"part": rows["part"], "batch": rows["batch"], "totals": [t.tobytes() for t in np.split(totals, cuts)]})
+    grams = [loosen(g, "<u8").cumsum(dtype=np.uint64) for g in rows["grams"]]
+    _, which = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([loosen(c, "<u4") for c in rows["counts"]])).astype("<u4")[which]
+    parts = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
+    return pd.DataFrame({"part": rows["part"], "batch": rows["batch"], "totals": [squeeze(t) for t in parts]})
 
 
 def document_scores(n_words: int):
@@ -105,15 +102,15 @@ def document_scores(n_words: int):
         for frame in frames:
             for row in frame.itertuples():
                 grams = Grams(row.lengths, row.vocabulary, row.words)
-                totals = np.frombuffer(b"".join(t["totals"] for t in row.parts), "<u4").astype(np.int64)
+                totals = np.concatenate([loosen(t["totals"], "<u4") for t in row.parts]).astype(np.int64)
                 size, documents = len(grams.document), len(grams.lengths)
                 others = np.zeros((ORDER + 1, size), np.int64)  # by order and place, without the document's own
                 start = 0
                 for order, ends in enumerate(grams.ends, 1):
                     which = grams.which[start : start + len(ends)]
                     start += len(ends)
-                    own = np.unique(np.stack([grams.document[ends], which]), axis=1, return_inverse=True, return_counts=True)
-                    others[order, ends] = totals[which] - own[2][own[1].ravel()]
+                    _, own, counts = np.unique(grams.document[ends] * len(totals) + which, return_inverse=True, return_counts=True)
+                    others[order, ends] = totals[which] - counts[own]
                 logs, open_places = np.zeros(size), np.ones(size, bool)
                 for order in range(ORDER, 0, -1):
                     fits = open_places & (others[order] > 0)

@@ -18,11 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from landfall.llm.texts import CACHE_ENTRIES, in_chunks
+from landfall.llm.fragments import FragmentEncoder
 
 WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 PIECE_BYTES = 1_000_000
@@ -35,24 +34,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class ByteTokenizer:
-    """A byte-level tokenizer file with its forced boundaries and the bytes of every id."""
-
-    def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            self.definition = file.read()
-        self.prepared = False
-
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "prepared": False}
+class ByteTokenizer(FragmentEncoder):
+    """A byte-level tokenizer with its forced boundaries and the bytes of every id."""
 
     def prepare(self) -> None:
-        """Build the tables once in each task that uses them."""
-        if self.prepared:
+        if self.library is not None:
             return
-        self.library = Tokenizer.from_str(self.definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        super().prepare()
         content = json.loads(self.definition)
         letters = byte_letters()
         tokens = {i: bytes(letters[c] for c in token) for token, i in content["model"]["vocab"].items()}
@@ -69,8 +57,6 @@ class ByteTokenizer:
         wide = forced.copy()
         wide[0x80:, :] = False
         self.forced_after_ascii = wide.ravel()
-        self.known: dict[bytes, bytes] = {}
-        self.prepared = True
 
     def fragments(self, text: str) -> Iterator[list[bytes]]:
         """The text's fragments in lists of about a megabyte."""
@@ -89,23 +75,6 @@ class ByteTokenizer:
         if start < len(data):
             yield [data[start:]]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        self.prepare()
-        for group in in_chunks(texts):
-            for text in group:
-                out = []
-                for fragments in self.fragments(text):
-                    new = [f for f in set(fragments) if f not in self.known]
-                    if len(self.known) + len(new) > CACHE_ENTRIES:
-                        self.known.clear()
-                        new = list(set(fragments))
-                    encoded = self.library.encode_batch([f.decode() for f in new], add_special_tokens=False)
-                    for fragment, found in zip(new, encoded):
-                        self.known[fragment] = np.array(found.ids, "<u4").tobytes()
-                    out.append(b"".join(map(self.known.__getitem__, fragments)))
-                yield b"".join(out)
-
     def decode(self, ids: bytes) -> str:
         """The text of ids, with special tokens written out and broken characters replaced."""
         self.prepare()
@@ -118,23 +87,23 @@ def encode_column(text: Column | str, tokenizer_path: str) -> Column:
     Null and empty texts have no ids (an empty binary).  Special tokens written in
     a text become their ids; none are added.
     """
-    tokenizer = ByteTokenizer(tokenizer_path)
+    tokenizer = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path))
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(list(tokenizer.encode(["" if t is None else t for t in batch])), dtype=object)
+            yield pd.Series(tokenizer.value.encode(["" if t is None else t for t in batch]), dtype=object)
 
     return encode(text)
 
 
 def decode_column(ids: Column | str, tokenizer_path: str) -> Column:
     """Texts of packed token ids; null ids give an empty text."""
-    tokenizer = ByteTokenizer(tokenizer_path)
+    tokenizer = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([tokenizer.decode(b"" if i is None else i) for i in batch], dtype=object)
+            yield pd.Series([tokenizer.value.decode(b"" if i is None else i) for i in batch], dtype=object)
 
     return decode(ids)

@@ -25,6 +25,7 @@ from landfall.llm.texts import WordHashes, lower_ascii, mix, runs
 from landfall.operators.graphs import connected_components
 
 BANDS, ROWS = 40, 6
+MARKS = 320  # hash functions to compare; the bands use the first BANDS * ROWS
 STEP = 40
 SET_BYTES = 5
 BLOCK = 1_000
@@ -47,8 +48,8 @@ def signature(found: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.
 def sketch(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``content`` (digest of the set), ``bands`` and ``marks`` (a byte per hash function)."""
     rng = np.random.default_rng(5)
-    factors = rng.integers(0, 1 << 32, BANDS * ROWS, np.uint64).astype(np.uint32) | np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, BANDS * ROWS, np.uint64).astype(np.uint32)
+    factors = rng.integers(0, 1 << 32, MARKS, np.uint64).astype(np.uint32) | np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, MARKS, np.uint64).astype(np.uint32)
 
     @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary>")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -62,7 +63,7 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
                     continue
                 low = signature(found, factors, shifts)
                 keys = np.arange(BANDS, dtype=np.uint64)
-                for column in low.reshape(BANDS, ROWS).T:
+                for column in low[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.view(np.int64), mix(low.astype(np.uint64)).astype(np.uint8).tobytes()))
             yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "marks"])
@@ -79,7 +80,7 @@ def least_matches(similarity: float, miss: float) -> list[tuple[int, int]]:
     grid = np.linspace(0, 1, 2001)
     equal = np.clip(grid + (1 - grid) / 256, 1e-12, 1 - 1e-12)
     needs = []
-    for seen in range(STEP, BANDS * ROWS + 1, STEP):
+    for seen in range(STEP, MARKS + 1, STEP):
         for matches in range(seen + 1):
             odds = matches * np.log(equal) + (seen - matches) * np.log1p(-equal)
             odds = np.exp(odds - odds.max())
@@ -100,7 +101,7 @@ def plausible(left: np.ndarray, right: np.ndarray, needs: list[tuple[int, int]])
 
 
 def marks_of(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, BANDS * ROWS)
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, MARKS)
 
 
 def promising(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
@@ -212,7 +213,7 @@ def unjoined_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, n
 
 
 def near_duplicate_groups(
-    documents: DataFrame, folder: str, width: int = 5, percent: int = 80, miss: float = 1e-6
+    documents: DataFrame, folder: str, width: int = 5, percent: int = 80, miss: float = 1e-3
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest document reachable over links) of every document.
 

@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHE_ENTRIES = 400_000
-CHUNK_CHARS = 2_000_000
+CACHE_ENTRIES = 300_000
+CHUNK_CHARS = 6_000_000
 
 
 class WordHashes(dict):
@@ -54,6 +55,17 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
         width *= 2
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed integers, each of their bytes stored together."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
+
+
+def loosen(packed: bytes, kind: str) -> np.ndarray:
+    """The integers of ``squeeze``."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def in_chunks(texts: list[str]) -> Iterator[list[str]]:
     """Consecutive texts in groups of a few megabytes, so that work tables stay small."""
     group, size = [], 0

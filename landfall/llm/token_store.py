@@ -12,6 +12,7 @@ committer to any store that Spark can write, in ascending document order.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 
@@ -20,12 +21,14 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from landfall.llm.texts import CACHE_ENTRIES
+from landfall.llm.fragments import TOGETHER, FragmentEncoder
 
 BLOCK = 512
 
+# ASCII letters, then signs that can't begin a contraction.
+PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+
 
 def pack(ids: np.ndarray) -> bytes:
     """Codes of a document's ids: token count, level sizes, then each level's bytes, bitmap and ranks."""
@@ -80,32 +83,22 @@ def token_at(codes: bytes, position: int) -> int:
     return value
 
 
-class WordIds:
-    """Ids of texts under a tokenizer that drops white space, from the ids of their distinct words."""
-
-    def __init__(self, path: str, end_id: int) -> None:
-        with open(path, encoding="utf-8") as file:
-            self.definition = file.read()
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.library = None
+class WordIds(FragmentEncoder):
+    """Ids under a tokenizer that lowers letters and drops white space, from the ids of the words."""
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"library": None}
+    def fragments(self, text: str) -> Iterator[list[str]]:
+        words = text.replace("\n", " ").split(" ")
+        for start in range(0, len(words), TOGETHER):
+            yield words[start : start + TOGETHER]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        if self.library is None:
-            self.library = Tokenizer.from_str(self.definition)
-            self.library.no_truncation()
-            self.library.no_padding()
-            self.known: dict[str, bytes] = {}
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > CACHE_ENTRIES:
-            self.known.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.library.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, "<u4")
+    def learn(self, new: list[str]) -> None:
+        """Plain letters go straight to the tokenizer's model, signs after them apart; the rest takes the whole way."""
+        plain = {word: match.groups() for word in new if (match := PLAIN.fullmatch(word))}
+        signs = {after for _, after in plain.values()} - self.known.keys()
+        super().learn([*signs, *(word for word in new if word not in plain)])
+        for word, (letters, after) in plain.items():
+            ids = [token.id for token in self.library.model.tokenize(letters.lower())]
+            self.known[word] = np.array(ids, "<u4").tobytes() + self.known[after]
 
 
 def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
@@ -114,14 +107,15 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: i
     Null and empty texts hold the end id alone.  Rows without a ``doc_id`` have no
     place in the order and are left out; rows that share one stay apart.
     """
-    words = WordIds(tokenizer_path, end_id)
+    words = documents.sparkSession.sparkContext.broadcast(WordIds(tokenizer_path))
+    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             codes, starts, counts = [], [], []
-            for text in batch["text"]:
-                ids = words.encode(text)
+            for packed in words.value.encode(["" if t is None else t for t in batch["text"]]):
+                ids = np.frombuffer(packed + end, "<u4")
                 codes.append(pack(ids))
                 starts.append(start)
                 counts.append(len(ids))
