@@ -36,14 +36,17 @@ def word_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at = 0
         for texts in in_chunks(["" if t is None else t for t in frame["text"]]):
             hashes = [known.of(lower_ascii(text).split()) for text in texts]
-            vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+            vocabulary, words, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            by_count = np.argsort(-counts, kind="stable")  # frequent words get small places, which compress well
+            rank = np.empty(len(by_count), "<u4")
+            rank[by_count] = np.arange(len(by_count))
             yield pd.DataFrame(
                 {
                     "batch": [batch],
                     "doc_ids": [frame["doc_id"].iloc[at : at + len(texts)].to_numpy("<i8").tobytes()],
                     "lengths": [np.array([len(h) for h in hashes], "<u4").tobytes()],
-                    "vocabulary": [squeeze(np.diff(vocabulary, prepend=np.uint64(0)))],
-                    "words": [squeeze(words.astype("<u4"))],
+                    "vocabulary": [squeeze(vocabulary[by_count])],
+                    "words": [squeeze(rank[words])],
                     "n_words": [len(words)],
                 }
             )
@@ -51,30 +54,33 @@ def word_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Grams:
-    """The n-grams of a batch: for each order the hash at every place, and where a document's n-grams begin."""
+    """The n-grams of a batch: for each order where they end, and the distinct hashes with their counts."""
 
-    def __init__(self, lengths: bytes, vocabulary: bytes, words: bytes) -> None:
+    def __init__(self, lengths: bytes, vocabulary: bytes, words: bytes, bits: int) -> None:
         self.lengths = np.frombuffer(lengths, "<u4").astype(np.int64)
-        hashes = loosen(vocabulary, "<u8").cumsum(dtype=np.uint64)[loosen(words, "<u4")]
+        hashes = loosen(vocabulary, "<u8")[loosen(words, "<u4")]
         self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
         place = np.arange(len(hashes)) - np.repeat(self.lengths.cumsum() - self.lengths, self.lengths)
         # An n-gram ends at each place that has enough words before it in its document.
         self.ends = [np.flatnonzero(place >= order - 1) for order in range(1, ORDER + 1)]
-        self.hashes = [mix(runs(hashes, order)[ends - order + 1] + np.uint64(order)) for order, ends in enumerate(self.ends, 1)]
-        self.distinct, self.which, self.counts = np.unique(np.concatenate(self.hashes), return_inverse=True, return_counts=True)
+        grams = [mix(runs(hashes, order)[ends - order + 1] + np.uint64(order)) for order, ends in enumerate(self.ends, 1)]
+        short = np.concatenate(grams) >> np.uint64(64 - bits)
+        self.distinct, self.which, self.counts = np.unique(short, return_inverse=True, return_counts=True)
 
 
-def edges_of(parts: int) -> np.ndarray:
-    """The least hash of each part."""
-    return (np.arange(parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
+def hash_bits(n_grams: int) -> int:
+    """Bits of a hash under which about one n-gram in a million shares its hash with another, at any corpus size."""
+    return min(64, max(1, n_grams).bit_length() + 20)
 
 
-def gram_parts(parts: int):
+def gram_parts(parts: int, bits: int):
+    edges = (np.arange(parts, dtype=object) * (1 << bits) // parts).astype(np.uint64)
+
     def explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for batch, lengths, vocabulary, words in zip(*(frame[c] for c in ("batch", "lengths", "vocabulary", "words"))):
-                grams = Grams(lengths, vocabulary, words)
-                cuts = np.append(np.searchsorted(grams.distinct, edges_of(parts)), len(grams.distinct))
+                grams = Grams(lengths, vocabulary, words, bits)
+                cuts = np.append(np.searchsorted(grams.distinct, edges), len(grams.distinct))
                 places = list(zip(cuts[:-1], cuts[1:]))
                 yield pd.DataFrame(
                     {
@@ -97,11 +103,11 @@ def count_part(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": rows["part"], "batch": rows["batch"], "totals": [squeeze(t) for t in parts]})
 
 
-def document_scores(n_words: int):
+def document_scores(n_words: int, bits: int):
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                grams = Grams(row.lengths, row.vocabulary, row.words)
+                grams = Grams(row.lengths, row.vocabulary, row.words, bits)
                 totals = np.concatenate([loosen(t["totals"], "<u4") for t in row.parts]).astype(np.int64)
                 size, documents = len(grams.document), len(grams.lengths)
                 others = np.zeros((ORDER + 1, size), np.int64)  # by order and place, without the document's own
@@ -143,12 +149,12 @@ def backoff_scores(documents: DataFrame, folder: str) -> DataFrame:
     texts.mapInPandas(word_batches, BATCH).write.option("compression", "zstd").parquet(f"{folder}/batches")
     batches = spark.read.parquet(f"{folder}/batches")
     n_words = batches.agg(F.sum("n_words")).first()[0] or 0
-    parts = max(1, -(-n_words * ORDER // PART_GRAMS))
+    parts, bits = max(1, -(-n_words * ORDER // PART_GRAMS)), hash_bits(n_words * ORDER)
     grams = batches.select("batch", "lengths", "vocabulary", "words").mapInPandas(
-        gram_parts(parts), "part int, batch bigint, grams binary, counts binary"
+        gram_parts(parts, bits), "part int, batch bigint, grams binary, counts binary"
     )
     totals = grams.groupBy("part").applyInPandas(count_part, "part int, batch bigint, totals binary")
     by_batch = totals.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("parts"))
     return batches.join(by_batch, "batch").mapInPandas(
-        document_scores(n_words), "doc_id bigint, n_words bigint, log_score double"
+        document_scores(n_words, bits), "doc_id bigint, n_words bigint, log_score double"
     )

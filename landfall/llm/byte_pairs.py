@@ -93,6 +93,7 @@ def encode_column(text: Column | str, tokenizer_path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(tokenizer.value.encode(["" if t is None else t for t in batch]), dtype=object)
+        tokenizer.value.release()
 
     return encode(text)
 
@@ -105,5 +106,6 @@ def decode_column(ids: Column | str, tokenizer_path: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([tokenizer.value.decode(b"" if i is None else i) for i in batch], dtype=object)
+        tokenizer.value.release()
 
     return decode(ids)

@@ -16,8 +16,8 @@ TOGETHER = 200_000
 class FragmentEncoder:
     """A tokenizer file and the packed ids of the fragments seen lately.
 
-    Spark sends one as a broadcast value, which a Python worker keeps from task to
-    task, so the library's tables are built once per worker.
+    Spark sends one as a broadcast value.  A Python worker keeps that from task to
+    task, so each task releases the tables it built.
     """
 
     def __init__(self, path: str) -> None:
@@ -37,6 +37,9 @@ class FragmentEncoder:
             self.library.no_padding()
             self.known: dict = {}
 
+    def release(self) -> None:
+        self.library, self.known = None, {}
+
     def fragments(self, text: str) -> Iterator[list]:
         """The text's fragments, in lists of bounded length."""
         raise NotImplementedError

@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 CHUNK_CHARS = 6_000_000
 
 

@@ -121,6 +121,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: i
                 counts.append(len(ids))
                 start += len(ids)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "part_start": starts, "n_tokens": counts, "codes": codes})
+        words.value.release()
 
     ordered = (
         documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
