@@ -18,17 +18,27 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import CACHE_ENTRIES
+from landfall.llm.texts import CACHE_ENTRIES, in_chunks, mix
 
 BUCKETS = 1 << 17
 LENGTHS = (2, 3, 4)
 
 
-def subwords(word: bytes) -> list[int]:
-    """Buckets of the word and of its character n-grams, with marked ends."""
-    marked = b"<" + word[:64] + b">"
-    grams = [crc32(marked[i : i + n]) % BUCKETS for n in LENGTHS for i in range(len(marked) - n + 1)]
-    return [crc32(word, 1) % BUCKETS, *grams]
+def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words and of their character n-grams with marked ends, and the word each belongs to."""
+    marked = [b"<" + word[:64] + b">" for word in words]
+    letters = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
+    hashes, owners = [np.array([crc32(word) for word in words], np.uint64)], [np.arange(len(words))]
+    for length in LENGTHS:
+        ends = len(letters) - length + 1
+        grams = np.full(max(ends, 0), length, np.uint64)
+        for at in range(length if ends > 0 else 0):
+            grams = grams * np.uint64(257) + letters[at : at + ends]
+        inside = owner[: len(grams)] == owner[length - 1 :][: len(grams)]
+        hashes.append(grams[inside])
+        owners.append(owner[: len(grams)][inside])
+    return (mix(np.concatenate(hashes)) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 
 
 def subword_shares(text: Column | str) -> Column:
@@ -39,13 +49,10 @@ def subword_shares(text: Column | str) -> Column:
         rows = []
         for text in texts:
             counts = Counter((text or "").encode().split())
-            buckets = [np.array(subwords(word)) for word in counts]
-            if not buckets:
-                rows.append((np.empty(0, np.int32), np.empty(0, np.float32)))
-                continue
-            total = sum(counts.values())
-            shares = np.repeat([n / len(b) / total for n, b in zip(counts.values(), buckets)], [len(b) for b in buckets])
-            distinct, place = np.unique(np.concatenate(buckets), return_inverse=True)
+            buckets, owner = subwords(list(counts))
+            numbers = np.array(list(counts.values()), float)
+            shares = (numbers / np.maximum(np.bincount(owner, minlength=len(counts)), 1) / max(numbers.sum(), 1))[owner]
+            distinct, place = np.unique(buckets, return_inverse=True)
             rows.append((distinct.astype(np.int32), np.bincount(place, shares).astype(np.float32)))
         return pd.DataFrame(rows, columns=["buckets", "shares"])
 
@@ -63,21 +70,21 @@ class QualityModel:
         """Probability of label 1; null and empty texts get the bias alone."""
         margins, bias = self.margins, self.bias
 
-        class Margins(dict):
-            def __missing__(self, word: bytes) -> float:
-                value = self[word] = float(margins[subwords(word)].mean())
-                return value
-
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known = Margins()
+            known: dict[bytes, float] = {}
             for texts in batches:
                 means = []
-                for text in texts:
-                    if len(known) > CACHE_ENTRIES:
+                for group in in_chunks(["" if t is None else t for t in texts]):
+                    words = [text.encode().split() for text in group]
+                    new = list(set().union(*words) - known.keys())
+                    if len(known) + len(new) > CACHE_ENTRIES:
                         known.clear()
-                    words = (text or "").encode().split()
-                    means.append(sum(map(known.__getitem__, words)) / max(len(words), 1))
+                        new = list(set().union(*words))
+                    buckets, owner = subwords(new)
+                    sums = np.bincount(owner, margins[buckets], len(new)) / np.bincount(owner, minlength=len(new))
+                    known.update(zip(new, sums.tolist()))
+                    means += [sum(map(known.__getitem__, w)) / max(len(w), 1) for w in words]
                 yield pd.Series(1 / (1 + np.exp(-(np.array(means, float) + bias))))
 
         return score(text)
