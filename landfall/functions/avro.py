@@ -104,6 +104,35 @@ def _canonical(schema_json: str) -> str:
     return json.dumps(json.loads(schema_json), sort_keys=True)
 
 
+def _converted(rows: list, arrow_type: pa.DataType) -> pa.Array:
+    """Decoded rows as Arrow; a row with a value outside its type's range becomes null alone."""
+    unfit = (pa.ArrowException, ArithmeticError, ValueError)
+    try:
+        return pa.array(rows, type=arrow_type)
+    except unfit:
+        kept = []
+        for row in rows:
+            try:
+                pa.array([row], type=arrow_type)
+            except unfit:
+                row = None
+            kept.append(row)
+        return pa.array(kept, type=arrow_type)
+
+
+def _checker(schema_json: str):
+    """A function that tells which payloads of a list ``decode_avro`` can turn into rows.
+
+    Values of a logical type may decode and still not fit it, so such schemas are
+    decoded in full; for the others, walking the datum is enough.
+    """
+    if "logicalType" not in schema_json:
+        reader = avro_codec.reader_for(schema_json, validate=True)
+        return lambda values: [v is not None and avro_codec.decode(reader, v) is not None for v in values]
+    reader, arrow_type = avro_codec.reader_for(schema_json), to_arrow_type(record_schema(schema_json)[1])
+    return lambda values: _converted([avro_codec.decode(reader, v) for v in values], arrow_type).is_valid().to_pylist()
+
+
 def decode_avro(payload: Column | str, schema_json: str) -> Column:
     """Decode a binary column of bare Avro datums into a struct column.
 
@@ -117,7 +146,7 @@ def decode_avro(payload: Column | str, schema_json: str) -> Column:
     def decode_batch(values: pa.Array) -> pa.Array:
         reader = avro_codec.reader_for(text)
         rows = [avro_codec.decode(reader, v) for v in values.to_pylist()]
-        return pa.array(rows, type=arrow_type)
+        return _converted(rows, arrow_type)
 
     fn = F.arrow_udf(decode_batch, rtype).asNondeterministic()
     return fn(_col(payload))
@@ -129,11 +158,7 @@ def avro_decodes(payload: Column | str, schema_json: str) -> Column:
     text = _canonical(schema_json)
 
     def check_batch(values: pa.Array) -> pa.Array:
-        reader = avro_codec.reader_for(text, validate=True)
-        return pa.array(
-            [v is not None and avro_codec.decode(reader, v) is not None for v in values.to_pylist()],
-            type=pa.bool_(),
-        )
+        return pa.array(_checker(text)(values.to_pylist()), type=pa.bool_())
 
     fn = F.arrow_udf(check_batch, T.BooleanType()).asNondeterministic()
     return fn(_col(payload))
@@ -155,17 +180,14 @@ def avro_decodes_by_topic(topic: Column | str, payload: Column | str, schemas: d
         usable[name] = _canonical(text)
 
     def check_batch(topics: pa.Array, values: pa.Array) -> pa.Array:
-        readers = {}
-        out = []
-        for t, v in zip(topics.to_pylist(), values.to_pylist()):
-            text = usable.get(t)
-            if text is None:
-                out.append(None)
-                continue
-            reader = readers.get(t)
-            if reader is None:
-                reader = readers[t] = avro_codec.reader_for(text, validate=True)
-            out.append(v is not None and avro_codec.decode(reader, v) is not None)
+        rows: dict[str, list[int]] = {}
+        for i, t in enumerate(topics.to_pylist()):
+            if t in usable:
+                rows.setdefault(t, []).append(i)
+        payloads, out = values.to_pylist(), [None] * len(values)
+        for t, places in rows.items():
+            for i, fits in zip(places, _checker(usable[t])([payloads[i] for i in places])):
+                out[i] = fits
         return pa.array(out, type=pa.bool_())
 
     fn = F.arrow_udf(check_batch, T.BooleanType()).asNondeterministic()

@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number: optional sign, digits, then optionally a dot and more digits.
-NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer: optional sign and digits.
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 # A y-M-d date with a four-digit year and one- or two-digit month and day.
-YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def is_number(col: Column) -> Column:

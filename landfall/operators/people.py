@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import INTEGER, NUMBER, as_bigint, as_date, as_double, is_number, name_key
-from landfall.operators.sizing import BROADCAST_MAX_ROWS
+from landfall.operators.graphs import connected_components
 
 PERSON_FIELDS = (
     "Name Address1 Address2 Address3 Address4 Address5 Description1 Description2 Description3 "
@@ -35,7 +35,7 @@ def person_checks(df: DataFrame) -> list[tuple[str, object]]:
     phones_ok = F.lit(True)
     for p in PHONES:
         phones_ok = phones_ok & F.coalesce(
-            F.col(p).rlike(r"^[0-9]{10}$") & _in_range(F.col(p).try_cast("bigint"), 9_000_000_000, 9_999_999_999),
+            F.col(p).rlike(r"^[0-9]{10}\z") & _in_range(F.col(p).try_cast("bigint"), 9_000_000_000, 9_999_999_999),
             F.lit(False),
         )
     return [
@@ -111,7 +111,7 @@ def infer_types(df: DataFrame, fields=PERSON_FIELDS, share: float = 0.95) -> Dat
 
 def sex_age_bands(df: DataFrame) -> DataFrame:
     """Records per exact Sex value and ten-year band of a numeric Age."""
-    band = F.when(is_number(F.col("Age")), (F.floor(F.col("Age").try_cast("double") / 10) * 10).cast("int"))
+    band = F.when(is_number(F.col("Age")), (F.floor(F.col("Age").try_cast("double") / 10) * 10).try_cast("int"))
     return df.groupBy(F.col("Sex"), band.alias("age_band")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -135,81 +135,21 @@ def duplicate_candidates(df: DataFrame) -> DataFrame:
     )
 
 
-def phone_links(df: DataFrame) -> DataFrame:
-    """Edges between records and the non-empty phone texts they carry."""
-    phones = F.array(*[F.col(p) for p in PHONES])
-    return (
-        df.select(F.struct(*IDENTITY).alias("node"), F.explode(F.array_distinct(phones)).alias("phone"))
-        .where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-    )
-
+def phone_clusters(df: DataFrame, folder: str) -> DataFrame:
+    """Records connected through shared phone numbers, in clusters of two or more.
 
-def connected_components(edges: DataFrame, co_partition_above: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Label every node of a record-phone graph with the smallest record it reaches.
-
-    Each round: a phone takes the smallest label among its records, a record
-    the smallest label among its phones (grouped minimums, partially
-    aggregated before the shuffle, so a phone shared by very many records is
-    no hot spot), and then every record jumps to its label's own label
-    (pointer jumping), which shortens label chains geometrically.  Rounds
-    repeat until no label changes.
-
-    Above ``co_partition_above`` edges, the edges are partitioned once by
-    record and once by phone and checkpointed with that partitioning, and the
-    labels are kept partitioned by record, so the rounds' joins shuffle only
-    the label and minimum tables, never the edges.  Below it, Spark's own join
-    choice (broadcasting the small side) is cheaper.  Each round is
-    checkpointed into the session's checkpoint directory, so a lost executor
-    recomputes one round.  Returns (node, label).
+    Records get 64-bit ids, kept in a table under ``folder``.  Every phone links its
+    records to the smallest id among them, so a phone with very many records is a
+    star and never meets in one task; the clusters are the connected components.
     """
-    edges = edges.select("node", "phone").checkpoint()
-    large = edges.limit(co_partition_above + 1).count() > co_partition_above
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def by(df: DataFrame, key: str) -> DataFrame:
-        return df.repartition(parts, key) if large else df
-
-    by_node = by(edges, "node").checkpoint() if large else edges
-    by_phone = by(edges, "phone").checkpoint() if large else edges
-    labels = by(by_node.select("node").distinct().select("node", F.col("node").alias("label")), "node")
-    while True:
-        phone_labels = by_node.join(labels, "node").groupBy("phone").agg(F.min("label").alias("plabel"))
-        proposed = by_phone.join(phone_labels, "phone").groupBy("node").agg(F.min("plabel").alias("new"))
-        stepped = labels.join(proposed, "node", "left").select(
-            "node",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("step"),
-        )
-        targets = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
-        jumped = stepped.join(targets, "step", "left").select(
-            "node",
-            F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("next"),
-            "label",
-        )
-        updated = by(
-            jumped.select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("moved")),
-            "node",
-        ).checkpoint()
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            return labels
-
-
-def phone_clusters(df: DataFrame) -> DataFrame:
-    """Records connected through shared phone numbers, in clusters of two or more."""
-    labels = connected_components(phone_links(df))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select(
-            F.col("node.topic").alias("topic"),
-            F.col("node.partition").alias("partition"),
-            F.col("node.offset").alias("offset"),
-            F.col("label.topic").alias("group_topic"),
-            F.col("label.partition").alias("group_partition"),
-            F.col("label.offset").alias("group_offset"),
-            "group_size",
-        )
-    )
+    spark = df.sparkSession
+    phones = F.array_distinct(F.array(*[F.col(p) for p in PHONES]))
+    df.select(F.monotonically_increasing_id().alias("node"), *IDENTITY, phones.alias("phones")).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    carried = records.select("node", F.explode("phones").alias("phone")).where("phone is not null and phone <> ''")
+    first = carried.groupBy("phone").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = carried.join(first, "phone").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    members = records.join(connected_components(links, f"{folder}/clusters"), "node")
+    groups = members.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    named = [F.col(f"first.{c}").alias(f"group_{c}") for c in IDENTITY]
+    return members.join(groups.where("group_size > 1"), "component").select(*IDENTITY, *named, "group_size")

@@ -47,7 +47,7 @@ def people_by_sex_and_age_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_people_by_shared_phone(spark: SparkSession, folder: str) -> DataFrame:
-    return people.phone_clusters(person_records(spark, folder))
+    return people.phone_clusters(person_records(spark, folder), new_run(spark, "people-phones"))
 
 
 def duplicate_person_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file; None where there is none."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def ensure_directory(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and its parents) when it does not exist yet."""
     p, fs = _hadoop_path(spark, path)

@@ -13,12 +13,13 @@ Every function takes its paths and topic names as arguments.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.sources.tables import is_file, list_data_files
+
 ENVELOPE = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -33,10 +34,15 @@ ENVELOPE = T.StructType(
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """A single Parquet file streams as its folder filtered by its name."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A single Parquet file streams as its folder filtered by its name.
+
+    The path's own file system tells a file from a directory, so a table
+    directory may be called ``<name>.parquet`` on any store.
+    """
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return folder or ("/" if path.startswith("/") else "."), name
     return path, None
 
 
@@ -53,7 +59,7 @@ def read_topic_files(
     ``topics`` keeps only those topic names; the filter reaches the Parquet
     scan as a pushed predicate.
     """
-    folder, name = _split_file(path)
+    folder, name = _split_file(spark, path)
     if stream:
         reader = spark.readStream.schema(ENVELOPE)
         if name:
@@ -97,14 +103,17 @@ def read_topic_kafka(
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
-def envelope(value: Column, topic: str, key: Column | None = None) -> list[Column]:
-    """Envelope columns for new messages: value only unless a key is given."""
+def envelope(value: Column, topic: str, key: Column | None = None, next_offset: int = 0) -> list[Column]:
+    """Envelope columns for new messages: value only unless a key is given.
+
+    The messages go to partition 0 under distinct offsets from ``next_offset`` on (with gaps).
+    """
     return [
         (key if key is not None else F.lit(None)).cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(0).alias("partition"),
+        (F.monotonically_increasing_id() + next_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ]
@@ -114,8 +123,12 @@ def publish_files(df: DataFrame, value: Column, topic: str, path: str, key: Colu
     """Append one message per row of ``df`` to a topic directory.
 
     The write is an ordinary distributed append: each task writes its own file.
+    Offsets follow those already in the directory; one publisher at a time.
     """
-    df.select(*envelope(value, topic, key)).write.mode("append").parquet(path)
+    spark, last = df.sparkSession, None
+    if list_data_files(spark, path):
+        last = spark.read.schema(ENVELOPE).parquet(path).agg(F.max("offset")).first()[0]
+    df.select(*envelope(value, topic, key, 0 if last is None else last + 1)).write.mode("append").parquet(path)
 
 
 def publish_kafka(df: DataFrame, value: Column, topic: str, servers: str, key: Column | None = None) -> None:

@@ -15,8 +15,8 @@ from hypothesis import strategies as st
 from landfall.operators import people
 from landfall.plans import ledger_jobs, people_jobs
 from landfall.plans.decoded import decoded_topics, topic_schemas
+from landfall.plans.workspace import new_run
 
-BIG = 1_000_000
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
 YMD = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
@@ -241,14 +241,6 @@ def test_phone_clusters_match_union_find(spark, folder, person_rows):
     assert got == want
 
 
-def test_phone_clusters_with_co_partitioned_rounds(spark, folder, person_rows):
-    recs = people_jobs.person_records(spark, folder)
-    edges = people.phone_links(recs)
-    small = {tuple(r["node"]): tuple(r["label"]) for r in people.connected_components(edges).collect()}
-    large = {tuple(r["node"]): tuple(r["label"]) for r in people.connected_components(edges, co_partition_above=0).collect()}
-    assert small == large
-
-
 @st.composite
 def phone_graphs(draw):
     n = draw(st.integers(min_value=1, max_value=30))
@@ -283,13 +275,15 @@ def union_find_clusters(rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(phone_graphs(), st.sampled_from([BIG, 0]))
-def test_phone_clusters_on_random_graphs(spark, rows, co_partition_above):
+@given(phone_graphs())
+def test_phone_clusters_on_random_graphs(spark, rows):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, Phone1 string, Phone2 string, Phone3 string")
-    labels = people.connected_components(people.phone_links(df), co_partition_above=co_partition_above)
-    sizes = defaultdict(int)
-    got_labels = {tuple(r["node"]): tuple(r["label"]) for r in labels.collect()}
-    for label in got_labels.values():
-        sizes[label] += 1
-    got = {n: (lab, sizes[lab]) for n, lab in got_labels.items() if sizes[lab] >= 2}
+    got = {tuple(r)[:3]: (tuple(r)[3:6], r["group_size"]) for r in people.phone_clusters(df, new_run(spark, "test-phones")).collect()}
     assert got == union_find_clusters(rows)
+
+
+def test_numbers_with_a_line_end_and_huge_ages(spark):
+    """Made-up records whose values end in a newline or exceed every integer type."""
+    rows = [("M", "30\n"), ("M", "99999999999"), ("M", "31")]
+    df = spark.createDataFrame(rows, "Sex string, Age string")
+    assert {(r["age_band"], r["n"]) for r in people.sex_age_bands(df).collect()} == {(None, 2), (30, 1)}

@@ -16,7 +16,7 @@ from landfall.plans import landing_jobs
 from landfall.plans.workspace import new_run
 from landfall.sources.tables import SinkDirectoryError, append_table, list_data_files
 from landfall.sources.topics import ENVELOPE, publish_files, read_topic_files
-from landfall.streaming.landing import FreshCheckpointError, ingest, kafka_starting_offsets, land_topic, resume_filter
+from landfall.streaming.landing import FreshCheckpointError, OtherTopicError, ingest, kafka_starting_offsets, land_topic, resume_filter
 
 from conftest import assert_same_rows
 
@@ -322,3 +322,43 @@ def test_ingest_waits_for_a_topic_directory_that_is_not_there_yet(spark):
         assert sorted(int(r["id"]) for r in job.landed(spark).collect()) == [1, 2]
     finally:
         job.stop()
+
+
+def test_a_topic_directory_streams_by_any_path(spark):
+    root = new_run(spark, "test-uri")
+    publish(spark, f"{root}/dump.parquet", range(9))
+    plain = root.removeprefix("file:")
+    for number, path in enumerate((plain, "file://" + plain)):
+        assert land(spark, f"{path}/dump.parquet", f"{root}/target-{number}").landed(spark).count() == 9
+
+
+def test_a_target_with_batch_rows_or_of_another_topic_is_refused(spark):
+    root = new_run(spark, "test-claims")
+    publish(spark, root + "/topic", range(4))
+    spark.range(3).write.parquet(root + "/written")
+    with pytest.raises(FreshCheckpointError):
+        land(spark, root + "/topic", root + "/written")
+    stream = lambda: read_topic_files(spark, root + "/topic", stream=True)
+    land_topic(stream(), SCHEMA, root + "/target", topic="t").wait()
+    with pytest.raises(OtherTopicError):
+        land_topic(stream(), SCHEMA, root + "/target", topic="u")
+
+
+def test_published_messages_stay_apart_when_landed_once(spark):
+    root = new_run(spark, "test-publish")
+    for ids in (range(5), range(5, 12)):
+        publish(spark, root + "/topic", ids)
+    job = land_topic(read_topic_files(spark, root + "/topic", stream=True), SCHEMA, root + "/target", dedupe=True)
+    job.wait()
+    assert job.landed(spark).count() == 12
+
+
+def test_values_outside_their_type_go_to_quarantine(spark):
+    root = new_run(spark, "test-range")
+    schema = json.dumps({"type": "record", "name": "r", "fields": [{"name": "at", "type": {"type": "long", "logicalType": "timestamp-millis"}}]})
+    plain = json.dumps({"type": "record", "name": "r", "fields": [{"name": "at", "type": "long"}]})
+    rows = spark.createDataFrame([(0,), (1_700_000_000_000,), (2**62,)], "at bigint")
+    publish_files(rows, encode_avro(F.struct("at"), plain), "t", root + "/topic")
+    job = land_topic(read_topic_files(spark, root + "/topic", stream=True), schema, root + "/target")
+    job.wait()
+    assert (job.landed(spark).count(), job.quarantined(spark).count()) == (2, 1)
