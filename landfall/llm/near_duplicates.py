@@ -26,6 +26,7 @@ from landfall.operators.graphs import connected_components
 
 BANDS, ROWS = 40, 6
 MARKS = 320  # hash functions to compare; the bands use the first BANDS * ROWS
+FINE = 1_000  # for members that still look alike without being joined
 STEP = 40
 SET_BYTES = 5
 BLOCK = 1_000
@@ -47,9 +48,7 @@ def signature(found: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.
 
 def sketch(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``content`` (digest of the set), ``bands`` and ``marks`` (a byte per hash function)."""
-    rng = np.random.default_rng(5)
-    factors = rng.integers(0, 1 << 32, MARKS, np.uint64).astype(np.uint32) | np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, MARKS, np.uint64).astype(np.uint32)
+    factors, shifts = hash_functions(MARKS, 5)
 
     @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary>")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -71,7 +70,7 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", digest("text").alias("s")).select("doc_id", "s.*")
 
 
-def least_matches(similarity: float, miss: float) -> list[tuple[int, int]]:
+def least_matches(similarity: float, miss: float, functions: int = MARKS) -> list[tuple[int, int]]:
     """After each batch of hash functions, the fewest matches that keep a pair in the race.
 
     With fewer, the posterior chance of at least ``similarity`` (every similarity
@@ -79,9 +78,9 @@ def least_matches(similarity: float, miss: float) -> list[tuple[int, int]]:
     """
     grid = np.linspace(0, 1, 2001)
     equal = np.clip(grid + (1 - grid) / 256, 1e-12, 1 - 1e-12)
-    needs = []
-    for seen in range(STEP, MARKS + 1, STEP):
-        for matches in range(seen + 1):
+    needs, matches = [], 0
+    for seen in range(STEP, functions + 1, STEP):
+        for matches in range(matches, seen + 1):
             odds = matches * np.log(equal) + (seen - matches) * np.log1p(-equal)
             odds = np.exp(odds - odds.max())
             if odds[grid >= similarity].sum() >= miss * odds.sum():
@@ -100,8 +99,26 @@ def plausible(left: np.ndarray, right: np.ndarray, needs: list[tuple[int, int]])
     return alive
 
 
-def marks_of(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, MARKS)
+def marks_of(column: pd.Series, functions: int = MARKS) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, functions)
+
+
+def hash_functions(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    factors, shifts = (rng.integers(0, 1 << 32, count, np.uint64).astype(np.uint32) for _ in range(2))
+    return factors | np.uint32(1), shifts
+
+
+def fine_marks(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``marks`` under ``FINE`` hash functions, from stored shingle sets."""
+    factors, shifts = hash_functions(FINE, 6)
+
+    @F.pandas_udf("binary")
+    def digest(packed: pd.Series) -> pd.Series:
+        lows = (signature(wide(p) << np.uint64(32), factors, shifts) for p in packed)
+        return pd.Series([mix(low.astype(np.uint64)).astype(np.uint8).tobytes() for low in lows], dtype=object)
+
+    return sets.select("doc_id", digest("set").alias("marks"))
 
 
 def promising(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
@@ -159,7 +176,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", collect("text").alias("s")).select("doc_id", "s.*")
 
 
-def unjoined_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
+def unjoined_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
     """Promising pairs of a bucket's members that belong to different groups so far.
 
     The members outside a bucket's largest group meet all others, in blocks of about
@@ -179,14 +196,16 @@ def unjoined_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, n
     spread = open_members.select(
         "band", "doc_id", "component", minor.alias("minor"), home.alias("home"),
         F.explode(F.when(minor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))).alias("block"),
-    ).join(sketches.select("doc_id", "marks"), "doc_id")
+    )
+    marked = fine_marks(sets.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    spread = spread.join(marked, "doc_id")
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = [], []
         for (_, block), bucket in rows.groupby(["band", "block"], sort=False):
             if len(bucket) < 2:
                 continue
-            marks, ids = marks_of(bucket["marks"]), bucket["doc_id"].to_numpy()
+            marks, ids = marks_of(bucket["marks"], FINE), bucket["doc_id"].to_numpy()
             component, minor = bucket["component"].to_numpy(), bucket["minor"].to_numpy()
             here = ~minor | (bucket["home"].to_numpy() == block)
             for i in np.flatnonzero(minor):
@@ -246,7 +265,7 @@ def near_duplicate_groups(
 
     links = stored(verified(promising(pairs, distinct, needs), sets, percent), "links")
     groups = stored(connected_components(links, f"{folder}/groups"), "grouped")
-    more = stored(verified(unjoined_pairs(members, groups, distinct, needs), sets, percent), "more-links")
+    more = stored(verified(unjoined_pairs(members, groups, sets, least_matches(percent / 100, miss, FINE)), sets, percent), "more-links")
     groups = stored(connected_components(links.union(more), f"{folder}/all-groups"), "all-grouped")
     return copies.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
