@@ -176,7 +176,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", collect("text").alias("s")).select("doc_id", "s.*")
 
 
-def unjoined_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
+def unjoined_pairs(members: DataFrame, groups: DataFrame, bands: DataFrame, sets: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
     """Promising pairs of a bucket's members that belong to different groups so far.
 
     The members outside a bucket's largest group meet all others, in blocks of about
@@ -198,19 +198,22 @@ def unjoined_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, needs
         F.explode(F.when(minor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))).alias("block"),
     )
     marked = fine_marks(sets.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    spread = spread.join(marked, "doc_id")
+    spread = spread.join(marked, "doc_id").join(bands.select("doc_id", "bands"), "doc_id")
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = [], []
-        for (_, block), bucket in rows.groupby(["band", "block"], sort=False):
+        for (band, block), bucket in rows.groupby(["band", "block"], sort=False):
             if len(bucket) < 2:
                 continue
             marks, ids = marks_of(bucket["marks"], FINE), bucket["doc_id"].to_numpy()
             component, minor = bucket["component"].to_numpy(), bucket["minor"].to_numpy()
+            bands = np.stack(bucket["bands"].to_numpy())
             here = ~minor | (bucket["home"].to_numpy() == block)
             for i in np.flatnonzero(minor):
                 others = np.flatnonzero(here & (component != component[i]) & (~minor | (ids > ids[i])))
                 kept = others[plausible(marks[i], marks[others], needs)]
+                # A pair that shares several buckets is reported by the first of them.
+                kept = kept[bands[i][(bands[kept] == bands[i]).argmax(1)] == band]
                 left += [ids[i]] * len(kept)
                 right += ids[kept].tolist()
         return pd.DataFrame({"a": np.array(left, np.int64), "b": np.array(right, np.int64)}).drop_duplicates()
@@ -265,7 +268,7 @@ def near_duplicate_groups(
 
     links = stored(verified(promising(pairs, distinct, needs), sets, percent), "links")
     groups = stored(connected_components(links, f"{folder}/groups"), "grouped")
-    more = stored(verified(unjoined_pairs(members, groups, sets, least_matches(percent / 100, miss, FINE)), sets, percent), "more-links")
+    more = stored(verified(unjoined_pairs(members, groups, distinct, sets, least_matches(percent / 100, miss, FINE)), sets, percent), "more-links")
     groups = stored(connected_components(links.union(more), f"{folder}/all-groups"), "all-grouped")
     return copies.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
