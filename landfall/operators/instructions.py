@@ -6,13 +6,16 @@ with the Avro ``schema``), ``transform`` (filter ``source_path`` by the JSON
 object in ``data`` and append to ``target_path``) or ``stop`` (stop the
 running landing job).  The type matches ignoring case but not spaces.
 
-Parsing stays inside the JVM: payloads become VARIANT values and each key is
-read only when the JSON value under it is a string.  Control topics are small,
-but none of this collects them on the driver.
+The JSON is read strictly: text after the object makes a message invalid, the
+last of repeated keys counts, and numbers keep the text they were sent with.
+Spark's own JSON functions differ on all three, so an Arrow UDF parses the
+payloads.  None of this collects them on the driver.
 """
 
 from __future__ import annotations
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +23,76 @@ from pyspark.sql import types as T
 
 from landfall.functions import avro_codec
 
-def _path(key: str) -> str:
-    return '$["' + key.replace("\\", "\\\\").replace('"', '\\"') + '"]'
+INSTRUCTION_KEYS = ("instruction-type", "topic", "target_path", "source_path", "schema")
+INSTRUCTION_TYPE = T.StructType(
+    [
+        T.StructField("parsed", T.BooleanType()),
+        *(T.StructField(key.replace("-", "_"), T.StringType()) for key in INSTRUCTION_KEYS),
+        T.StructField("data_map", T.MapType(T.StringType(), T.StringType())),
+    ]
+)
+
+
+class NumberText(str):
+    """A JSON number as it was written."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _json_object(text: str | None) -> dict | None:
+    """The JSON object that the whole text holds, else null."""
+    try:
+        found = json.loads(text or "", parse_int=NumberText, parse_float=NumberText, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None
+    return found if isinstance(found, dict) else None
+
 
+def _compact(value: object) -> str:
+    if isinstance(value, NumberText):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
-def _string_value(doc: Column, key: str) -> Column:
-    """The string under ``key`` of a JSON object, or null for any other JSON type."""
-    path = _path(key)
-    is_string = F.schema_of_variant(F.try_variant_get(doc, path, "variant")) == F.lit("STRING")
-    return F.when(is_string, F.try_variant_get(doc, path, "string"))
+
+def _clean(text: str) -> str:
+    """Halves of a surrogate pair that stand alone can't be stored and become U+FFFD."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _value_text(value: object) -> str | None:
+    if value is None:
+        return None
+    return _clean(value if isinstance(value, str) else _compact(value))
+
+
+def _instruction(value: bytes | None) -> dict | None:
+    try:
+        found = _json_object((value or b"").decode())
+    except UnicodeDecodeError:
+        return None
+    if found is None:
+        return None
+    texts = {k: _clean(v) for k, v in found.items() if isinstance(v, str) and not isinstance(v, NumberText)}
+    data = _json_object(found["data"]) if "data" in texts else None
+    pairs = None if data is None else list({_clean(k): _value_text(v) for k, v in data.items()}.items())
+    return {"parsed": True, **{key.replace("-", "_"): texts.get(key) for key in INSTRUCTION_KEYS}, "data_map": pairs}
+
+
+def _parse_values(values: pa.Array) -> pa.Array:
+    kind = pa.struct(
+        [
+            ("parsed", pa.bool_()),
+            *((key.replace("-", "_"), pa.string()) for key in INSTRUCTION_KEYS),
+            ("data_map", pa.map_(pa.string(), pa.string())),
+        ]
+    )
+    return pa.array([_instruction(v) or {"parsed": False} for v in values.to_pylist()], kind)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -43,26 +107,8 @@ def parse_instructions(control: DataFrame) -> DataFrame:
     named keys are their string values, null when absent or not a string, and
     ``data_map`` is the JSON object held in the ``data`` string.
     """
-    text = F.col("value").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    obj = F.when(is_object, doc)
-    data_text = _string_value(obj, "data")
-    data_doc = F.try_parse_json(data_text)
-    data_map = F.when(
-        F.schema_of_variant(data_doc).startswith("OBJECT"),
-        F.try_variant_get(data_doc, "$", "map<string,string>"),
-    )
-    return distinct_messages(control).select(
-        "offset",
-        is_object.alias("parsed"),
-        _string_value(obj, "instruction-type").alias("instruction_type"),
-        _string_value(obj, "topic").alias("topic"),
-        _string_value(obj, "target_path").alias("target_path"),
-        _string_value(obj, "source_path").alias("source_path"),
-        _string_value(obj, "schema").alias("schema"),
-        data_map.alias("data_map"),
-    )
+    read = F.arrow_udf(_parse_values, INSTRUCTION_TYPE)(F.col("value"))
+    return distinct_messages(control).select("offset", read.alias("read")).select("offset", "read.*")
 
 
 def label_column() -> Column:

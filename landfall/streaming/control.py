@@ -4,21 +4,23 @@
 landing job runs at a time, and later movements wait in first-in first-out
 order.  ``stop`` stops the running job between micro-batches (its checkpoint
 stays for a restart) and starts the next waiting one.  ``transform`` filters
-``source_path`` by the equalities in its ``data`` object and appends the rows
-to ``target_path``.  Invalid and unknown instructions are skipped; a failing
-action is recorded and the listener goes on.
+``source_path``, the target of a landing job started before, by the equalities in
+its ``data`` object and appends the rows to ``target_path``.  Invalid and unknown
+instructions are skipped; a failing action is recorded and the listener goes on.
 
 Instructions are control-plane messages: each micro-batch of them is parsed
 and labelled by Spark, and only the acted-on instructions (a handful of
 short rows) come to the driver, which is where streaming queries are started
 and stopped.  The action log is a Parquet table with one folder per
-micro-batch (``read_action_log`` reads it back).  A micro-batch replayed after
+micro-batch, holding what became of each instruction (``read_action_log`` reads
+it back).  A micro-batch replayed after
 a failure acts again: landing jobs resume from their checkpoints, while a
 transform's append may repeat.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from dataclasses import dataclass, field
 from typing import Callable
@@ -26,12 +28,32 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.avro_codec import SchemaError
+from landfall.functions.avro_codec import SchemaError, parse_schema, record_fields
 from landfall.operators.instructions import acted_instructions, labelled_instructions
 from landfall.sources.tables import append_table, read_table
 from landfall.streaming.landing import LandingJob, land_topic, stop_between_batches
 
-ACTION_LOG_COLUMNS = ["offset", "action", "topic", "target_path", "source_path"]
+log = logging.getLogger(__name__)
+
+ACTION_LOG = "offset bigint, action string, topic string, target_path string, source_path string, outcome string"
+
+
+def names_a_record(schema: str) -> bool:
+    try:
+        return bool(record_fields(parse_schema(schema)))
+    except (SchemaError, TypeError, ValueError):
+        return False
+
+
+def equalities(data: dict[str, str | None]) -> dict[str, str | None]:
+    """Column names (in lower case) and the values that a transform's ``data`` asks for.
+
+    An object with just the keys ``column`` and ``value`` names one such pair.
+    """
+    named = {key.lower(): value for key, value in data.items()}
+    if named.keys() == {"column", "value"}:
+        return {(named["column"] or "").lower(): named["value"]}
+    return named
 
 
 @dataclass
@@ -48,21 +70,34 @@ class ControlListener:
     land_trigger: dict = field(default_factory=lambda: {"processingTime": "5 seconds"})
     running: LandingJob | None = None
     waiting: deque = field(default_factory=deque)
+    started: dict[str, LandingJob] = field(default_factory=dict)
     outcomes: list = field(default_factory=list)
 
+    def record(self, row, outcome: str) -> None:
+        self.outcomes.append((*(row[c] for c in ("offset", "action", "topic", "target_path", "source_path")), outcome))
+
     def handle(self, row) -> None:
         action = row["action"]
         if action == "movement":
+            if not names_a_record(row["schema"]):
+                self.record(row, "rejected")
+                return
             self.waiting.append(row)
+            if self.running is not None:
+                self.record(row, "waiting")
             self._start_next()
         elif action == "stop":
-            if self.running is not None:
-                self.running.stop()
-                self.outcomes.append((row["offset"], "stopped " + self.running.name))
-                self.running = None
+            self.record(row, self._stop_running())
             self._start_next()
         elif action == "transform":
-            self._transform(row)
+            self.record(row, self._transform(row))
+
+    def _stop_running(self) -> str:
+        if self.running is None:
+            return "skipped"
+        job, self.running = self.running, None
+        job.stop()
+        return "failed" if any(q.exception() is not None for q in job.queries) else "stopped"
 
     def _start_next(self) -> None:
         while self.running is None and self.waiting:
@@ -76,29 +111,32 @@ class ControlListener:
                     trigger=self.land_trigger,
                     name=f"land {row['topic']} at {row['offset']}",
                 )
-                self.outcomes.append((row["offset"], "started"))
-            except SchemaError as exc:
-                self.outcomes.append((row["offset"], f"failed: {exc}"))
-            except Exception as exc:
+                self.started[row["target_path"]] = self.running
+                self.record(row, "started")
+            except Exception:
                 # A job that cannot start must not stop the listener; it is recorded instead.
-                self.outcomes.append((row["offset"], f"failed: {type(exc).__name__}"))
-
-    def _transform(self, row) -> None:
-        data = row["data_map"] or {}
+                log.exception("landing at offset %s did not start", row["offset"])
+                self.record(row, "failed")
+
+    def _transform(self, row) -> str:
+        job = self.started.get(row["source_path"])
+        if job is None:
+            return "skipped"
+        columns = {name.lower(): name for name in job.schema.fieldNames()}
+        wanted = equalities(row["data_map"])
+        if not wanted.keys() <= columns.keys():
+            return "skipped"
         try:
-            source = read_table(self.spark, self.resolve(row["source_path"]))
-            missing = [k for k in data if k not in source.columns]
-            if missing or not data:
-                self.outcomes.append((row["offset"], f"skipped: no column {missing}"))
-                return
+            job.catch_up()
             predicate = F.lit(True)
-            for column, value in data.items():
-                predicate = predicate & (F.col(column) == F.lit(value))
-            append_table(source.where(predicate), self.resolve(row["target_path"]))
-            self.outcomes.append((row["offset"], "appended"))
-        except Exception as exc:
+            for name, value in wanted.items():
+                predicate = predicate & (F.col(columns[name]).cast("string") == F.lit(value))
+            append_table(job.landed(self.spark).where(predicate), self.resolve(row["target_path"]))
+            return "appended"
+        except Exception:
             # A bad transform must not stop the listener; it is recorded instead.
-            self.outcomes.append((row["offset"], f"failed: {type(exc).__name__}"))
+            log.exception("transform at offset %s failed", row["offset"])
+            return "failed"
 
     def shutdown(self) -> None:
         """Stop the running job between micro-batches; waiting movements stay unstarted."""
@@ -112,11 +150,12 @@ class ControlListener:
             acted = acted_instructions(batch).join(
                 labelled.select("offset", "schema", "data_map"), "offset"
             )
-            # One folder per micro-batch, overwritten if the batch is replayed
-            # after a restart, so the log never holds an instruction twice.
-            acted.select(*ACTION_LOG_COLUMNS).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+            before = len(self.outcomes)
             for row in acted.orderBy("offset").collect():
                 self.handle(row)
+            # One folder per micro-batch, overwritten if the batch is replayed after a restart.
+            done = self.spark.createDataFrame(self.outcomes[before:], ACTION_LOG)
+            done.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
         return act
 
@@ -133,8 +172,10 @@ class ControlListener:
 
 
 def read_action_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The listener's action log: one row per instruction acted on."""
-    return read_table(spark, log_path).select(*ACTION_LOG_COLUMNS)
+    """One row per instruction acted on, with its last outcome: a waiting movement may have started since."""
+    rows = read_table(spark, log_path).select("offset", F.struct("action", "topic", "target_path", "source_path", "outcome").alias("what"))
+    last = F.max_by("what", F.col("what.outcome") != "waiting")
+    return rows.groupBy("offset").agg(last.alias("what")).select("offset", "what.*")
 
 
 def stop_named(spark: SparkSession, name: str) -> bool:

@@ -212,3 +212,24 @@ def test_replay_random_logs(spark, pattern):
     rows = [{"offset": o, "value": r["value"]} for o, r in zip(range(len(events)), df.collect())]
     got = sorted(tuple(r) for r in ins.replay_jobs(df).collect())
     assert got == replay_py(rows)
+
+
+def test_json_is_read_strictly(spark):
+    # Instructions made up for the test.
+    values = [
+        b'{"instruction-type": "stop"} xyz',
+        b'{"instruction-type": "movement", "instruction-type": "stop"}',
+        b'{"instruction-type": "stop", "topic": NaN}',
+        b'{"instruction-type": "transform", "source_path": "/a", "target_path": "/b",'
+        b' "data": "{\\"x\\": 1.50, \\"y\\": 1e3, \\"z\\": [1.0, null], \\"n\\": null}"}',
+        b'{"instruction-type": 5}',
+        b'{"instruction-type": "\\ud800"}',
+        b"",
+        None,
+    ]
+    rows = [(v, "job_instructions", 0, i) for i, v in enumerate(values)]
+    log = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
+    labels = [r["label"] for r in ins.classify_instructions(log).orderBy("offset").collect()]
+    assert labels == ["invalid", "stop", "invalid", "transform", "invalid", "ignored", "invalid", "invalid"]
+    filters = {r["filter_key"]: r["filter_value"] for r in ins.transform_filters(log).collect()}
+    assert filters == {"x": "1.50", "y": "1e3", "z": "[1.0,null]", "n": None}
