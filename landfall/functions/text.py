@@ -64,6 +64,24 @@ def _name_keys(names: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.string())
 
 
+# What Unicode calls White_Space.
+WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def trimmed(col: Column) -> Column:
+    """The text without outer white space; null when nothing is left."""
+    return F.nullif(F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", ""), F.lit(""))
+
+
+def _composed(texts: pa.Array) -> pa.Array:
+    return pa.array([None if t is None else unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+
+def tidy_name(col: Column) -> Column:
+    """NFC form, outer white space removed, each inner run as one space; letter case stays."""
+    return F.arrow_udf(_composed, "string")(F.regexp_replace(trimmed(col), f"{WHITE_SPACE}+", " "))
+
+
 def name_key(col: Column) -> Column:
     """NFC form, outer white space removed, inner runs collapsed, lower case."""
     return F.arrow_udf(_name_keys, "string")(col)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.text import tidy_name, trimmed
 from landfall.sources.tables import path_exists, read_table, replace_table
 
 ACCOUNT_FIELDS = (
@@ -314,3 +315,37 @@ def change_summary(accounts: DataFrame) -> DataFrame:
         F.count_if(kind == "updated").alias("n_updated"),
         F.count_if(kind == "unchanged").alias("n_unchanged"),
     )
+
+
+def valid_periods(accounts: DataFrame) -> DataFrame:
+    """Every version of every account with the audit times from and until (null: still) it was the latest."""
+    at_once = accounts.where(F.col(KEY) != "").groupBy(KEY, F.col(AUDIT).alias("valid_from_ms"))
+    versions = at_once.agg(F.max(F.struct(*ACCOUNT_FIELDS)).alias("v"))
+    following = F.lead("valid_from_ms").over(Window.partitionBy(KEY).orderBy("valid_from_ms"))
+    fields = [F.col("v").getField(f).alias(f) for f in ACCOUNT_FIELDS]
+    return versions.select(*fields, "valid_from_ms", following.alias("valid_to_ms"))
+
+
+def real_day(text: Column) -> Column:
+    """The day of a padded yyyy-MM-dd, dd/MM/yyyy or yyyy-MM-ddTHH:mm:ss text, null when it isn't a real one."""
+    time = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    iso = text.rlike(rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T{time})?\z")
+    return F.when(iso, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")).when(
+        text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(text, "dd/MM/yyyy")
+    )
+
+
+def standardised(accounts: DataFrame) -> DataFrame:
+    """The rows with one spelling per gender and country, real dates, tidy names and nulls for empty fields."""
+    clean = {name: trimmed(F.col(name)) for name in ACCOUNT_FIELDS}
+    gender, country = F.upper(clean["GENDER"]), F.upper(clean["COUNTRY"])
+    clean |= {
+        "GENDER": F.when(gender == "MALE", "M").when(gender == "FEMALE", "F").otherwise(gender),
+        "COUNTRY": F.when(country == "INDIA", "IN").otherwise(country),
+        "ADR_TYPE": F.upper(clean["ADR_TYPE"]),
+        "NATIONALITY": F.upper(clean["NATIONALITY"]),
+        "DATE": real_day(clean["DATE"]),
+        "FIRST_NAME": tidy_name(F.col("FIRST_NAME")),
+        "LAST_NAME": tidy_name(F.col("LAST_NAME")),
+    }
+    return accounts.select(*[column.alias(name) for name, column in clean.items()], AUDIT)

@@ -112,3 +112,18 @@ def duplicate_txn_ids(entries: DataFrame) -> DataFrame:
 def currency_totals(entries: DataFrame) -> DataFrame:
     """Rows and summed amount per currency (works on a stream as well)."""
     return entries.groupBy("currency").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("sum_amount"))
+
+
+def with_account_details(entries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each transaction with the account version that was the latest when it was booked.
+
+    ``periods`` (from ``valid_periods``) don't overlap, so a transaction meets one
+    version at most, and none when the account was unknown at that time.
+    """
+    booked = ntz_micros(F.col("booked_at"))
+    valid = (F.col("account_no") == F.col("ACCOUNTNUMBER")) & (booked >= F.col("valid_from_ms") * 1000)
+    valid &= F.col("valid_to_ms").isNull() | (booked < F.col("valid_to_ms") * 1000)
+    return transactions(entries).join(periods, valid, "left").select(
+        "txn_id", "account_no", "currency", "booked_at", "amount",
+        "valid_from_ms", "FIRST_NAME", "LAST_NAME", "COUNTRY", "BANK",
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import INTEGER, NUMBER, as_bigint, as_date, as_double, is_number, name_key
+from landfall.operators.accounts import latest_accounts
 from landfall.operators.graphs import connected_components
 
 PERSON_FIELDS = (
@@ -153,3 +154,32 @@ def phone_clusters(df: DataFrame, folder: str) -> DataFrame:
     groups = members.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"), F.count(F.lit(1)).alias("group_size"))
     named = [F.col(f"first.{c}").alias(f"group_{c}") for c in IDENTITY]
     return members.join(groups.where("group_size > 1"), "component").select(*IDENTITY, *named, "group_size")
+
+
+def with_accounts(people: DataFrame, accounts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each (customer, account) pair of ``holders`` with the customer's newest record and the account's latest version.
+
+    ``people`` has the message identity and ``timestamp`` beside the fields.
+    Pairs with a null or empty id, or without a match on either side, are left out.
+    """
+    pairs = holders.where("customer_id <> '' and account_number <> ''").select("customer_id", "account_number").distinct()
+    newest = F.max(F.struct("timestamp", *IDENTITY, "Name", "Dob", "Phone1")).alias("p")
+    persons = people.groupBy(F.col("CustomerId").alias("customer_id")).agg(newest)
+    held = latest_accounts(accounts).withColumnRenamed("ACCOUNTNUMBER", "account_number")
+    return pairs.join(persons, "customer_id").join(held, "account_number").select(
+        "customer_id", "account_number", *[f"p.{c}" for c in (*IDENTITY, "Name", "Dob", "Phone1")],
+        "FIRST_NAME", "LAST_NAME", "PHONE_NO", "COUNTRY", "AuditColumn",
+    )
+
+
+def tombstones(messages: DataFrame) -> DataFrame:
+    """Per topic, partition and key, the last message that asks for deletion (a key without a value)."""
+    asked = messages.where("key is not null and value is null")
+    return asked.groupBy("topic", "partition", "key").agg(F.max("offset").alias("erased_before"))
+
+
+def erase_before(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """The rows that no later tombstone of their key erases; rows without a key stay."""
+    marked = rows.join(erased, ["topic", "partition", "key"], "left")
+    kept = marked.where("erased_before is null or offset >= erased_before")
+    return kept.select(rows.columns)

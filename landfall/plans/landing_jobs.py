@@ -9,6 +9,8 @@ folder in the shared checkpoint directory (see ``workspace``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +93,32 @@ def land_topic_exactly_once(spark: SparkSession, folder: str, topic: str = "obj_
     return job.landed(spark)
 
 
+PEOPLE_TOPICS = ("obj_people_eu", "obj_people_us", "obj_people_apac", "obj_people_legacy")
+
+
+def land_into_one_table(spark: SparkSession, folder: str, topics: tuple[str, ...], target: str) -> DataFrame:
+    """Land topics that share a schema under one target at the same time and read them back together.
+
+    Each topic has its own part of the target with its own checkpoint, sink log
+    and quarantine, so a second call lands only what is new.
+    """
+    jobs = [
+        land_topic(
+            topic_stream(spark, folder, [topic]), schema_for(spark, folder, topic), f"{target}/topic={topic}",
+            topic=topic, name=f"land {topic} {target[-18:]}",
+        )
+        for topic in topics
+    ]
+    for job in jobs:
+        job.wait()
+    return reduce(DataFrame.unionByName, (job.landed(spark) for job in jobs))
+
+
+def land_topics_into_one_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the four person topics into one common table."""
+    return land_into_one_table(spark, folder, PEOPLE_TOPICS, new_run(spark, "people") + "/table")
+
+
 def resume_landing_after_stop(spark: SparkSession, folder: str, topic: str = "obj_people_eu") -> DataFrame:
     """Restart a stopped landing job from its stored per-partition offsets.
 

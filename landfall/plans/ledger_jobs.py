@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import ledger
+from landfall.operators.accounts import valid_periods
 from landfall.operators.records import decode_records
 from landfall.plans.decoded import decoded_topics, topic_schemas
 from landfall.plans.landing_jobs import topic_stream
 from landfall.plans.workspace import new_run
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, table_path
 from landfall.streaming.aggregates import run_to_table
 
 LEDGER_TOPICS = ("obj_ledger_main", "obj_ledger_backfill")
@@ -47,6 +48,12 @@ def ledger_duplicate_txn_ids(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.duplicate_txn_ids(ledger_entries(spark, folder))
 
 
+def enrich_ledger_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with the account details that were valid when it was booked."""
+    accounts = read_table(spark, table_path(folder, "landed_accounts"))
+    return ledger.with_account_details(ledger_entries(spark, folder, distinct=False), valid_periods(accounts))
+
+
 def ledger_currency_totals_stream(spark: SparkSession, folder: str, topics=LEDGER_TOPICS) -> DataFrame:
     """Streaming totals per currency over every decodable ledger row, repeats included."""
     schemas = topic_schemas(spark, folder, list(topics))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import people
-from landfall.plans.decoded import decoded_topics, topic_schemas
+from landfall.plans.decoded import IDENTITY, decoded_topics, topic_schemas
+from landfall.plans.landing_jobs import topic_table
 from landfall.plans.workspace import new_run
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, replace_table, table_path
 
 PEOPLE_PREFIX = "obj_people_"
 
@@ -52,3 +53,30 @@ def link_people_by_shared_phone(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_person_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return people.duplicate_candidates(person_records(spark, folder))
+
+
+def people_from_landed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Person records joined to the landed accounts that the persons hold (table ``account_holders``)."""
+    schemas = topic_schemas(spark, folder, prefix=PEOPLE_PREFIX)
+    records = decoded_topics(spark, folder, schemas, keep=(*IDENTITY, "timestamp"), distinct=False)
+    accounts, holders = (read_table(spark, table_path(folder, name)) for name in ("landed_accounts", "account_holders"))
+    return people.with_accounts(records, accounts, holders)
+
+
+def erase_tombstoned_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the person records, then erase what customers sent before they asked for deletion.
+
+    Both the landed table and the quarantine, which holds payloads that don't
+    decode, are replaced by the rows that stay.
+    """
+    schemas, root = topic_schemas(spark, folder, prefix=PEOPLE_PREFIX), new_run(spark, "people-erased")
+    messages = topic_table(spark, folder, sorted(schemas)).dropDuplicates(list(IDENTITY))
+    landed = decoded_topics(spark, folder, schemas, keep=(*IDENTITY, "key"))
+    landed.write.parquet(root + "/landed")
+    undecoded = messages.where("value is not null").join(landed.select(*IDENTITY), list(IDENTITY), "left_anti")
+    undecoded.select(*IDENTITY, "key", "value").write.parquet(root + "/quarantine")
+    erased = people.tombstones(messages)
+    for name in ("landed", "quarantine"):
+        table = f"{root}/{name}"
+        replace_table(spark, table, people.erase_before(read_table(spark, table), erased))
+    return read_table(spark, root + "/landed").drop("key")

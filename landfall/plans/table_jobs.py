@@ -101,6 +101,13 @@ def field_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
     return acc.fill_profile(landed_accounts(spark, folder))
 
 
+def standardise_landed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a cleaned copy of the landed accounts for analysis and read it back."""
+    out = new_run(spark, "accounts-clean") + "/accounts"
+    acc.standardised(landed_accounts(spark, folder)).write.parquet(out)
+    return read_table(spark, out)
+
+
 def landed_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return acc.batch_sizes(landed_accounts(spark, folder))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.avro import avro_decodes
 from landfall.operators.records import stringify
-from landfall.plans import landing_jobs, record_jobs
+from landfall.operators import instructions
+from landfall.plans import landing_jobs, listener_jobs, record_jobs
 from landfall.plans.decoded import decoded_topics, topic_schemas
 
 from test_decode_against_java import java_reader
@@ -67,3 +70,27 @@ def test_quarantine_is_what_java_cannot_read(spark, folder):
         if read(r["value"]) is None:
             want.add((r["topic"], r["partition"], r["offset"]))
     assert got == want
+
+
+def test_listener_outcomes_equal_a_sequential_reading(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    log = instructions.labelled_instructions(spark.read.parquet(f"{folder}/control_messages.parquet"))
+    log = log.withColumn("valid", instructions.schema_check("schema")["valid"])
+    want, queue, running, tables = {}, [], None, {}
+    for row in log.where("label in ('movement', 'transform', 'stop')").orderBy("offset").collect():
+        at = row["offset"]
+        if row["label"] == "movement":
+            want[at] = "waiting" if row["valid"] else "rejected"
+            queue += [row] if row["valid"] else []
+        elif row["label"] == "stop":
+            want[at], running = ("stopped" if running else "skipped"), None
+        else:
+            data = {k.lower(): v for k, v in row["data_map"].items()}
+            names = {data["column"].lower()} if data.keys() == {"column", "value"} else data.keys()
+            want[at] = "appended" if names <= tables.get(row["source_path"], set()) and row["source_path"] in tables else "skipped"
+        if running is None and queue:
+            running = queue.pop(0)
+            want[running["offset"]] = "started"
+            tables[running["target_path"]] = {f["name"].lower() for f in json.loads(running["schema"])["fields"]}
+    got = {r["offset"]: r["outcome"] for r in listener_jobs.run_control_instructions(spark, folder).collect()}
+    assert got == want
