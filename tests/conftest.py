@@ -29,10 +29,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="landfall-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="landfall-checkpoints-")
+    session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
