@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from landfall.llm.texts import CACHE_ENTRIES
@@ -13,6 +13,11 @@ from landfall.llm.texts import CACHE_ENTRIES
 TOGETHER = 200_000
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class FragmentEncoder:
     """A tokenizer file and the packed ids of the fragments seen lately.
 
@@ -48,7 +53,7 @@ class FragmentEncoder:
         """Add the ids of new fragments to ``known``."""
         texts = [f if isinstance(f, str) else f.decode() for f in new]
         for fragment, found in zip(new, self.library.encode_batch(texts, add_special_tokens=False)):
-            self.known[fragment] = np.array(found.ids, "<u4").tobytes()
+            self.known[fragment] = packed(found.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

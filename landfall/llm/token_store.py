@@ -22,12 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.fragments import TOGETHER, FragmentEncoder
+from landfall.llm.byte_pairs import byte_letters
+from landfall.llm.fragments import TOGETHER, FragmentEncoder, packed
 
 BLOCK = 512
 
-# ASCII letters, then signs that can't begin a contraction.
-PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+# Latin letters, each with one lower-case form, then signs that can't begin a contraction.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+LETTER_OF_BYTE = {byte: letter for letter, byte in byte_letters().items()}
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -93,12 +95,20 @@ class WordIds(FragmentEncoder):
 
     def learn(self, new: list[str]) -> None:
         """Plain letters go straight to the tokenizer's model, signs after them apart; the rest takes the whole way."""
-        plain = {word: match.groups() for word in new if (match := PLAIN.fullmatch(word))}
-        signs = {after for _, after in plain.values()} - self.known.keys()
-        super().learn([*signs, *(word for word in new if word not in plain)])
-        for word, (letters, after) in plain.items():
-            ids = [token.id for token in self.library.model.tokenize(letters.lower())]
-            self.known[word] = np.array(ids, "<u4").tobytes() + self.known[after]
+        known, tokenize, rest = self.known, self.library.model.tokenize, []
+        for word in new:
+            match = PLAIN.fullmatch(word)
+            if match is None:
+                rest.append(word)
+                continue
+            letters, after = match.groups()
+            if after not in known:
+                super().learn([after])
+            letters = letters.lower()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(LETTER_OF_BYTE)
+            known[word] = packed([token.id for token in tokenize(letters)]) + known[after]
+        super().learn(rest)
 
 
 def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
