@@ -25,6 +25,8 @@ class FragmentEncoder:
     task, so each task releases the tables it built.
     """
 
+    remembered = CACHE_ENTRIES
+
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             self.definition = file.read()
@@ -63,7 +65,7 @@ class FragmentEncoder:
 
         def flush() -> None:
             distinct = set().union(*(fragments for _, fragments in waiting))
-            if len(self.known) + len(distinct) > CACHE_ENTRIES:
+            if len(self.known) + len(distinct) > self.remembered:
                 self.known.clear()
             self.learn([f for f in distinct if f not in self.known])
             for place, fragments in waiting:

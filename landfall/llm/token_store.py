@@ -26,6 +26,7 @@ from landfall.llm.byte_pairs import byte_letters
 from landfall.llm.fragments import TOGETHER, FragmentEncoder, packed
 
 BLOCK = 512
+BARE_WORDS = 300_000
 
 # Latin letters, each with one lower-case form, then signs that can't begin a contraction.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -86,7 +87,19 @@ def token_at(codes: bytes, position: int) -> int:
 
 
 class WordIds(FragmentEncoder):
-    """Ids under a tokenizer that lowers letters and drops white space, from the ids of the words."""
+    """Ids under a tokenizer that lowers letters and drops white space, from the ids of the words.
+
+    Words in lower case and without signs repeat most, so their ids stay in the worker from task to task.
+    """
+
+    remembered = 400_000
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self.bare: dict[str, bytes] = {}
+
+    def __getstate__(self) -> dict:
+        return super().__getstate__() | {"bare": {}}
 
     def fragments(self, text: str) -> Iterator[list[str]]:
         words = text.replace("\n", " ").split(" ")
@@ -95,7 +108,9 @@ class WordIds(FragmentEncoder):
 
     def learn(self, new: list[str]) -> None:
         """Plain letters go straight to the tokenizer's model, signs after them apart; the rest takes the whole way."""
-        known, tokenize, rest = self.known, self.library.model.tokenize, []
+        known, bare, tokenize, rest = self.known, self.bare, self.library.model.tokenize, []
+        if len(bare) > BARE_WORDS:
+            bare.clear()
         for word in new:
             match = PLAIN.fullmatch(word)
             if match is None:
@@ -105,9 +120,11 @@ class WordIds(FragmentEncoder):
             if after not in known:
                 super().learn([after])
             letters = letters.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(LETTER_OF_BYTE)
-            known[word] = packed([token.id for token in tokenize(letters)]) + known[after]
+            ids = bare.get(letters)
+            if ids is None:
+                spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(LETTER_OF_BYTE)
+                ids = bare[letters] = packed([token.id for token in tokenize(spelled)])
+            known[word] = ids + known[after]
         super().learn(rest)
 
 
