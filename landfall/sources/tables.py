@@ -6,16 +6,22 @@ readers must go through that log (read the directory itself, never a glob of
 its files), or they see uncommitted and orphaned files.  For the same reason a
 batch job must not add files to such a directory: readers would never see
 them.
+
+A replaced table keeps its new files in a numbered folder under ``_versions``,
+which counts once it holds the mark ``_current``.  The files before stay where they
+are, so readers that listed them finish undisturbed.  Read such a table with
+``read_table``; a plain Parquet read of the directory sees the first files.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SINK_LOG = "_spark_metadata"
+VERSIONS = "_versions"
+CURRENT = "_current"
 
 
 class SinkDirectoryError(RuntimeError):
@@ -70,9 +76,31 @@ def is_sink_directory(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/" + SINK_LOG)
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible Parquet data files directly under ``path``."""
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the table's versions, unfinished ones included; none for a plain directory or file."""
     p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isFile():
+        return []
+    versions = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, VERSIONS)
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(versions)) if fs.exists(versions) else []
+
+
+def _version_folder(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/{VERSIONS}/{number:06d}"
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the table's present files: ``path`` itself until the table is replaced."""
+    for number in reversed(_version_numbers(spark, path)):
+        folder = _version_folder(path, number)
+        if path_exists(spark, f"{folder}/{CURRENT}"):
+            return folder
+    return path
+
+
+def list_data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the table's present data files."""
+    p, fs = _hadoop_path(spark, current_folder(spark, path))
     if not fs.exists(p):
         return []
     out = []
@@ -89,6 +117,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     With ``schema``, a directory that holds nothing yet (or does not exist)
     reads as an empty table with those columns.
     """
+    path = current_folder(spark, path)
     if schema is not None and not _has_visible_entries(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read
@@ -109,7 +138,7 @@ def read_table_glob(spark: SparkSession, path: str, pattern: str = "*.parquet",
     reader = spark.read.option("pathGlobFilter", pattern)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current_folder(spark, path))
 
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -137,7 +166,7 @@ def append_table(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     if is_sink_directory(spark, path):
         raise SinkDirectoryError(f"{path} is a streaming sink directory; append through its stream")
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(current_folder(spark, path))
 
 
 def compact_table(spark: SparkSession, path: str, target_file_bytes: int = 128 << 20) -> str | None:
@@ -145,40 +174,33 @@ def compact_table(spark: SparkSession, path: str, target_file_bytes: int = 128 <
 
     The number of output files follows the input size (about
     ``target_file_bytes`` each), not a fixed count, so the rewrite keeps its
-    parallelism at any scale.  The rows go through ``replace_table``: a reader
-    lists either all old files or all new ones, never a mix (one that lists
-    between the two renames fails rather than returning wrong rows).  The old
-    files stay in the returned directory for the caller to remove once no
-    reader uses them.
+    parallelism at any scale.  Readers see all old files or all new ones (see
+    ``replace_table``, also for the returned folder).
     """
     if is_sink_directory(spark, path):
         raise SinkDirectoryError(f"{path} is a streaming sink directory; compact it through its stream")
-    p, fs = _hadoop_path(spark, path)
+    p, fs = _hadoop_path(spark, current_folder(spark, path))
     total = int(fs.getContentSummary(p).getLength())
     n_files = max(1, -(-total // target_file_bytes))
-    return replace_table(spark, path, spark.read.parquet(path).repartition(n_files))
+    return replace_table(spark, path, read_table(spark, path).repartition(n_files))
 
 
 def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> str | None:
-    """Make ``rows`` the content of the Parquet directory ``path``.
+    """Make ``rows`` the content of the table at ``path``; one writer at a time.
 
-    ``rows`` may read ``path`` itself: it is written in full to a staged
-    sibling first, and only then does the staged directory take the old one's
-    place by renames.  Returns the directory holding the old files (kept for
-    the caller to remove once no reader uses them), or None if there was none.
+    ``rows`` may read the table itself.  They are written in full to a new version
+    first, which then becomes the current one by a single mark.  No file is moved or
+    removed: whoever listed the old ones still reads every row once.  Returns the
+    folder with the old data files (None if there was no table).  The caller may
+    remove those files, but not ``_versions`` beside them, once no reader uses them.
     """
     if is_sink_directory(spark, path):
         raise SinkDirectoryError(f"{path} is a streaming sink directory; change it through its stream")
-    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
-    rows.write.parquet(staged)
-    p, fs = _hadoop_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    retired = None
-    if fs.exists(p):
-        retired = f"{path.rstrip('/')}.retired-{uuid.uuid4().hex}"
-        fs.rename(p, jvm.org.apache.hadoop.fs.Path(retired))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staged), p)
-    return retired
+    before = current_folder(spark, path) if path_exists(spark, path) else None
+    folder = _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
+    rows.write.parquet(folder)
+    write_note(spark, f"{folder}/{CURRENT}", "")
+    return before
 
 
 def table_path(folder: str, name: str) -> str:

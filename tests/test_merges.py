@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.operators import accounts, messages
 from landfall.plans import table_jobs
 from landfall.plans.workspace import new_run
-from landfall.sources.tables import read_table
+from landfall.sources.tables import append_table, compact_table, list_data_files, read_table
 
 from conftest import assert_same_rows, duck_for, rows_of
 
@@ -52,6 +52,20 @@ def test_dedupe_table_replaces_the_directory(spark, folder):
     assert_same_rows(read_table(spark, path), duck_for(folder), table_jobs.DISTINCT_ROWS_SQL)
 
 
+def test_readers_of_a_replaced_table_finish_on_its_old_files(spark, folder):
+    path = new_run(spark, "test-readers") + "/accounts"
+    table_jobs.landed_accounts(spark, folder).repartition(12).write.parquet(path)
+    reader, want, files = read_table(spark, path), rows_of(read_table(spark, path)), list_data_files(spark, path)
+    compact_table(spark, path)
+    compacted = read_table(spark, path)
+    assert len(list_data_files(spark, path)) < len(files)
+    accounts.dedupe_table(spark, path)
+    assert rows_of(reader) == rows_of(compacted) == want
+    assert rows_of(read_table(spark, path)) == sorted(set(want), key=repr)
+    append_table(reader, path)
+    assert read_table(spark, path).count() == len(want) + len(set(want))
+
+
 @st.composite
 def account_rows(draw):
     rows = []
