@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from landfall.functions.avro import encode_rows
 from landfall.operators.instructions import latest_movements
 from landfall.plans.workspace import new_run, under
-from landfall.sources.tables import table_path
+from landfall.sources.tables import read_table, table_path
 from landfall.sources.topics import publish_files, read_topic_files
-from landfall.streaming.landing import LandingJob, land_topic, resume_filter
+from landfall.streaming.landing import LandingJob, ingest, land_topic
 
 
 def control_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,20 +119,13 @@ def land_topics_into_one_table(spark: SparkSession, folder: str) -> DataFrame:
     return land_into_one_table(spark, folder, PEOPLE_TOPICS, new_run(spark, "people") + "/table")
 
 
-def resume_landing_after_stop(spark: SparkSession, folder: str, topic: str = "obj_people_eu") -> DataFrame:
-    """Restart a stopped landing job from its stored per-partition offsets.
-
-    The stored positions come from ``stream_checkpoint`` (the committed next
-    offset of each partition); only messages at or after them land.
-    """
-    schema, target_path = movement_for(spark, folder, topic)
-    stored = spark.read.parquet(table_path(folder, "stream_checkpoint")).where(F.col("topic") == topic)
-    source = resume_filter(topic_stream(spark, folder, [topic]), stored)
-    root = new_run(spark, "resume")
-    target = under(root, target_path)
-    job = land_topic(source, schema, target, topic=topic, name=f"resume {topic} {root[-12:]}")
+def resume_landing(spark: SparkSession, topic: str, topic_path: str, schema: str, target: str) -> DataFrame:
+    """Restart a stopped landing job on its own target and checkpoint; return the rows that it appends."""
+    written = F.unix_micros("_metadata.file_modification_time")
+    newest = read_table(spark, target).agg(F.max(written)).first()[0]
+    job = ingest(spark, topic, target, schema, topic_path=topic_path)
     job.wait()
-    return job.landed(spark)
+    return job.landed(spark).where(written > F.lit(-1 if newest is None else newest))
 
 
 # Avro record schema that the events table is published under.  Every column

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.avro import encode_avro, encode_rows
-from landfall.operators.records import decode_records
 from landfall.plans import landing_jobs
 from landfall.plans.workspace import new_run
 from landfall.sources.tables import SinkDirectoryError, append_table, list_data_files
@@ -148,20 +147,16 @@ def test_resume_filter_starts_each_partition_at_its_stored_offset(spark):
     assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)] + [(2, o) for o in range(5)]
 
 
-def test_resume_plus_before_lands_each_decodable_row_once(spark, sf):
-    after = landing_jobs.resume_landing_after_stop(spark, sf)
-    schema = landing_jobs.schema_for(spark, sf, "obj_people_eu")
-    topic = spark.read.parquet(f"{sf}/topic_messages.parquet").where(F.col("topic") == "obj_people_eu")
-    stored = spark.read.parquet(f"{sf}/stream_checkpoint.parquet").where(F.col("topic") == "obj_people_eu")
-    decoded = decode_records(topic, schema, keep=("partition", "offset"))
-    before = decoded.join(stored.select("partition", "next_offset"), "partition", "left").where(
-        F.col("offset") < F.col("next_offset")
-    )
-    total = decoded.count()
-    assert before.count() + after.count() == total
-    assert after.count() == decoded.join(stored.select("partition", "next_offset"), "partition", "left").where(
-        F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    ).count()
+def test_a_resumed_job_appends_only_new_messages_to_its_own_target(spark):
+    root = new_run(spark, "test-resume")
+    topic_dir, target = root + "/topic", root + "/target"
+    publish(spark, topic_dir, range(4))
+    land(spark, topic_dir, target)
+    publish(spark, topic_dir, [4, 5])
+    resume = (spark, "t", topic_dir, SCHEMA, target)
+    assert sorted(r["id"] for r in landing_jobs.resume_landing(*resume).collect()) == ["4", "5"]
+    assert landing_jobs.resume_landing(*resume).count() == 0
+    assert spark.read.parquet(target).count() == 6
 
 
 def test_stopped_job_restarts_from_its_checkpoint_without_repeats(spark):
