@@ -15,7 +15,7 @@ from landfall.plans.table_jobs import landed_accounts
 from landfall.plans.workspace import new_run, under
 from landfall.sources.tables import read_table
 from landfall.sources.topics import publish_files, read_topic_files
-from landfall.streaming.landing import land_topic
+from landfall.streaming.landing import LandingJob, land_topic
 
 
 def decode_topic_batch(spark: SparkSession, folder: str, topic: str = "obj_ledger_main") -> DataFrame:
@@ -107,37 +107,37 @@ def publish_table_to_topic(spark: SparkSession, folder: str, topic: str = "obj_a
     return read_topic_files(spark, topic_dir, [topic]).select("key", "value", "topic")
 
 
-def land_all_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every topic with a movement into its own target; report rows landed and quarantined.
+def land_instructed_topics(spark: SparkSession, folder: str, root: str) -> list[tuple[str, str, LandingJob | None]]:
+    """Land every topic with a movement into its own target under ``root``; no job where the schema is bad.
 
     The landing queries run concurrently, one per topic, each with its own
     checkpoint and quarantine.
     """
-    latest = {
-        r["topic"]: (r["schema"], r["target_path"])
-        for r in latest_movements(control_table(spark, folder)).select("topic", "schema", "target_path").collect()
-    }
-    root = new_run(spark, "land-all")
-    jobs, report = {}, []
-    for topic, (schema, target_path) in sorted(latest.items()):
+    landed = []
+    for row in latest_movements(control_table(spark, folder)).orderBy("topic").collect():
+        topic, schema, job = row["topic"], row["schema"], None
         try:
             record_schema(schema)
         except SchemaError:
-            report.append((topic, target_path, "bad_schema", None))
-            continue
-        target = under(root, target_path)
-        jobs[topic] = land_topic(
-            topic_stream(spark, folder, [topic]), schema, target, topic=topic, name=f"land {topic} {root[-12:]}"
-        )
-        report.append((topic, target_path, "landed", jobs[topic]))
-    for job in jobs.values():
-        job.wait()
+            pass
+        else:
+            target = under(root, row["target_path"])
+            job = land_topic(topic_stream(spark, folder, [topic]), schema, target, topic=topic, name=f"land {topic} {root[-12:]}")
+        landed.append((topic, row["target_path"], job))
+    for _, _, job in landed:
+        if job is not None:
+            job.wait()
+    return landed
+
+
+def land_all_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every topic with a movement into its own target; report rows landed and quarantined."""
     rows = []
-    for topic, target_path, status, job in report:
+    for topic, target_path, job in land_instructed_topics(spark, folder, new_run(spark, "land-all")):
         if job is None:
-            rows.append((topic, target_path, status, None, None))
+            rows.append((topic, target_path, "bad_schema", None, None))
         else:
-            rows.append((topic, target_path, status, job.landed(spark).count(), job.quarantined(spark).count()))
+            rows.append((topic, target_path, "landed", job.landed(spark).count(), job.quarantined(spark).count()))
     return spark.createDataFrame(rows, LAND_ALL_SCHEMA)
 
 

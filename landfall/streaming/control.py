@@ -25,7 +25,7 @@ from collections import deque
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_codec import SchemaError, parse_schema, record_fields
@@ -45,15 +45,22 @@ def names_a_record(schema: str) -> bool:
         return False
 
 
-def equalities(data: dict[str, str | None]) -> dict[str, str | None]:
-    """Column names (in lower case) and the values that a transform's ``data`` asks for.
+def matches(columns: list[str], data: dict[str, str | None]) -> Column | None:
+    """Whether a row has the values that a transform's ``data`` asks for; None if a column is missing.
 
     An object with just the keys ``column`` and ``value`` names one such pair.
+    Column names ignore case, values compare as text, and null matches nothing.
     """
-    named = {key.lower(): value for key, value in data.items()}
-    if named.keys() == {"column", "value"}:
-        return {(named["column"] or "").lower(): named["value"]}
-    return named
+    pairs, known = list(data.items()), {name.lower(): name for name in columns}
+    named = {key.lower(): value for key, value in pairs}
+    if len(pairs) == 2 and named.keys() == {"column", "value"}:
+        pairs = [(named["column"] or "", named["value"])]
+    found = F.lit(True)
+    for key, value in pairs:
+        if key.lower() not in known:
+            return None
+        found = found & F.col(f"`{known[key.lower()]}`").cast("string").eqNullSafe(value) & F.lit(value is not None)
+    return found
 
 
 @dataclass
@@ -122,16 +129,12 @@ class ControlListener:
         job = self.started.get(row["source_path"])
         if job is None:
             return "skipped"
-        columns = {name.lower(): name for name in job.schema.fieldNames()}
-        wanted = equalities(row["data_map"])
-        if not wanted.keys() <= columns.keys():
+        wanted = matches(job.schema.fieldNames(), row["data_map"])
+        if wanted is None:
             return "skipped"
         try:
             job.catch_up()
-            predicate = F.lit(True)
-            for name, value in wanted.items():
-                predicate = predicate & (F.col(columns[name]).cast("string") == F.lit(value))
-            append_table(job.landed(self.spark).where(predicate), self.resolve(row["target_path"]))
+            append_table(job.landed(self.spark).where(wanted), self.resolve(row["target_path"]))
             return "appended"
         except Exception:
             # A bad transform must not stop the listener; it is recorded instead.

@@ -94,3 +94,30 @@ def test_listener_outcomes_equal_a_sequential_reading(spark, data_root):
             tables[running["target_path"]] = {f["name"].lower() for f in json.loads(running["schema"])["fields"]}
     got = {r["offset"]: r["outcome"] for r in listener_jobs.run_control_instructions(spark, folder).collect()}
     assert got == want
+
+
+def test_transforms_append_the_rows_they_ask_for(spark, folder):
+    landed = {}
+    for row in instructions.latest_movements(spark.read.parquet(f"{folder}/control_messages.parquet")).collect():
+        try:
+            table = stringify(decoded_topics(spark, folder, {row["topic"]: row["schema"]}, keep=(), distinct=False))
+        except LookupError:  # the schema can't be landed
+            continue
+        rows = [{k.lower(): v for k, v in r.asDict().items()} for r in table.collect()]
+        landed[row["target_path"]] = rows, {c.lower() for c in table.columns}
+    log = instructions.labelled_instructions(spark.read.parquet(f"{folder}/control_messages.parquet"))
+    want = {}
+    for row in log.where("label = 'transform'").collect():
+        data = {k.lower(): v for k, v in row["data_map"].items()}
+        if data.keys() == {"column", "value"}:
+            data = {data["column"].lower(): data["value"]}
+        rows, columns = landed.get(row["source_path"], ([], None))
+        if columns is None:
+            want[row["offset"]] = ("no_source", None)
+        elif not data.keys() <= columns:
+            want[row["offset"]] = ("no_column", None)
+        else:
+            want[row["offset"]] = ("appended", sum(all(v is not None and r[k] == v for k, v in data.items()) for r in rows))
+    got = {r["offset"]: (r["status"], r["n_appended"]) for r in listener_jobs.apply_transform_instructions(spark, folder).collect()}
+    assert got == want
+    assert {"appended", "no_column"} <= {status for status, _ in got.values()}
