@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product in vantage-point trees, one per shard.
 
-Vectors get one more component that brings all of them to the same length.  The
-largest inner product is then the smallest distance, and the triangle inequality
-prunes.  ``factor`` relaxes the pruning: a subtree is skipped when it cannot hold
+A shard holds vectors of similar length.  They get one more component that brings all
+of them to the length of the shard's longest, and queries are brought to it too, which
+leaves their order of neighbours as it is.  The largest inner product is then the
+smallest distance, and the triangle inequality prunes.  ``factor`` relaxes the pruning: a subtree is skipped when it cannot hold
 anything nearer than ``factor`` times the distance of the worst neighbour so far.  With 1
 the search is exact; smaller factors skip more.
 """
@@ -18,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAF = 128
-SPARE = 1e-9
+SPARE = 1e-7
+# Lengths within a shard differ by this factor at most.  Far shorter vectors would all lie at
+# nearly the same distance from every query, and relaxed pruning would skip them.
+BAND = 1.25
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -33,7 +37,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 class Tree:
     """A vantage-point tree over distinct vectors, each with the ids that carry it."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, length: float, keep: int) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, keep: int) -> None:
         order = np.argsort(ids, kind="stable")
         points, place = np.unique(vectors[order], axis=0, return_inverse=True)
         by_point = np.argsort(place.ravel(), kind="stable")
@@ -41,8 +45,9 @@ class Tree:
         # More copies of one vector than a query can return are never needed.
         self.ids = [ids[order[by_point[a : min(b, a + keep)]]] for a, b in zip(starts[:-1], starts[1:])]
         self.points = points
-        rest = np.sqrt(np.maximum(length**2 - (points**2).sum(1), 0))
-        self.raised = np.hstack([points, rest[:, None]])
+        lengths = np.sqrt((points**2).sum(1))
+        unit = points / max(lengths.max(), np.finfo(float).tiny)
+        self.raised = np.hstack([unit, np.sqrt(np.maximum(1 - (unit**2).sum(1), 0))[:, None]])
         self.root = self.grow(np.arange(len(points)))
 
     def grow(self, members: np.ndarray) -> tuple:
@@ -62,7 +67,8 @@ class Tree:
 
     def search(self, queries: np.ndarray, count: int, factor: float) -> np.ndarray:
         """Places of the nearest distinct vectors of each query, -1 where there are fewer."""
-        raised = np.hstack([queries, np.zeros((len(queries), 1))])
+        lengths = np.sqrt((queries**2).sum(1, keepdims=True))
+        raised = np.hstack([queries / np.maximum(lengths, np.finfo(float).tiny), np.zeros((len(queries), 1))])
         norms = (raised**2).sum(1)
         best = np.full((len(queries), count), np.inf)
         places = np.full((len(queries), count), -1)
@@ -93,27 +99,29 @@ class Tree:
 
 
 def build_index(vectors: DataFrame, path: str, shard_rows: int = 8_000, keep: int = 64) -> None:
-    """Write one tree per shard of about ``shard_rows`` vectors; ``keep`` bounds the results of later searches.
+    """Write one tree per shard of up to about ``shard_rows`` vectors; ``keep`` bounds the results of later searches.
 
     Vectors of another length than most take no part.
     """
-    vectors = vectors.withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))
-    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max("norm").alias("length"))
+    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"))
     most = sizes.orderBy(F.desc("n"), "size").first()
     if most is None:
-        vectors.select(F.lit(0).alias("shard"), F.lit(b"").alias("tree")).write.parquet(path)
+        vectors.select(F.lit(0).alias("band"), F.lit(0).alias("part"), F.lit(b"").alias("tree")).write.parquet(path)
         return
-    shards, length = -(-most["n"] // shard_rows), most["length"] * (1 + 1e-12)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    band = F.coalesce(F.floor(F.log(length) / F.log(F.lit(BAND))).cast("int"), F.lit(0))
+    banded = vectors.where(F.size("vector") == most["size"]).withColumn("band", band)
+    parts = banded.groupBy("band").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
 
     def grow(group: pd.DataFrame) -> pd.DataFrame:
-        tree = Tree(group["vec_id"].to_numpy(), np.stack(group["vector"].to_numpy()), length, keep + 1)
-        return pd.DataFrame({"shard": [group["shard"].iloc[0]], "tree": [pickle.dumps(tree.__dict__)]})
+        tree = Tree(group["vec_id"].to_numpy(), np.stack(group["vector"].to_numpy()), keep + 1)
+        return pd.DataFrame({"band": group["band"].iloc[:1], "part": group["part"].iloc[:1], "tree": [pickle.dumps(tree.__dict__)]})
 
     (
-        vectors.where(F.size("vector") == most["size"])
-        .select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), "vec_id", "vector")
-        .groupBy("shard")
-        .applyInPandas(grow, "shard int, tree binary")
+        banded.join(F.broadcast(parts), "band")
+        .select("band", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
+        .groupBy("band", "part")
+        .applyInPandas(grow, "band int, part int, tree binary")
         .write.parquet(path)
     )
 
@@ -156,7 +164,7 @@ def search_index(
                             {"query_id": [f[2] for f in found], "vec_id": [f[1] for f in found], "score": [-f[0] for f in found]}
                         )
 
-        shards.repartition("shard").mapInPandas(find, columns).write.mode("append").parquet(out)
+        shards.repartition("band", "part").mapInPandas(find, columns).write.mode("append").parquet(out)
         asked.destroy()
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = spark.read.schema(columns).parquet(out).distinct().withColumn("rank", F.row_number().over(nearest))

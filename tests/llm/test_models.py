@@ -73,6 +73,22 @@ def test_nearest_vectors(spark, folder, factor, recall):
         assert found == want
 
 
+def test_nearest_vectors_of_very_different_lengths(spark, folder):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(12, 16))
+    vectors = centres[rng.integers(0, 12, 3000)] + 0.4 * rng.normal(size=(3000, 16))
+    vectors[[7, 40, 901]] *= [[25], [400], [90]]
+    vectors[[60, 61, 80]] /= 300
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    given = vector_search.usable(spark.createDataFrame(rows, "id bigint, v array<double>"), "id", "v")
+    vector_search.build_index(given, f"{folder}/index")
+    found: dict[int, set[int]] = {}
+    for row in vector_search.search_index(spark, f"{folder}/index", given.where("vec_id % 20 = 0"), f"{folder}/found").collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    recall = {q: len(found[q] & set(near)) / 20 for q, near in brute_nearest(rows, 20).items()}
+    assert np.mean(list(recall.values())) >= 0.95 and min(recall[q] for q in (40, 60, 80)) >= 0.8
+
+
 def test_no_vectors(spark, folder):
     given = vector_search.usable(spark.createDataFrame([], "id bigint, v array<float>"), "id", "v")
     vector_search.build_index(given, f"{folder}/index")
