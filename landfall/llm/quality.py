@@ -22,23 +22,39 @@ from landfall.llm.texts import CACHE_ENTRIES, in_chunks, mix
 
 BUCKETS = 1 << 17
 LENGTHS = (2, 3, 4)
+PIECE = 1 << 20
+SHORT = 64
 
 
-def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the words and of their character n-grams with marked ends, and the word each belongs to."""
-    marked = [b"<" + word[:64] + b">" for word in words]
-    letters = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
-    hashes, owners = [np.array([crc32(word) for word in words], np.uint64)], [np.arange(len(words))]
-    for length in LENGTHS:
-        ends = len(letters) - length + 1
-        grams = np.full(max(ends, 0), length, np.uint64)
-        for at in range(length if ends > 0 else 0):
-            grams = grams * np.uint64(257) + letters[at : at + ends]
-        inside = owner[: len(grams)] == owner[length - 1 :][: len(grams)]
-        hashes.append(grams[inside])
-        owners.append(owner[: len(grams)][inside])
-    return (mix(np.concatenate(hashes)) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
+def bucket(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def subwords(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the words and of their character n-grams with marked ends, and the word each belongs to.
+
+    Some scripts put no spaces between words, so a word can be a whole text.  The n-grams
+    come by pieces of the letters, which overlap so that none is lost, to bound memory.
+    """
+    yield bucket(np.array([crc32(word) for word in words], np.uint64)), np.arange(len(words))
+    letters = np.frombuffer(b"".join(b"<" + word + b">" for word in words), np.uint8)
+    ends = np.cumsum([len(word) + 2 for word in words])
+    for low in range(0, len(letters), PIECE):
+        piece = letters[low : low + PIECE + max(LENGTHS) - 1].astype(np.uint64)
+        owner = np.searchsorted(ends, np.arange(low, low + len(piece)), "right")
+        for length in LENGTHS:
+            starts = max(min(PIECE, len(piece) - length + 1), 0)
+            grams = np.full(starts, length, np.uint64)
+            for at in range(length):
+                grams = grams * np.uint64(257) + piece[at : at + starts]
+            inside = owner[:starts] == owner[length - 1 : length - 1 + starts]
+            yield bucket(grams[inside]), owner[:starts][inside]
+
+
+def subword_numbers(words: list[bytes]) -> np.ndarray:
+    """How many buckets ``subwords`` gives for each word."""
+    letters = np.array([len(word) + 2 for word in words], np.int64)
+    return 1 + sum(np.maximum(letters - length + 1, 0) for length in LENGTHS)
 
 
 def subword_shares(text: Column | str) -> Column:
@@ -49,11 +65,13 @@ def subword_shares(text: Column | str) -> Column:
         rows = []
         for text in texts:
             counts = Counter((text or "").encode().split())
-            buckets, owner = subwords(list(counts))
             numbers = np.array(list(counts.values()), float)
-            shares = (numbers / np.maximum(np.bincount(owner, minlength=len(counts)), 1) / max(numbers.sum(), 1))[owner]
-            distinct, place = np.unique(buckets, return_inverse=True)
-            rows.append((distinct.astype(np.int32), np.bincount(place, shares).astype(np.float32)))
+            shares = numbers / subword_numbers(list(counts)) / max(numbers.sum(), 1)
+            total = np.zeros(BUCKETS)
+            for buckets, owner in subwords(list(counts)):
+                np.add.at(total, buckets, shares[owner])
+            distinct = np.flatnonzero(total)
+            rows.append((distinct.astype(np.int32), total[distinct].astype(np.float32)))
         return pd.DataFrame(rows, columns=["buckets", "shares"])
 
     return shares_of(text)
@@ -81,10 +99,14 @@ class QualityModel:
                     if len(known) + len(new) > CACHE_ENTRIES:
                         known.clear()
                         new = list(set().union(*words))
-                    buckets, owner = subwords(new)
-                    sums = np.bincount(owner, margins[buckets], len(new)) / np.bincount(owner, minlength=len(new))
-                    known.update(zip(new, sums.tolist()))
+                    sums = np.zeros(len(new))
+                    for buckets, owner in subwords(new):
+                        sums += np.bincount(owner, margins[buckets], len(new))
+                    known.update(zip(new, (sums / subword_numbers(new)).tolist()))
                     means += [sum(map(known.__getitem__, w)) / max(len(w), 1) for w in words]
+                    for word in new:
+                        if len(word) > SHORT:  # rarely seen again, and large to keep
+                            del known[word]
                 yield pd.Series(1 / (1 + np.exp(-(np.array(means, float) + bias))))
 
         return score(text)

@@ -40,6 +40,26 @@ def test_scores_without_usable_labels(spark, documents, texts, fit):
     assert len(scores) == len(texts) and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_reads_whole_texts_without_spaces(spark):
+    """Made-up texts in one word each, which differ in their second half only."""
+    rng = np.random.default_rng(5)
+    write = lambda signs, n: "".join(rng.choice(list(signs), n))
+    rows = [(i, write("天地玄黃宇宙洪荒", 60) + write(("日月盈昃", "辰宿列張")[i % 2], 60), i % 2) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.fit_quality(documents, documents.where("doc_id < 300"))
+    scored = documents.where("doc_id >= 300").select("quality", model.scores("text").alias("score")).collect()
+    assert np.mean([(r["score"] >= 0.5) == r["quality"] for r in scored]) > 0.95
+
+
+def test_subwords_in_pieces(monkeypatch):
+    words = ["天地玄黃宇宙洪荒".encode() * 9, b"a", b"words"]
+    gathered = lambda: Counter(pair for buckets, owner in quality.subwords(words) for pair in zip(buckets.tolist(), owner.tolist()))
+    whole = gathered()
+    monkeypatch.setattr(quality, "PIECE", 7)
+    assert gathered() == whole
+    assert [sum(n for (_, o), n in whole.items() if o == i) for i in range(3)] == quality.subword_numbers(words).tolist()
+
+
 def brute_nearest(rows: list, count: int) -> dict[int, list[int]]:
     ids = np.array([r[0] for r in rows])
     vectors = np.array([r[1] for r in rows], np.float64)
