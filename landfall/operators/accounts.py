@@ -291,10 +291,24 @@ def _shape(col: Column) -> Column:
 
 
 def mask_columns(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    """Copy of ``df`` with each column in ``kinds`` replaced by its masked form."""
-    return df.select(
-        *[mask_value(F.col(c), kinds[c]).alias(c) if c in kinds else F.col(c) for c in df.columns]
-    )
+    """Copy of ``df`` in masked form.
+
+    Columns in ``kinds`` are masked as a whole.  In every other text column
+    each value that matches a sensitive pattern is masked, however few they are.
+    """
+
+    def masked(name: str, data_type: str) -> Column:
+        col = F.col(name)
+        if name in kinds:
+            return mask_value(col, kinds[name])
+        if data_type != "string":
+            return col
+        kind, expr = _kind_of(col), col
+        for each in SENSITIVE_PATTERNS:
+            expr = F.when(kind == each, mask_value(col, each)).otherwise(expr)
+        return expr
+
+    return df.select(*[masked(name, data_type).alias(name) for name, data_type in df.dtypes])
 
 
 def change_summary(accounts: DataFrame) -> DataFrame:

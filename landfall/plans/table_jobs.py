@@ -118,10 +118,10 @@ def detect_sensitive_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_sensitive_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """A shareable copy of the landed accounts with sensitive columns masked.
+    """A shareable copy of the landed accounts with sensitive columns and values masked.
 
     The detection report is small (one row per column) and decides which
-    columns to mask; the masking itself is column expressions.
+    columns to mask as a whole; the masking itself is column expressions.
     """
     rows = landed_accounts(spark, folder)
     report = acc.sensitive_columns(rows).where(F.col("sensitive")).select("column_name", "kind").collect()

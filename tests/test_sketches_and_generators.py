@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.avro import decode_avro
+from landfall.operators import accounts
 from landfall.operators import messages as msg
 from landfall.plans import generator_jobs, record_jobs, table_jobs, topic_jobs
 
@@ -241,3 +242,14 @@ def test_sensitive_columns_and_masking(spark, sf):
     assert not emails & {r["EMAIL_ADDRESS"] for r in masked.collect()}
     phones = [r["PHONE_NO"] for r in masked.collect() if r["PHONE_NO"]]
     assert all(re.fullmatch(r"9+\d{0,4}", p) for p in phones)
+
+
+def test_sensitive_values_are_masked_in_mixed_columns(spark):
+    """Made-up contact data: no kind reaches half of the column."""
+    values = [*[f"98765432{i}" for i in range(10, 14)], *[f"person{i}@mail.example" for i in range(4)], "call later", None]
+    rows = spark.createDataFrame([(v, 1234567890123) for v in values], "NOTE string, stamp bigint")
+    report = accounts.sensitive_columns(rows, ["NOTE"]).collect()
+    assert not report[0]["sensitive"]
+    masked = accounts.mask_columns(rows, {}).collect()
+    assert [r["NOTE"] for r in masked] == [*[f"9999999{v[-3:]}" for v in values[:4]], *["p***@mail.example"] * 4, "call later", None]
+    assert {r["stamp"] for r in masked} == {1234567890123}
