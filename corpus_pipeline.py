@@ -21,10 +21,16 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word shingles; rows without an id stay."""
+    """Keep the first document of each group that shares 80 % of its five-word shingles.
+
+    Of several rows with the same id and text one stays.  Rows without an id all stay.
+    """
     groups = near_duplicates.near_duplicate_groups(docs, new_run(spark, "pipeline-copies"))
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    several = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    once = docs.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = docs.join(several, "doc_id", "left_anti").unionByName(once)
+    return rows.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

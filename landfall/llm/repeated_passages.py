@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.llm.texts import WordHashes, mix, runs
@@ -40,21 +40,24 @@ def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return seeds[chosen[first]], around, first, count
 
 
-def settle(seed: np.ndarray, around: np.ndarray, doc: np.ndarray, first: np.ndarray, count: np.ndarray) -> pd.DataFrame:
+def settle(seed: np.ndarray, around: np.ndarray, doc: np.ndarray, content: np.ndarray, first: np.ndarray, count: np.ndarray) -> pd.DataFrame:
     """Mark the later ones of equal places within a batch, so that a common passage leaves it as one row.
 
-    A marked place gets a seed of its own and waits for nobody.
+    A marked place gets a seed of its own and waits for nobody.  Repeated rows have the
+    same places, and none of them is later than the other.
     """
     order = np.lexsort((first, doc, around, seed))
-    seed, around, doc, first, count = (x[order] for x in (seed, around, doc, first, count))
-    later = np.concatenate([[False], (seed[1:] == seed[:-1]) & (around[1:] == around[:-1])]) if len(seed) else np.empty(0, bool)
+    seed, around, doc, content, first, count = (x[order] for x in (seed, around, doc, content, first, count))
+    new = np.concatenate([[True], (seed[1:] != seed[:-1]) | (around[1:] != around[:-1])])[: len(seed)]
+    earliest = np.maximum.accumulate(np.where(new, np.arange(len(seed)), 0))
+    later = (doc != doc[earliest]) | (first != first[earliest])
     seed = np.where(later, mix(doc.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + first.astype(np.uint64)), seed)
     return pd.DataFrame(
-        {"seed": seed.view(np.int64), "around": around.view(np.int64), "doc_id": doc, "first": first.astype(np.int32), "count": count.astype(np.int32), "later": later}
+        {"seed": seed.view(np.int64), "around": around.view(np.int64), "doc_id": doc, "content": content, "first": first.astype(np.int32), "count": count.astype(np.int32), "later": later}
     )
 
 
-PLACES = "seed bigint, around bigint, doc_id bigint, first int, count int, later boolean"
+PLACES = "seed bigint, around bigint, doc_id bigint, content bigint, first int, count int, later boolean"
 
 
 def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,51 +65,58 @@ def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordHashes()
     for frame in frames:
         found = [anchors(word_hashes(text, words)) for text in frame["text"]]
-        doc = np.repeat(frame["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
+        doc, content = (np.repeat(frame[name].to_numpy(np.int64), [len(f[0]) for f in found]) for name in ("doc_id", "content"))
         seed, around, first, count = (np.concatenate([f[i] for f in found]) for i in range(4))
-        yield settle(seed, around, doc, first, count)
+        yield settle(seed, around, doc, content, first, count)
 
 
 def open_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The single windows of the anchors in ``open``."""
     words = WordHashes()
     for frame in frames:
-        keys, docs, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for doc, text, ranges in zip(frame["doc_id"], frame["text"], frame["open"]):
+        keys, docs, contents, starts = [np.empty(0, np.uint64)], *([np.empty(0, np.int64)] for _ in range(3))
+        for doc, content, text, ranges in zip(frame["doc_id"], frame["content"], frame["text"], frame["open"]):
             windows = runs(word_hashes(text, words), WINDOW)
             at = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in ranges])
             keys.append(windows[at])
             docs.append(np.full(len(at), doc, np.int64))
+            contents.append(np.full(len(at), content, np.int64))
             starts.append(at)
-        key, doc, start = map(np.concatenate, (keys, docs, starts))
-        yield settle(key, np.zeros(len(key), np.uint64), doc, start, np.ones(len(key), np.int64))
+        key, doc, content, start = map(np.concatenate, (keys, docs, contents, starts))
+        yield settle(key, np.zeros(len(key), np.uint64), doc, content, start, np.ones(len(key), np.int64))
+
+
+def after_earliest(equal: WindowSpec) -> Column:
+    """Whether a place comes after the earliest of ``equal`` ones, which are in order."""
+    return (F.first("doc_id").over(equal) != F.col("doc_id")) | (F.first("first").over(equal) != F.col("first"))
 
 
 def repeated_ranges(documents: DataFrame, folder: str) -> DataFrame:
-    """``doc_id`` and ``repeats``: ranges of window starts whose words also start earlier.
+    """``doc_id``, ``content`` and ``repeats``: ranges of window starts whose words also start earlier.
 
     Earlier means a smaller ``doc_id`` or the same document before.  Documents without
-    repeats have no row.  ``documents`` must hold ``doc_id`` (not null) and ``text``.
+    repeats have no row.  ``documents`` must hold ``doc_id`` (not null), ``text`` and
+    its hash ``content``, which tells texts with the same ``doc_id`` apart.
     """
     spark = documents.sparkSession
     by_place = Window.partitionBy("seed").orderBy("around", "doc_id", "first")
     everywhere = by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = documents.mapInPandas(places, PLACES).select(
-        "doc_id", "first", "count",
-        (F.col("later") | F.coalesce(F.lag("around").over(by_place) == F.col("around"), F.lit(False))).alias("later"),
-        (F.first("around").over(everywhere) != F.last("around").over(everywhere)).alias("open"),
+    several = F.first("around").over(everywhere) != F.last("around").over(everywhere)
+    equal = Window.partitionBy("seed", "around").orderBy("doc_id", "first")
+    judged = documents.mapInPandas(places, PLACES).withColumn("open", several).select(
+        "doc_id", "content", "first", "count", (F.col("later") | after_earliest(equal)).alias("later"), "open"
     )
     judged.where("later or open").write.parquet(f"{folder}/places")
     known = spark.read.parquet(f"{folder}/places")
     place = F.struct("first", "count")
-    unsettled = known.where("not later").groupBy("doc_id").agg(F.collect_list(place).alias("open"))
-    single = documents.join(unsettled, "doc_id").mapInPandas(open_windows, PLACES)
+    unsettled = known.where("not later").groupBy("doc_id", "content").agg(F.collect_set(place).alias("open"))
+    single = documents.join(unsettled, ["doc_id", "content"]).mapInPandas(open_windows, PLACES)
     again = single.select(
-        "doc_id", "first", "count",
-        (F.col("later") | (F.row_number().over(Window.partitionBy("seed").orderBy("doc_id", "first")) > 1)).alias("later"),
+        "doc_id", "content", "first", "count",
+        (F.col("later") | after_earliest(Window.partitionBy("seed").orderBy("doc_id", "first"))).alias("later"),
     )
-    repeated = known.where("later").select("doc_id", "first", "count").union(again.where("later").select("doc_id", "first", "count"))
-    return repeated.groupBy("doc_id").agg(F.collect_list(place).alias("repeats"))
+    repeated = known.where("later").drop("later", "open").union(again.where("later").drop("later"))
+    return repeated.groupBy("doc_id", "content").agg(F.collect_set(place).alias("repeats"))
 
 
 def without_repeats(text: Column | str, repeats: Column | str) -> Column:
@@ -139,9 +149,11 @@ def drop_repeated_passages(documents: DataFrame, folder: str) -> DataFrame:
 
     A word goes when a window of ``WINDOW`` consecutive words around it also starts
     earlier in the corpus.  Words are split at ASCII white space and compared as
-    they are.  Null and empty texts have no words; shorter texts stay whole.  Rows
-    without a ``doc_id`` are left out.  Intermediate tables are written under ``folder``.
+    they are.  Null and empty texts have no words; shorter texts stay whole.  Repeated
+    rows are no repeats of each other: all of them keep their words.  Rows without a
+    ``doc_id`` are left out.  Intermediate tables are written under ``folder``.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    joined = texts.join(repeated_ranges(texts, folder), "doc_id", "left")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
+    texts = texts.where("doc_id is not null")
+    joined = texts.join(repeated_ranges(texts, folder), ["doc_id", "content"], "left")
     return joined.select("doc_id", without_repeats("text", "repeats").alias("w")).select("doc_id", "w.*")

@@ -17,6 +17,13 @@ def test_pipeline_keeps_clean_documents(spark, sf):
     assert corpus_pipeline.run(spark, sf).where("n_tokens > 0").count() == counts[-1]
 
 
+def test_pipeline_keeps_one_of_equal_rows(spark, sf):
+    documents = jobs.table(spark, sf, "documents").limit(200).localCheckpoint()
+    rows = documents.union(documents.where("doc_id % 3 = 0"))
+    once, twice = (corpus_pipeline.drop_near_copies(spark, docs, sf) for docs in (documents, rows))
+    assert sorted(r["doc_id"] for r in twice.collect()) == sorted(r["doc_id"] for r in once.collect())
+
+
 def test_pipeline_stages_accept_odd_tables(spark, odd):
     documents = jobs.table(spark, odd, "documents")
     for docs in (documents.limit(0), documents.union(documents.limit(30))):
