@@ -11,10 +11,13 @@ from landfall.llm import (
     backoff_scores,
     byte_pairs,
     decontamination,
+    link_trust,
     near_duplicates,
+    periodic_runs,
     quality,
     repeated_passages,
     secret_scan,
+    target_sampling,
     token_store,
     toxicity,
     vector_search,
@@ -26,6 +29,14 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+ADDRESS_RULES = (
+    link_trust.Rule("allow", "org", "/"),
+    link_trust.Rule("block", "example.org", "/es/"),
+    link_trust.Rule("block", "example.org", "/en/1"),
+    link_trust.Rule("allow", "com", "/fr/"),
+    link_trust.Rule("block", "com", "/de/"),
+)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -136,3 +147,33 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages that occur earlier in the corpus, with a digest of the words that stay."""
     cleaned = repeated_passages.drop_repeated_passages(table(spark, folder, "documents"), new_run(spark, "passages"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like the benchmark's."""
+    drawn = target_sampling.resample(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark"), new_run(spark, "sample"), longest=1
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def collapsed_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the strongest one, and digests of all and of the collapsed text."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("r")).select("doc_id", "r.*")
+    best = F.get("runs", "strongest")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.floor(best["length"] * 1000 / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by address rules and the links between hosts."""
+    return link_trust.judge_pages(table(spark, folder, "pages"), ADDRESS_RULES, new_run(spark, "links"))
