@@ -22,6 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.fragments import FragmentEncoder
+from landfall.llm.texts import in_chunks
 
 WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 PIECE_BYTES = 1_000_000
@@ -34,18 +35,25 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each id of a tokenizer file stands for; unused ids stand for none."""
+    content, letters = json.loads(definition), byte_letters()
+    tokens = {i: bytes(letters[c] for c in token) for token, i in content["model"]["vocab"].items()}
+    tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def decoded(ids: bytes, bytes_of: list[bytes]) -> str:
+    """The text of packed ids, with special tokens written out and broken characters replaced."""
+    return b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+
+
 class ByteTokenizer(FragmentEncoder):
-    """A byte-level tokenizer with its forced boundaries and the bytes of every id."""
-
-    def prepare(self) -> None:
-        if self.library is not None:
-            return
-        super().prepare()
-        content = json.loads(self.definition)
-        letters = byte_letters()
-        tokens = {i: bytes(letters[c] for c in token) for token, i in content["model"]["vocab"].items()}
-        tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
-        self.bytes_of = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+    """A byte-level tokenizer with its forced boundaries and the bytes of every id, found once and sent along."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self.bytes_of = token_bytes(self.definition)
         forced = np.ones((256, 256), bool)
         for token in self.bytes_of:
             for left, right in zip(token, token[1:]):
@@ -58,6 +66,9 @@ class ByteTokenizer(FragmentEncoder):
         wide[0x80:, :] = False
         self.forced_after_ascii = wide.ravel()
 
+    def __getstate__(self) -> dict:
+        return {name: getattr(self, name) for name in ("bytes_of", "forced", "forced_after_ascii")} | super().__getstate__()
+
     def fragments(self, text: str) -> Iterator[list[bytes]]:
         """The text's fragments in lists of about a megabyte."""
         data = text.encode()
@@ -75,11 +86,6 @@ class ByteTokenizer(FragmentEncoder):
         if start < len(data):
             yield [data[start:]]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids, with special tokens written out and broken characters replaced."""
-        self.prepare()
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
-
 
 def encode_column(text: Column | str, tokenizer_path: str) -> Column:
     """Token ids of a text column as packed little-endian unsigned 32-bit integers.
@@ -92,7 +98,8 @@ def encode_column(text: Column | str, tokenizer_path: str) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(tokenizer.value.encode(["" if t is None else t for t in batch]), dtype=object)
+            for texts in in_chunks(["" if t is None else t for t in batch]):
+                yield pd.Series(tokenizer.value.encode(texts), dtype=object)
         tokenizer.value.release()
 
     return encode(text)
@@ -100,12 +107,25 @@ def encode_column(text: Column | str, tokenizer_path: str) -> Column:
 
 def decode_column(ids: Column | str, tokenizer_path: str) -> Column:
     """Texts of packed token ids; null ids give an empty text."""
-    tokenizer = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path))
+    bytes_of = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path).bytes_of)
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([decoded(b"" if i is None else i, bytes_of.value) for i in ids], dtype=object)
+
+    return decode(ids)
+
+
+def round_trip_column(text: Column | str, tokenizer_path: str) -> Column:
+    """``ids`` as of ``encode_column`` and ``decoded``, the text that they stand for, in one pass."""
+    tokenizer = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path))
+
+    @F.pandas_udf("struct<ids: binary, decoded: string>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([tokenizer.value.decode(b"" if i is None else i) for i in batch], dtype=object)
+            for texts in in_chunks(["" if t is None else t for t in batch]):
+                ids = tokenizer.value.encode(texts)
+                yield pd.DataFrame({"ids": ids, "decoded": [decoded(i, tokenizer.value.bytes_of) for i in ids]})
         tokenizer.value.release()
 
-    return decode(ids)
+    return both(text)

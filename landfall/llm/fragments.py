@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from landfall.llm.texts import CACHE_ENTRIES
 
 TOGETHER = 200_000
+REMEMBERED_CHARS = 8_000_000
 
 
 def packed(ids: list[int]) -> bytes:
@@ -43,9 +44,10 @@ class FragmentEncoder:
             self.library.no_truncation()
             self.library.no_padding()
             self.known: dict = {}
+            self.held = 0
 
     def release(self) -> None:
-        self.library, self.known = None, {}
+        self.library, self.known, self.held = None, {}, 0
 
     def fragments(self, text: str) -> Iterator[list]:
         """The text's fragments, in lists of bounded length."""
@@ -65,9 +67,12 @@ class FragmentEncoder:
 
         def flush() -> None:
             distinct = set().union(*(fragments for _, fragments in waiting))
-            if len(self.known) + len(distinct) > self.remembered:
+            if len(self.known) + len(distinct) > self.remembered or self.held > REMEMBERED_CHARS:
                 self.known.clear()
-            self.learn([f for f in distinct if f not in self.known])
+                self.held = 0
+            new = [f for f in distinct if f not in self.known]
+            self.held += sum(map(len, new))
+            self.learn(new)
             for place, fragments in waiting:
                 out[place].append(b"".join(map(self.known.__getitem__, fragments)))
             waiting.clear()

@@ -133,13 +133,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into byte-pair ids and decode them, with digests of both."""
-    path = tokenizer_file(BYTE_TOKENIZER)
-    encoded = table(spark, folder, "documents").select("doc_id", byte_pairs.encode_column("text", path).alias("ids"))
-    return encoded.select(
+    tokens = byte_pairs.round_trip_column("text", tokenizer_file(BYTE_TOKENIZER))
+    return table(spark, folder, "documents").select("doc_id", tokens.alias("t")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode_column("ids", path), 256).alias("decoded_sha256"),
+        (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

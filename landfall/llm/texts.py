@@ -11,14 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CACHE_ENTRIES = 200_000
+LONG_WORD = 100  # bytes; in scripts without spaces a word can be a whole text
 CHUNK_CHARS = 6_000_000
 
 
 class WordHashes(dict):
-    """64-bit hash of each word (bytes), remembered for the words seen lately."""
+    """64-bit hash of each word (bytes), remembered for the words seen lately unless they are long."""
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= LONG_WORD:
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
