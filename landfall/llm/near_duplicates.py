@@ -5,20 +5,21 @@ MinHash signature.  A candidate pair compares its signatures batch by batch and
 dropped as soon as the chance that it is similar enough falls below ``miss``; what
 survives is verified on the full shingle sets.
 
-No bucket is expanded into all its pairs.  First each member is compared with one
-leader of its bucket, which joins the bulk of a large group.  Only members that still
-belong to different groups then meet, in blocks of bounded size, so no link between
-groups is lost.
+No bucket is expanded into all its pairs.  In two rounds each member is compared with
+a leader of its bucket, which joins the bulk of a large group.  Only members that still
+belong to different groups then meet, in blocks of bounded size.  There the likeliest
+pair of a member and a foreign group is verified first, and the others only while the
+two are still apart, so no link between groups is lost and each one is found once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.texts import WordHashes, lower_ascii, mix, runs
@@ -29,7 +30,9 @@ MARKS = 320  # hash functions to compare; the bands use the first BANDS * ROWS
 FINE = 1_000  # for members that still look alike without being joined
 STEP = 40
 SET_BYTES = 5
-BLOCK = 1_000
+BLOCK_BYTES = 4_000_000  # of shingle sets and marks that meet at once
+LEADERS = 2
+BLOCK = ["band", "row", "column"]
 
 
 def shingles(text: str | None, width: int, words: WordHashes) -> np.ndarray:
@@ -125,33 +128,34 @@ def promising(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]
     """The pairs (``a``, ``b``) whose signatures stay in the race."""
 
     @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
         out = np.zeros(len(left), bool)
         out[plausible(marks_of(left), marks_of(right), needs)] = True
         return pd.Series(out)
 
     left = sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a"))
     right = sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b"))
-    return pairs.join(left, "a").join(right, "b").where(alike("marks_a", "marks_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(possible("marks_a", "marks_b")).select("a", "b")
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` hundredths of their union."""
+    both = np.sort(np.concatenate([left, right]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` hundredths of their union."""
 
     @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series, n_left: pd.Series, n_right: pd.Series) -> pd.Series:
-        out = []
-        for a, b, n, m in zip(left, right, n_left, n_right):
-            both = np.sort(np.concatenate([wide(a), wide(b)]))
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= percent * (n + m - common))
-        return pd.Series(out, dtype=bool)
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([alike(wide(a), wide(b), percent) for a, b in zip(left, right)], dtype=bool)
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"), F.col("n_shingles").alias("n_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"), F.col("n_shingles").alias("n_b"))
     possible = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    joined = pairs.join(left, "a").join(right, "b").where(possible)
-    return joined.where(similar("set_a", "set_b", "n_a", "n_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(possible).where(similar("set_a", "set_b")).select("a", "b")
 
 
 def narrow(found: np.ndarray) -> bytes:
@@ -166,72 +170,122 @@ def wide(packed: bytes) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    @F.pandas_udf("struct<n_shingles: bigint, set: binary>")
+    @F.pandas_udf("struct<n_shingles: bigint, content: binary, set: binary>")
     def collect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for texts in batches:
             sets = [shingles(text, width, words) for text in texts]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "set": [narrow(s) for s in sets]})
+            content = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "content": content, "set": [narrow(s) for s in sets]})
 
     return documents.select("doc_id", collect("text").alias("s")).select("doc_id", "s.*")
 
 
-def unjoined_pairs(members: DataFrame, groups: DataFrame, bands: DataFrame, sets: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
-    """Promising pairs of a bucket's members that belong to different groups so far.
+def leader_pairs(members: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+    """Each member of a bucket (``a``) with the bucket's leader (``b``), where their groups differ.
 
-    The members outside a bucket's largest group meet all others, in blocks of about
-    ``BLOCK`` members, so the work is in proportion to the members outside it.
+    In the first round one document leads most of the buckets that it is in, so a pair
+    is rarely met twice.  Later rounds give every bucket a leader of its own.
     """
-    labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    labelled = members.join(groups, "doc_id")
+    rank = F.xxhash64("doc_id", "band") if number else F.xxhash64("doc_id")
+    leaders = labelled.groupBy("band").agg(
+        F.min(F.struct(rank.alias("rank"), "doc_id", "component")).alias("leader"),
+        (F.min("component") < F.max("component")).alias("several"),
     )
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")
+    met = labelled.join(leaders.where("several").select("band", "leader"), "band").where("component <> leader.component")
+    return met.select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b")).distinct()
+
+
+def joined_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``groups`` (``doc_id``, ``component``) after the groups that a link connects became one."""
+    left = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("group_a"))
+    right = groups.select(F.col("doc_id").alias("b"), F.col("component").alias("group_b"))
+    edges = links.join(left, "a").join(right, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+    merged = connected_components(edges, folder).select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return groups.join(merged, "component", "left").select("doc_id", F.coalesce("root", "component").alias("component"))
+
+
+def remaining_links(
+    members: DataFrame, groups: DataFrame, bands: DataFrame, sets: DataFrame, needs: list[tuple[int, int]], percent: int
+) -> DataFrame:
+    """Verified pairs that connect the groups which still share a bucket.
+
+    The members outside a bucket's largest group meet all others.  Both sides are dealt
+    to blocks by their size, so one block fits into memory whatever the bucket holds, and
+    the work is in proportion to the members outside the largest group.
+    """
+    labelled = members.join(groups, "doc_id").join(sets.select("doc_id", (F.octet_length("set") + FINE).alias("size")), "doc_id")
+    sizes = labelled.groupBy("band", "component").agg(F.sum("size").alias("size"))
+    buckets = sizes.groupBy("band").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"),
+        F.sum("size").alias("size"),
+        F.max("size").alias("main_size"),
+        F.count("*").alias("groups"),
+    )
+
+    def parts(size: Column) -> Column:
+        return F.greatest(F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("int")
+
+    dealt = labelled.join(buckets.where("groups > 1").withColumnRenamed("size", "all_size"), "band").select(
+        "band", "doc_id", "component",
+        (F.col("component") != F.col("main")).alias("minor"),
+        parts(F.col("all_size") - F.col("main_size")).alias("rows"),
+        parts(F.col("all_size")).alias("columns"),
     )
-    open_members = labelled.join(mixed.where("groups > 1"), "band")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    minor = F.col("component") != F.col("main")
-    spread = open_members.select(
-        "band", "doc_id", "component", minor.alias("minor"), home.alias("home"),
-        F.explode(F.when(minor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))).alias("block"),
+    row, column = (F.pmod(F.xxhash64("doc_id", F.lit(side)), side).cast("int") for side in ("rows", "columns"))
+
+    def line(count: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell)
+
+    own_row = line("columns", lambda at: F.struct(F.col("row"), at.alias("column")))
+    own_column = line("rows", lambda at: F.struct(at.alias("row"), F.col("column")))
+    dealt = dealt.withColumns({"row": row, "column": column})
+    cells = F.when(F.col("minor"), F.array_union(own_row, own_column)).otherwise(own_column)
+    spread = dealt.select(
+        "band", "doc_id", "component", F.col("row").alias("own_row"), F.col("column").alias("own_column"), "minor", F.explode(cells).alias("cell")
+    ).select(
+        "band", "cell.*", "doc_id", "component", "minor",
+        (F.col("minor") & (F.col("cell.row") == F.col("own_row"))).alias("asks"),
+        (F.col("cell.column") == F.col("own_column")).alias("answers"),
     )
-    marked = fine_marks(sets.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    spread = spread.join(marked, "doc_id").join(bands.select("doc_id", "bands"), "doc_id")
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = [], []
-        for (band, block), bucket in rows.groupby(["band", "block"], sort=False):
-            if len(bucket) < 2:
-                continue
-            marks, ids = marks_of(bucket["marks"], FINE), bucket["doc_id"].to_numpy()
-            component, minor = bucket["component"].to_numpy(), bucket["minor"].to_numpy()
-            bands = np.stack(bucket["bands"].to_numpy())
-            here = ~minor | (bucket["home"].to_numpy() == block)
-            for i in np.flatnonzero(minor):
-                others = np.flatnonzero(here & (component != component[i]) & (~minor | (ids > ids[i])))
-                kept = others[plausible(marks[i], marks[others], needs)]
-                # A pair that shares several buckets is reported by the first of them.
-                kept = kept[bands[i][(bands[kept] == bands[i]).argmax(1)] == band]
-                left += [ids[i]] * len(kept)
-                right += ids[kept].tolist()
-        return pd.DataFrame({"a": np.array(left, np.int64), "b": np.array(right, np.int64)}).drop_duplicates()
+    open_sets = sets.join(dealt.select("doc_id").distinct(), "doc_id", "left_semi")
+    spread = spread.join(fine_marks(open_sets), "doc_id").join(bands.select("doc_id", "bands"), "doc_id")
+
+    def meet(block: pd.DataFrame) -> Iterator[tuple[int, int]]:
+        marks, ids, band = marks_of(block["marks"], FINE), block["doc_id"].to_numpy(), block["band"].iloc[0]
+        group, minor, answers = block["component"].to_numpy().copy(), block["minor"].to_numpy(), block["answers"].to_numpy()
+        bands, packed = np.stack(block["bands"].to_numpy()), block["set"].to_numpy()
+        for i in np.flatnonzero(block["asks"].to_numpy()):
+            others = np.flatnonzero(answers & (group != group[i]) & (~minor | (ids > ids[i])))
+            others = others[plausible(marks[i], marks[others], needs)]
+            # A pair that shares several buckets is judged in the first of them.
+            others = others[bands[i][(bands[others] == bands[i]).argmax(1)] == band]
+            others = others[np.argsort(-(marks[others] == marks[i]).sum(1), kind="stable")]
+            own = wide(packed[i])
+            for j in others:
+                if group[j] != group[i] and alike(own, wide(packed[j]), percent):
+                    yield ids[i], ids[j]
+                    group[group == group[j]] = group[i]
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Whole buckets from rows that arrive sorted by bucket."""
+        """Whole blocks from rows that arrive sorted by block."""
         rest = None
         for frame in frames:
             rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            last = (rest["band"] == rest["band"].iloc[-1]) & (rest["block"] == rest["block"].iloc[-1])
-            yield meet(rest[~last])
+            last = (rest[BLOCK] == rest[BLOCK].iloc[-1]).all(axis=1)
+            yield found(rest[~last])
             rest = rest[last]
         if rest is not None:
-            yield meet(rest)
+            yield found(rest)
+
+    def found(rows: pd.DataFrame) -> pd.DataFrame:
+        links = [link for _, block in rows.groupby(BLOCK, sort=False) if len(block) > 1 for link in meet(block)]
+        return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
 
-    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = spread.repartition(parts, "band", "block").sortWithinPartitions("band", "block")
-    return dealt.mapInPandas(batches, "a bigint, b bigint").distinct()
+    count = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = spread.join(sets.select("doc_id", "set"), "doc_id").repartition(count, *BLOCK).sortWithinPartitions(*BLOCK)
+    return ordered.mapInPandas(batches, "a bigint, b bigint")
 
 
 def near_duplicate_groups(
@@ -242,8 +296,9 @@ def near_duplicate_groups(
     Documents are linked when their sets of ``width``-word shingles share at least
     ``percent`` hundredths of their union.  Letter case (A-Z) is ignored.  A text with
     fewer words is one shingle; null and empty texts have none and are linked with
-    nothing.  Rows without a ``doc_id`` are left out.  Intermediate tables are
-    written under ``folder``.
+    nothing.  Rows without a ``doc_id`` are left out.  Repeated rows are grouped alike;
+    of several different texts under one id, copies of each are found, but only one is
+    compared with near copies.  Intermediate tables are written under ``folder``.
     """
     spark = documents.sparkSession
 
@@ -256,20 +311,21 @@ def near_duplicate_groups(
     needs = least_matches(percent / 100, miss)
     first = sketches.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
     copies = sketches.select("doc_id", "content", "n_shingles").join(first, "content", "left")
-    distinct = sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    compared = first.groupBy(F.col("first").alias("doc_id")).agg(F.min("content").alias("content"))
+    distinct = sketches.join(compared, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
 
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    order = F.struct(F.xxhash64("doc_id").alias("rank"), "doc_id")
-    leaders = bands.groupBy("band").agg(F.min(order).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = stored(bands.join(leaders.select("band", "leader.doc_id").withColumnRenamed("doc_id", "leader"), "band"), "members")
-    pairs = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    involved = members.select("doc_id").distinct()
-    sets = stored(shingle_sets(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width), "sets")
-
-    links = stored(verified(promising(pairs, distinct, needs), sets, percent), "links")
-    groups = stored(connected_components(links, f"{folder}/groups"), "grouped")
-    more = stored(verified(unjoined_pairs(members, groups, distinct, sets, least_matches(percent / 100, miss, FINE)), sets, percent), "more-links")
-    groups = stored(connected_components(links.union(more), f"{folder}/all-groups"), "all-grouped")
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    members = stored(bands.join(shared, "band", "left_semi"), "members")
+    groups = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
+    involved = texts.join(groups, "doc_id", "left_semi")
+    sets = stored(shingle_sets(involved, width).join(compared, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"]), "sets")
+
+    for number in range(LEADERS):
+        links = verified(promising(leader_pairs(members, groups, number), distinct, needs), sets, percent)
+        groups = stored(joined_groups(groups, links, f"{folder}/components-{number}"), f"groups-{number}")
+    links = remaining_links(members, groups, distinct, sets, least_matches(percent / 100, miss, FINE), percent)
+    groups = joined_groups(groups, links, f"{folder}/components").withColumnRenamed("doc_id", "node")
     return copies.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )
