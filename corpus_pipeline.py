@@ -14,16 +14,20 @@ from landfall.plans.workspace import new_run
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.5 or more; the classifier is fitted on the labelled ones."""
+    """Drop documents that score 0.5 or more; the classifier is fitted on the labelled ones.
+
+    Null and empty texts score as a text without known words does.
+    """
     model = toxicity.fit_toxicity(docs, jobs.table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_toxicity", model.scores("text"))
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    return docs.where(model.scores("text") < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % of its five-word shingles.
 
-    Of several rows with the same id and text one stays.  Rows without an id all stay.
+    Of several rows with the same id and text one stays.  Of different texts under one id all
+    stay or, where one of them is a copy of an earlier document, none.  Rows without an id
+    and rows with null or empty texts all stay.
     """
     groups = near_duplicates.near_duplicate_groups(docs, new_run(spark, "pipeline-copies"))
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
@@ -34,20 +38,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stems from the benchmark."""
-    found = decontamination.find_benchmarks(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return found.where(~decontamination.contaminated()).select(docs.columns)
+    """Drop documents of which a twentieth or more stems from the benchmark; null and empty texts stay."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = decontamination.find_benchmarks(rows, jobs.table(spark, sf_dir, "benchmark"))
+    return found.where(~decontamination.contaminated()).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark and bring the character counts up to date."""
-    model = secret_scan.fit_secrets(secret_scan.findings(docs))
+    """Replace secrets in the texts by a mark and bring the character counts up to date.
+
+    Null texts stay null and have a null count; empty ones count 0.
+    """
+    model = secret_scan.fit_secrets(docs, new_run(spark, "pipeline-secrets"))
     masked = docs.withColumn("text", secret_scan.redact("text", secret_scan.secret_spans("text", model)))
     return masked.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document (packed little-endian unsigned 32-bit integers) and their number."""
+    """Token ids of every document (packed little-endian unsigned 32-bit integers) and their number.
+
+    Null and empty texts have no ids and the number 0.
+    """
     encoded = docs.select("doc_id", byte_pairs.encode_column("text", jobs.tokenizer_file(jobs.BYTE_TOKENIZER)).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 

@@ -82,7 +82,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of secrets in every document, with a digest of those that the fixed rules find."""
     documents = table(spark, folder, "documents")
-    model = secret_scan.fit_secrets(secret_scan.findings(documents))
+    model = secret_scan.fit_secrets(documents, new_run(spark, "secrets"))
     found = documents.select("doc_id", secret_scan.secret_spans("text", model).alias("spans"))
 
     def joined(spans: Column) -> Column:
