@@ -49,6 +49,8 @@ def spark_type(node) -> T.DataType:
         return T.DoubleType()
     if kind in ("bytes", "fixed"):
         if logical == "decimal":
+            if node["precision"] > 38:
+                raise SchemaError(f"a decimal of {node['precision']} digits is too long for a column")
             return T.DecimalType(node["precision"], node["scale"])
         return T.BinaryType()
     if kind in ("string", "enum"):

@@ -190,6 +190,7 @@ def batch_sizes(accounts: DataFrame) -> DataFrame:
 
 # Kinds of personal or secret values, each recognised by a pattern over the
 # value with outer spaces removed.
+DAY = r"^([0-9]{4}([-./])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\3[0-9]{4})$"  # looks like a phone number
 SENSITIVE_PATTERNS = {
     "email": r"^[^@\s]+@[^@\s]+\.[A-Za-z]{2,}$",
     "phone": r"^\+?[0-9][0-9 ().-]{6,18}[0-9]$",
@@ -204,11 +205,13 @@ SENSITIVE_NAME_HINTS = {
     "email": r"(?i)e_?mail",
     "phone": r"(?i)phone|mobile",
     "passport": r"(?i)passport",
-    "national_id": r"(?i)national|ssn|aadhaar",
+    "national_id": r"(?i)national_?id|ssn|aadhaar",
     "drivers_license": r"(?i)licen[cs]e",
     "biometric": r"(?i)biomet",
     "person_name": r"(?i)(first|last|full|sur)_?name",
     "personal_id": r"(?i)employee|staff|customer_?id",
+    "card_or_account": r"(?i)account_?n|iban|card_?n",
+    "address": r"(?i)address|street|^city$|postal|zip",
 }
 SENSITIVE_SHARE = 0.5
 
@@ -218,7 +221,7 @@ def _kind_of(value: Column) -> Column:
     expr = F.lit(None).cast("string")
     for kind, pattern in reversed(list(SENSITIVE_PATTERNS.items())):
         expr = F.when(v.rlike(pattern), F.lit(kind)).otherwise(expr)
-    return expr
+    return F.when(~v.rlike(DAY), expr)
 
 
 def sensitive_columns(df: DataFrame, fields=ACCOUNT_FIELDS, share: float = SENSITIVE_SHARE) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from landfall.functions.avro import encode_rows
 from landfall.operators.instructions import latest_movements
 from landfall.plans.workspace import new_run, under
+from landfall.sources.sink_log import committed_files, compact_sink, read_files
 from landfall.sources.tables import read_table, table_path
 from landfall.sources.topics import publish_files, read_topic_files
 from landfall.streaming.landing import LandingJob, ingest, land_topic
@@ -121,11 +122,18 @@ def land_topics_into_one_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_landing(spark: SparkSession, topic: str, topic_path: str, schema: str, target: str) -> DataFrame:
     """Restart a stopped landing job on its own target and checkpoint; return the rows that it appends."""
-    written = F.unix_micros("_metadata.file_modification_time")
-    newest = read_table(spark, target).agg(F.max(written)).first()[0]
+    before = committed_files(spark, target)
     job = ingest(spark, topic, target, schema, topic_path=topic_path)
     job.wait()
-    return job.landed(spark).where(written > F.lit(-1 if newest is None else newest))
+    return read_files(spark, committed_files(spark, target) - before, job.landed(spark).schema)
+
+
+def compact_and_go_on(spark: SparkSession, topic: str, topic_path: str, schema: str, target: str) -> DataFrame:
+    """Compact what a stopped landing job has landed, let the job land the rest of its topic, and read the target."""
+    compact_sink(spark, target)
+    job = ingest(spark, topic, target, schema, topic_path=topic_path)
+    job.wait()
+    return job.landed(spark)
 
 
 # Avro record schema that the events table is published under.  Every column

@@ -9,7 +9,7 @@ from landfall.operators import people
 from landfall.plans.decoded import IDENTITY, decoded_topics, topic_schemas
 from landfall.plans.landing_jobs import topic_table
 from landfall.plans.workspace import new_run
-from landfall.sources.tables import read_table, replace_table, table_path
+from landfall.sources.tables import read_table, remove_old_versions, replace_table, table_path, write_table
 
 PEOPLE_PREFIX = "obj_people_"
 
@@ -67,16 +67,18 @@ def erase_tombstoned_people(spark: SparkSession, folder: str) -> DataFrame:
     """Land the person records, then erase what customers sent before they asked for deletion.
 
     Both the landed table and the quarantine, which holds payloads that don't
-    decode, are replaced by the rows that stay.
+    decode, are replaced by the rows that stay, and the files that held the others
+    are removed.
     """
     schemas, root = topic_schemas(spark, folder, prefix=PEOPLE_PREFIX), new_run(spark, "people-erased")
     messages = topic_table(spark, folder, sorted(schemas)).dropDuplicates(list(IDENTITY))
     landed = decoded_topics(spark, folder, schemas, keep=(*IDENTITY, "key"))
-    landed.write.parquet(root + "/landed")
+    write_table(landed, root + "/landed")
     undecoded = messages.where("value is not null").join(landed.select(*IDENTITY), list(IDENTITY), "left_anti")
-    undecoded.select(*IDENTITY, "key", "value").write.parquet(root + "/quarantine")
+    write_table(undecoded.select(*IDENTITY, "key", "value"), root + "/quarantine")
     erased = people.tombstones(messages)
     for name in ("landed", "quarantine"):
         table = f"{root}/{name}"
         replace_table(spark, table, people.erase_before(read_table(spark, table), erased))
+        remove_old_versions(spark, table)
     return read_table(spark, root + "/landed").drop("key")

@@ -68,9 +68,10 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = 128 << 20)
 
 
 def dedupe_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the landed table by its distinct rows (written to a new table here)."""
+    """Replace the rows of a working copy of the landed table by its distinct ones."""
     out = new_run(spark, "dedupe") + "/accounts"
-    acc.dedupe_rows(landed_accounts(spark, folder)).write.parquet(out)
+    landed_accounts(spark, folder).write.parquet(out)
+    acc.dedupe_table(spark, out)
     return read_table(spark, out)
 
 

@@ -191,18 +191,53 @@ def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> str | None
     ``rows`` may read the table itself.  They are written in full to a new version
     first, which then becomes the current one by a single mark.  No file is moved or
     removed: whoever listed the old ones still reads every row once.  Returns the
-    folder with the old data files (None if there was no table).  The caller may
-    remove those files, but not ``_versions`` beside them, once no reader uses them.
+    folder with the old data files (None if there was no table).  They stay until
+    ``remove_old_versions`` or the caller removes them, but not ``_versions`` beside them.
     """
     if is_sink_directory(spark, path):
         raise SinkDirectoryError(f"{path} is a streaming sink directory; change it through its stream")
     before = current_folder(spark, path) if path_exists(spark, path) else None
     folder = _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
-    rows.write.parquet(folder)
+    write_table(rows, folder)
     write_note(spark, f"{folder}/{CURRENT}", "")
     return before
 
 
+_written: dict[str, set[str]] = {}  # data files that this process wrote, by folder
+
+
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write a new table; this process may later remove its files with ``remove_old_versions``."""
+    rows.write.parquet(path)
+    _note_written(rows.sparkSession, path)
+
+
+def _note_written(spark: SparkSession, folder: str) -> None:
+    p, fs = _hadoop_path(spark, folder)
+    _written[folder] = {s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")}
+
+
+def remove_old_versions(spark: SparkSession, path: str) -> list[str]:
+    """Remove the data files of a table's replaced versions, so that their rows are gone from disk.
+
+    Call it once no reader uses them.  Only files that this process wrote are removed;
+    the folders with others are returned, for the table's owner to empty.
+    """
+    current, left = current_folder(spark, path), []
+    for folder in [path, *(_version_folder(path, number) for number in _version_numbers(spark, path))]:
+        if folder == current:
+            continue
+        p, fs = _hadoop_path(spark, folder)
+        mine = _written.pop(folder, set())
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name in mine:
+                fs.delete(status.getPath(), False)
+            elif status.isFile() and not name.startswith(("_", ".")) and folder not in left:
+                left.append(folder)
+    return left
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -103,6 +103,20 @@ def read_topic_kafka(
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
+def kafka_partitions(spark: SparkSession, servers: str, topic: str) -> list[int]:
+    """Partition numbers of a Kafka topic, asked with the client that Spark's Kafka source brings."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    settings.put("bootstrap.servers", servers)
+    for part in ("key", "value"):
+        settings.put(f"{part}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        return sorted(found.partition() for found in consumer.partitionsFor(topic))
+    finally:
+        consumer.close()
+
+
 def envelope(value: Column, topic: str, key: Column | None = None, next_offset: int = 0) -> list[Column]:
     """Envelope columns for new messages: value only unless a key is given.
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from landfall.functions.text import ntz_micros
 from landfall.operators import accounts as acc
 from landfall.operators import ledger, people
 from landfall.plans import landing_jobs, ledger_jobs, people_jobs
-from landfall.plans.workspace import new_run
+from landfall.plans.workspace import new_run, shared_dir
 
 
 def test_transactions_get_the_version_valid_at_booking(spark, data_root):
@@ -82,6 +84,10 @@ def test_erased_people_are_the_records_that_stay(spark, data_root):
     }
     want = sorted(tuple(r) for r in people_jobs.person_records(spark, folder).collect() if tuple(r[:3]) not in erased)
     assert sorted(map(tuple, people_jobs.erase_tombstoned_people(spark, folder).collect())) == want
+    runs = glob.glob(f"{shared_dir(spark).removeprefix('file:')}/landfall-runs/people-erased-*")
+    files = glob.glob(f"{max(runs, key=os.path.getmtime)}/**/part-*.parquet", recursive=True)
+    on_disk = {tuple(r) for r in spark.read.parquet(*files).select("topic", "partition", "offset").collect()}
+    assert not on_disk & erased and {tuple(r[:3]) for r in want} <= on_disk
 
 
 def test_topics_in_one_table_land_once(spark, data_root):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from landfall.functions.avro import encode_avro, encode_rows
 from landfall.plans import landing_jobs
 from landfall.plans.workspace import new_run
+from landfall.sources.sink_log import committed_files, compact_sink
 from landfall.sources.tables import SinkDirectoryError, append_table, list_data_files
 from landfall.sources.topics import ENVELOPE, publish_files, read_topic_files
 from landfall.streaming.landing import FreshCheckpointError, OtherTopicError, ingest, kafka_starting_offsets, land_topic, resume_filter
@@ -32,10 +33,11 @@ SCHEMA = json.dumps(
 )
 
 
-def publish(spark, topic_dir, ids, names=None):
+def publish(spark, topic_dir, ids, names=None, files=None):
     names = names or {}
     rows = [(i, names.get(i, f"n{i}"), 0) for i in ids]
     df = spark.createDataFrame(rows, "id long, name string, AuditColumn long")
+    df = df.repartition(files) if files else df
     publish_files(df, encode_avro(F.struct("id", "name", "AuditColumn"), SCHEMA), "t", topic_dir)
 
 
@@ -176,6 +178,48 @@ def test_stopped_job_restarts_from_its_checkpoint_without_repeats(spark):
     assert spark.read.parquet(target).count() == 8
 
 
+def test_a_job_with_batches_back_to_back_stops_after_the_running_one(spark):
+    root = new_run(spark, "test-busy")
+    topic_dir, target = root + "/topic", root + "/target"
+    publish(spark, topic_dir, range(400), files=200)
+    stream = read_topic_files(spark, topic_dir, ["t"], stream=True, max_files_per_trigger=1)
+    job = land_topic(stream, SCHEMA, target, topic="t", quarantine=None, trigger={"processingTime": "0 seconds"}, name=f"busy {root[-12:]}")
+    query = job.queries[0]
+    while query.lastProgress is None:
+        time.sleep(0.1)
+    before = query.lastProgress["batchId"]
+    job.stop(poll_seconds=0.05)
+    assert not query.isActive and before < 190
+    landed = spark.read.parquet(target).count()
+    assert 0 < landed < 400
+    land(spark, topic_dir, target)
+    assert sorted(int(r["id"]) for r in spark.read.parquet(target).collect()) == list(range(400))
+
+
+def test_compacted_sink_keeps_its_rows_readers_and_job(spark):
+    root = new_run(spark, "test-compact-sink")
+    topic_dir, target = root + "/topic", root + "/target"
+
+    def ids(table=None) -> list[int]:
+        return sorted(int(r["id"]) for r in (table or spark.read.parquet(target)).collect())
+
+    assert compact_sink(spark, target) == 0
+    done = 0
+    for batches in (3, 9, 1):  # the log is summed up after the tenth batch
+        publish(spark, topic_dir, range(done, done + 8 * batches), files=4 * batches)
+        done += 8 * batches
+        ingest(spark, "t", target, SCHEMA, topic_path=topic_dir, max_per_trigger=4).wait()
+        reader, files = spark.read.parquet(target), len(committed_files(spark, target))
+        spark.range(5).selectExpr("cast(-1 as string) as id").write.mode("append").parquet(target)  # no batch of the job
+        assert compact_sink(spark, target) > 0
+        assert len(committed_files(spark, target)) < files
+        assert ids() == ids(reader) == list(range(done))
+        assert compact_sink(spark, target) == 0
+    publish(spark, topic_dir, [done])
+    land(spark, topic_dir, target)
+    assert ids() == list(range(done + 1))
+
+
 EVENT_COUNTS = {
     "sf0.001": {"click": 210, "error": 201, "purchase": 202, "signup": 199, "view": 188},
     "sf0.01": {"click": 2006, "error": 2014, "purchase": 1981, "signup": 2017, "view": 1982},
@@ -299,6 +343,7 @@ def test_ingest_resumes_a_directory_from_stored_offsets(spark):
     stored = spark.createDataFrame([("t", 0, 3)], "topic string, partition int, next_offset long")
     assert kafka_starting_offsets(stored, "t") == {"t": {0: 3}}
     assert kafka_starting_offsets(stored, "other") == "earliest"
+    assert kafka_starting_offsets(stored.union(stored), "t", range(3)) == {"t": {0: 3, 1: -2, 2: -2}}
     job = ingest(spark, "t", target, SCHEMA, topic_path=topic_dir, resume_from=stored)
     job.wait()
     got = sorted(r["name"] for r in job.landed(spark).collect())

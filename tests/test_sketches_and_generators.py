@@ -231,9 +231,9 @@ def test_quarantine_reasons(spark, folder, raw):
 
 def test_sensitive_columns_and_masking(spark, sf):
     report = {r["column_name"]: r for r in table_jobs.detect_sensitive_columns(spark, sf).collect()}
-    for c in ("PHONE_NO", "EMAIL_ADDRESS", "PASSPORT_NUMBER", "NATIONAL_IDENTIFICATION_NUMBER", "DRIVERS_LICENSE", "FIRST_NAME", "LAST_NAME"):
+    for c in ("PHONE_NO", "EMAIL_ADDRESS", "PASSPORT_NUMBER", "NATIONAL_IDENTIFICATION_NUMBER", "DRIVERS_LICENSE", "FIRST_NAME", "LAST_NAME", "CITY"):
         assert report[c]["sensitive"], c
-    for c in ("GENDER", "COUNTRY", "DESIGNATION", "ADR_TYPE", "CITY"):
+    for c in ("GENDER", "COUNTRY", "DESIGNATION", "ADR_TYPE", "NATIONALITY", "DATE"):
         assert not report[c]["sensitive"], c
     masked = table_jobs.mask_sensitive_fields(spark, sf)
     src = table_jobs.landed_accounts(spark, sf)
@@ -253,3 +253,14 @@ def test_sensitive_values_are_masked_in_mixed_columns(spark):
     masked = accounts.mask_columns(rows, {}).collect()
     assert [r["NOTE"] for r in masked] == [*[f"9999999{v[-3:]}" for v in values[:4]], *["p***@mail.example"] * 4, "call later", None]
     assert {r["stamp"] for r in masked} == {1234567890123}
+
+
+def test_dates_stay_and_addresses_go(spark):
+    # Values made up for the test.
+    row = {"DATE": "2025-04-08", "NOTE": "04/08/2025", "NATIONALITY": "IN", "CITY": "Pune", "POSTAL_CODE": "411001", "ADDRESS_LINE_1": "1 Some Road",
+           "ACCOUNTNUMBER": "AC000000004936", "ADR_TYPE": "HOME"}
+    rows = spark.createDataFrame([tuple(row.values())], list(row))
+    report = {r["column_name"]: r["kind"] for r in accounts.sensitive_columns(rows, list(row)).collect() if r["sensitive"]}
+    assert report == {"CITY": "address", "POSTAL_CODE": "address", "ADDRESS_LINE_1": "address", "ACCOUNTNUMBER": "card_or_account"}
+    masked = accounts.mask_columns(rows, report).first().asDict()
+    assert {name for name in row if masked[name] == row[name]} == {"DATE", "NOTE", "NATIONALITY", "ADR_TYPE"}
