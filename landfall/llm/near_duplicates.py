@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import WordHashes, lower_ascii, mix, runs
+from landfall.llm.texts import WordHashes, in_chunks, lower_ascii, mix, runs
 from landfall.operators.graphs import connected_components
 
 BANDS, ROWS = 40, 6
@@ -50,25 +50,26 @@ def signature(found: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.
 
 
 def sketch(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (digest of the set), ``bands`` and ``marks`` (a byte per hash function)."""
+    """``doc_id``, ``n_shingles``, ``set``, ``content`` (its digest), ``bands`` and ``marks`` (a byte per hash function)."""
     factors, shifts = hash_functions(MARKS, 5)
 
-    @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary>")
+    @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary, set: binary>")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
-        for texts in batches:
+        for texts in (group for batch in batches for group in in_chunks([text or "" for text in batch])):
             rows = []
             for text in texts:
                 found = shingles(text, width, words)
                 if not len(found):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 low = signature(found, factors, shifts)
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for column in low[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.view(np.int64), mix(low.astype(np.uint64)).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "marks"])
+                marks = mix(low.astype(np.uint64)).astype(np.uint8).tobytes()
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.view(np.int64), marks, narrow(found)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "marks", "set"])
 
     return documents.select("doc_id", digest("text").alias("s")).select("doc_id", "s.*")
 
@@ -169,18 +170,6 @@ def wide(packed: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    @F.pandas_udf("struct<n_shingles: bigint, content: binary, set: binary>")
-    def collect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
-        for texts in batches:
-            sets = [shingles(text, width, words) for text in texts]
-            content = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "content": content, "set": [narrow(s) for s in sets]})
-
-    return documents.select("doc_id", collect("text").alias("s")).select("doc_id", "s.*")
-
-
 def leader_pairs(members: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     """Each member of a bucket (``a``) with the bucket's leader (``b``), where their groups differ.
 
@@ -215,7 +204,7 @@ def remaining_links(
     to blocks by their size, so one block fits into memory whatever the bucket holds, and
     the work is in proportion to the members outside the largest group.
     """
-    labelled = members.join(groups, "doc_id").join(sets.select("doc_id", (F.octet_length("set") + FINE).alias("size")), "doc_id")
+    labelled = members.join(groups, "doc_id").join(sets.select("doc_id", (F.col("n_shingles") * SET_BYTES + FINE).alias("size")), "doc_id")
     sizes = labelled.groupBy("band", "component").agg(F.sum("size").alias("size"))
     buckets = sizes.groupBy("band").agg(
         F.max_by("component", F.struct("size", "component")).alias("main"),
@@ -307,19 +296,19 @@ def near_duplicate_groups(
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    sketches = stored(sketch(texts, width), "sketches")
+    sketches = stored(sketch(texts, width).withColumn("row", F.monotonically_increasing_id()), "sketches")
     needs = least_matches(percent / 100, miss)
-    first = sketches.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
-    copies = sketches.select("doc_id", "content", "n_shingles").join(first, "content", "left")
-    compared = first.groupBy(F.col("first").alias("doc_id")).agg(F.min("content").alias("content"))
-    distinct = sketches.join(compared, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
+    first = sketches.where("content is not null").groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    first = stored(first.select("content", "first.doc_id", "first.row").withColumnRenamed("doc_id", "first"), "first")
+    copies = sketches.select("doc_id", "content", "n_shingles").join(first.drop("row"), "content", "left")
+    compared = stored(first.groupBy("first").agg(F.min("row").alias("row")).select("row"), "compared")
+    distinct = sketches.join(compared, "row", "left_semi")
+    sets = distinct.select("doc_id", "n_shingles", "set")
 
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     members = stored(bands.join(shared, "band", "left_semi"), "members")
     groups = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
-    involved = texts.join(groups, "doc_id", "left_semi")
-    sets = stored(shingle_sets(involved, width).join(compared, ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"]), "sets")
 
     for number in range(LEADERS):
         links = verified(promising(leader_pairs(members, groups, number), distinct, needs), sets, percent)
