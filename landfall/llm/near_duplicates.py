@@ -6,7 +6,8 @@ dropped as soon as the chance that it is similar enough falls below ``miss``; wh
 survives is verified on the full shingle sets.
 
 No bucket is expanded into all its pairs.  In two rounds each member is compared with
-a leader of its bucket, which joins the bulk of a large group.  Only members that still
+the leaders of its buckets and joined to the likeliest, which unites the bulk of a large
+group.  Only members that still
 belong to different groups then meet, in blocks of bounded size.  There the likeliest
 pair of a member and a foreign group is verified first, and the others only while the
 two are still apart, so no link between groups is lost and each one is found once.
@@ -125,18 +126,20 @@ def fine_marks(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", digest("set").alias("marks"))
 
 
-def promising(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
-    """The pairs (``a``, ``b``) whose signatures stay in the race."""
+def likeliest(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
+    """For every ``a`` of the pairs (``a``, ``b``) the ``b`` with the most alike signature, if it stays in the race."""
 
-    @F.pandas_udf("boolean")
-    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = np.zeros(len(left), bool)
-        out[plausible(marks_of(left), marks_of(right), needs)] = True
+    @F.pandas_udf("int")
+    def matches(left: pd.Series, right: pd.Series) -> pd.Series:
+        left, right = marks_of(left), marks_of(right)
+        out, alive = np.full(len(left), -1, np.int32), plausible(left, right, needs)
+        out[alive] = (left[alive] == right[alive]).sum(1)
         return pd.Series(out)
 
     left = sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a"))
     right = sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b"))
-    return pairs.join(left, "a").join(right, "b").where(possible("marks_a", "marks_b")).select("a", "b")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", matches("marks_a", "marks_b").alias("n")).where("n >= 0")
+    return compared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
 def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -311,7 +314,7 @@ def near_duplicate_groups(
     groups = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
 
     for number in range(LEADERS):
-        links = verified(promising(leader_pairs(members, groups, number), distinct, needs), sets, percent)
+        links = verified(likeliest(leader_pairs(members, groups, number), distinct, needs), sets, percent)
         groups = stored(joined_groups(groups, links, f"{folder}/components-{number}"), f"groups-{number}")
     links = remaining_links(members, groups, distinct, sets, least_matches(percent / 100, miss, FINE), percent)
     groups = joined_groups(groups, links, f"{folder}/components").withColumnRenamed("doc_id", "node")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 LEAF = 128
 SPARE = 1e-7
+TIE_DIGITS = 12  # squared distances that agree so far are equal but for rounding
 # Lengths within a shard differ by this factor at most.  Far shorter vectors would all lie at
 # nearly the same distance from every query, and relaxed pruning would skip them.
 BAND = 1.25
@@ -35,7 +36,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 class Tree:
-    """A vantage-point tree over distinct vectors, each with the ids that carry it."""
+    """A vantage-point tree over distinct vectors, each with the ids that carry it, in the order of their smallest ids."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, keep: int) -> None:
         order = np.argsort(ids, kind="stable")
@@ -43,8 +44,10 @@ class Tree:
         by_point = np.argsort(place.ravel(), kind="stable")
         starts = np.searchsorted(place.ravel()[by_point], np.arange(len(points) + 1))
         # More copies of one vector than a query can return are never needed.
-        self.ids = [ids[order[by_point[a : min(b, a + keep)]]] for a, b in zip(starts[:-1], starts[1:])]
-        self.points = points
+        carriers = [np.unique(ids[order[by_point[a:b]]])[:keep] for a, b in zip(starts[:-1], starts[1:])]
+        by_id = np.argsort([own[0] for own in carriers], kind="stable")
+        self.ids = [carriers[i] for i in by_id]
+        self.points = points = points[by_id]
         lengths = np.sqrt((points**2).sum(1))
         unit = points / max(lengths.max(), np.finfo(float).tiny)
         self.raised = np.hstack([unit, np.sqrt(np.maximum(1 - (unit**2).sum(1), 0))[:, None]])
@@ -79,9 +82,9 @@ class Tree:
             if len(node) == 1:
                 points = self.raised[node[0]]
                 far = norms[active, None] + (points**2).sum(1) - 2 * raised[active] @ points.T
-                both = np.hstack([best[active], np.sqrt(np.maximum(far, 0))])
+                both = np.hstack([best[active], np.sqrt(np.maximum(far.round(TIE_DIGITS), 0))])
                 which = np.hstack([places[active], np.broadcast_to(node[0], far.shape)])
-                order = np.argsort(both, 1, kind="stable")[:, :count]
+                order = np.lexsort((which, both))[:, :count]
                 best[active] = np.take_along_axis(both, order, 1)
                 places[active] = np.take_along_axis(which, order, 1)
                 return

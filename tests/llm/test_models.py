@@ -109,6 +109,17 @@ def test_nearest_vectors_of_very_different_lengths(spark, folder):
     assert np.mean(list(recall.values())) >= 0.95 and min(recall[q] for q in (40, 60, 80)) >= 0.8
 
 
+def test_ties_and_repeated_rows_go_by_id(spark, folder):
+    """Many different vectors with the same product, and every row three times."""
+    rng = np.random.default_rng(5)
+    rows = [(i, [1.0, *rng.normal(0, 1, 3).tolist()]) for i in rng.permutation(600).tolist()]
+    rows += [(1000 + i, [1.0, 0.5, 0.0, 0.0]) for i in range(30)] + [(2000, [2.0, 0.0, 0.0, 0.0])]
+    vectors = vector_search.usable(spark.createDataFrame(rows * 3, "id bigint, v array<double>"), "id", "v")
+    vector_search.build_index(vectors, f"{folder}/index", shard_rows=500)
+    found = vector_search.search_index(spark, f"{folder}/index", vectors.where("vec_id = 2000"), f"{folder}/found", count=20, factor=1.0)
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == list(range(20))
+
+
 def test_no_vectors(spark, folder):
     given = vector_search.usable(spark.createDataFrame([], "id bigint, v array<float>"), "id", "v")
     vector_search.build_index(given, f"{folder}/index")
