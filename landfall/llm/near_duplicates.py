@@ -159,6 +159,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"), F.col("n_shingles").alias("n_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"), F.col("n_shingles").alias("n_b"))
     possible = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+    right = right.join(pairs.select("b").distinct(), "b", "left_semi")  # so that no other sets are shuffled
     return pairs.join(left, "a").join(right, "b").where(possible).where(similar("set_a", "set_b")).select("a", "b")
 
 
@@ -314,7 +315,9 @@ def near_duplicate_groups(
     groups = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
 
     for number in range(LEADERS):
-        links = verified(likeliest(leader_pairs(members, groups, number), distinct, needs), sets, percent)
+        # Stored pairs have a known size, so a short list goes to the sets instead of all sets to the list.
+        pairs = stored(likeliest(leader_pairs(members, groups, number), distinct, needs), f"pairs-{number}")
+        links = verified(pairs, sets, percent)
         groups = stored(joined_groups(groups, links, f"{folder}/components-{number}"), f"groups-{number}")
     links = remaining_links(members, groups, distinct, sets, least_matches(percent / 100, miss, FINE), percent)
     groups = joined_groups(groups, links, f"{folder}/components").withColumnRenamed("doc_id", "node")
