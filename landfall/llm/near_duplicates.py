@@ -138,7 +138,9 @@ def likeliest(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]
 
     left = sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("marks_a"))
     right = sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("marks_b"))
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", matches("marks_a", "marks_b").alias("n")).where("n >= 0")
+    # Spark would run a deterministic function once for the filter and again for the column.
+    number = matches.asNondeterministic()("marks_a", "marks_b").alias("n")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", number).where("n >= 0")
     return compared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
