@@ -7,12 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import xxhash
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CACHE_ENTRIES = 200_000
 LONG_WORD = 100  # bytes; in scripts without spaces a word can be a whole text
 CHUNK_CHARS = 6_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class WordHashes(dict):
@@ -82,6 +83,16 @@ def in_chunks(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of bounded bytes, unless the session sets its own bound.
+
+    Texts differ in length by orders of magnitude, so Spark's usual bound, a number of
+    rows, says little about the memory that a batch takes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_CHARS))
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a document belongs to the fifth of all documents kept out of training."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
