@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import byte_pairs, decontamination, jobs, near_duplicates, secret_scan, toxicity
+from landfall.llm.texts import bound_batches
 from landfall.plans.workspace import new_run
 
 
@@ -18,6 +19,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts score as a text without known words does.
     """
+    bound_batches(spark)
     model = toxicity.fit_toxicity(docs, jobs.table(spark, sf_dir, "labels"))
     return docs.where(model.scores("text") < 0.5)
 
@@ -29,6 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     stay or, where one of them is a copy of an earlier document, none.  Rows without an id
     and rows with null or empty texts all stay.
     """
+    bound_batches(spark)
     groups = near_duplicates.near_duplicate_groups(docs, new_run(spark, "pipeline-copies"))
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
     several = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
@@ -39,6 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stems from the benchmark; null and empty texts stay."""
+    bound_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), "text")
     found = decontamination.find_benchmarks(rows, jobs.table(spark, sf_dir, "benchmark"))
     return found.where(~decontamination.contaminated()).select("row.*")
@@ -49,6 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null texts stay null and have a null count; empty ones count 0.
     """
+    bound_batches(spark)
     model = secret_scan.fit_secrets(docs, new_run(spark, "pipeline-secrets"))
     masked = docs.withColumn("text", secret_scan.redact("text", secret_scan.secret_spans("text", model)))
     return masked.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
@@ -59,6 +64,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts have no ids and the number 0.
     """
+    bound_batches(spark)
     encoded = docs.select("doc_id", byte_pairs.encode_column("text", jobs.tokenizer_file(jobs.BYTE_TOKENIZER)).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 
