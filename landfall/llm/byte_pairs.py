@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.fragments import FragmentEncoder
-from landfall.llm.texts import in_chunks
+from landfall.llm.texts import frees_memory, in_chunks
 
 WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 PIECE_BYTES = 1_000_000
@@ -96,6 +96,7 @@ def encode_column(text: Column | str, tokenizer_path: str) -> Column:
     tokenizer = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path))
 
     @F.pandas_udf("binary")
+    @frees_memory
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             for texts in in_chunks(["" if t is None else t for t in batch]):
@@ -121,6 +122,7 @@ def round_trip_column(text: Column | str, tokenizer_path: str) -> Column:
     tokenizer = SparkSession.active().sparkContext.broadcast(ByteTokenizer(tokenizer_path))
 
     @F.pandas_udf("struct<ids: binary, decoded: string>")
+    @frees_memory
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for texts in in_chunks(["" if t is None else t for t in batch]):

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.texts import frees_memory
+
 WINDOW = 13
 
 # Bytes that may stand in a word (digits, letters and all parts of non-ASCII
@@ -75,6 +77,7 @@ def benchmark_hits(text: Column | str, items: list[tuple[str, str]]) -> Column:
     """Scan a text column for the items of one block; see ``find_benchmarks``."""
 
     @F.pandas_udf(HITS)
+    @frees_memory
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         machine = automaton(items)
         for texts in batches:

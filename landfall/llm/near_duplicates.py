@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import WordHashes, in_chunks, lower_ascii, mix, runs
+from landfall.llm.texts import WordHashes, frees_memory, in_chunks, lower_ascii, mix, runs
 from landfall.operators.graphs import connected_components
 
 BANDS, ROWS = 40, 6
@@ -55,6 +55,7 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
     factors, shifts = hash_functions(MARKS, 5)
 
     @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary, set: binary>")
+    @frees_memory
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for texts in (group for batch in batches for group in in_chunks([text or "" for text in batch])):

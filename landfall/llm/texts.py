@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import Column, SparkSession
@@ -93,6 +96,24 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_CHARS))
 
 
+def frees_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Give a task's memory back to the system once ``work`` is through its batches.
+
+    Spark keeps Python workers for later tasks, and without this each of them would
+    hold on to the most that any earlier task took.
+    """
+
+    @functools.wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim is not None:
+            trim(0)
+
+    return run
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a document belongs to the fifth of all documents kept out of training."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0

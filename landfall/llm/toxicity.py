@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import CACHE_ENTRIES
+from landfall.llm.texts import CACHE_ENTRIES, LONG_WORD, frees_memory
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -68,10 +68,13 @@ class ToxicityModel:
 
         class Weights(dict):
             def __missing__(self, word: str) -> float:
-                value = self[word] = model.weights.get(word_id(word), 0.0)
+                value = model.weights.get(word_id(word), 0.0)
+                if len(word) <= LONG_WORD:
+                    self[word] = value
                 return value
 
         @F.pandas_udf("double")
+        @frees_memory
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             known = Weights()
             for texts in batches:
