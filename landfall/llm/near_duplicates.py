@@ -116,7 +116,7 @@ def hash_functions(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fine_marks(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and ``marks`` under ``FINE`` hash functions, from stored shingle sets."""
+    """``doc_id``, ``set`` and its ``marks`` under ``FINE`` hash functions, from stored shingle sets."""
     factors, shifts = hash_functions(FINE, 6)
 
     @F.pandas_udf("binary")
@@ -124,7 +124,7 @@ def fine_marks(sets: DataFrame) -> DataFrame:
         lows = (signature(wide(p) << np.uint64(32), factors, shifts) for p in packed)
         return pd.Series([mix(low.astype(np.uint64)).astype(np.uint8).tobytes() for low in lows], dtype=object)
 
-    return sets.select("doc_id", digest("set").alias("marks"))
+    return sets.select("doc_id", "set", digest("set").alias("marks"))
 
 
 def likeliest(pairs: DataFrame, sketches: DataFrame, needs: list[tuple[int, int]]) -> DataFrame:
@@ -280,7 +280,7 @@ def remaining_links(
         return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
 
     count = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = spread.join(sets.select("doc_id", "set"), "doc_id").repartition(count, *BLOCK).sortWithinPartitions(*BLOCK)
+    ordered = spread.repartition(count, *BLOCK).sortWithinPartitions(*BLOCK)
     return ordered.mapInPandas(batches, "a bigint, b bigint")
 
 
