@@ -51,10 +51,10 @@ def signature(found: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.
 
 
 def sketch(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set``, ``content`` (its digest), ``bands`` and ``marks`` (a byte per hash function)."""
+    """``doc_id``, ``version`` (hash of the text), ``n_shingles``, ``content`` (digest of the set), ``bands`` and ``marks`` (a byte per hash function)."""
     factors, shifts = hash_functions(MARKS, 5)
 
-    @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary, set: binary>")
+    @F.pandas_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>, marks: binary>")
     @frees_memory
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
@@ -63,17 +63,30 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
             for text in texts:
                 found = shingles(text, width, words)
                 if not len(found):
-                    rows.append((0, None, None, None, None))
+                    rows.append((0, None, None, None))
                     continue
                 low = signature(found, factors, shifts)
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for column in low[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
                 marks = mix(low.astype(np.uint64)).astype(np.uint8).tobytes()
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.view(np.int64), marks, narrow(found)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "marks", "set"])
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.view(np.int64), marks))
+            yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "marks"])
 
-    return documents.select("doc_id", digest("text").alias("s")).select("doc_id", "s.*")
+    return documents.select("doc_id", "version", digest("text").alias("s")).select("doc_id", "version", "s.*")
+
+
+def with_sets(documents: DataFrame, width: int) -> DataFrame:
+    """The documents with their shingle ``set`` in place of the text."""
+
+    @F.pandas_udf("binary")
+    @frees_memory
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = WordHashes()
+        for batch in batches:
+            yield pd.Series([narrow(shingles(text, width, words)) for text in batch], dtype=object)
+
+    return documents.withColumn("set", packed("text")).drop("text")
 
 
 def least_matches(similarity: float, miss: float, functions: int = MARKS) -> list[tuple[int, int]]:
@@ -294,7 +307,8 @@ def near_duplicate_groups(
     fewer words is one shingle; null and empty texts have none and are linked with
     nothing.  Rows without a ``doc_id`` are left out.  Repeated rows are grouped alike;
     of several different texts under one id, copies of each are found, but only one is
-    compared with near copies.  Intermediate tables are written under ``folder``.
+    compared with near copies.  ``documents`` is read twice, and intermediate tables are
+    written under ``folder``.
     """
     spark = documents.sparkSession
 
@@ -302,19 +316,24 @@ def near_duplicate_groups(
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    sketches = stored(sketch(texts, width).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    texts = texts.where("doc_id is not null")
+    sketches = stored(sketch(texts, width), "sketches")
     needs = least_matches(percent / 100, miss)
-    first = sketches.where("content is not null").groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    first = stored(first.select("content", "first.doc_id", "first.row").withColumnRenamed("doc_id", "first"), "first")
-    copies = sketches.select("doc_id", "content", "n_shingles").join(first.drop("row"), "content", "left")
-    compared = stored(first.groupBy("first").agg(F.min("row").alias("row")).select("row"), "compared")
-    distinct = sketches.join(compared, "row", "left_semi")
+    first = sketches.where("content is not null").groupBy("content").agg(F.min(F.struct("doc_id", "version")).alias("first"))
+    first = stored(first.select("content", F.col("first.doc_id").alias("first"), "first.version"), "first")
+    copies = sketches.select("doc_id", "content", "n_shingles").join(first.drop("version"), "content", "left")
+    compared = stored(first.groupBy(F.col("first").alias("doc_id")).agg(F.min("version").alias("version")), "compared")
+
+    text = ["doc_id", "version"]
+    bands = sketches.select(*text, "bands").join(compared, text, "left_semi").select(*text, F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg((F.min("doc_id") < F.max("doc_id")).alias("several")).where("several").select("band")
+    met = stored(bands.join(shared, "band", "left_semi").distinct(), "members")
+    members = met.select("doc_id", "band")
+    # Most texts share no bucket; only those that do are read again for their full sets.
+    signed = sketches.drop("content").join(met.select(*text).distinct(), text, "left_semi").dropDuplicates(["doc_id"])
+    distinct = stored(with_sets(texts.join(signed, text).dropDuplicates(["doc_id"]), width), "candidates")
     sets = distinct.select("doc_id", "n_shingles", "set")
-
-    bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    members = stored(bands.join(shared, "band", "left_semi"), "members")
     groups = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
 
     for number in range(LEADERS):
