@@ -334,13 +334,11 @@ def change_summary(accounts: DataFrame) -> DataFrame:
     )
 
 
-def valid_periods(accounts: DataFrame) -> DataFrame:
-    """Every version of every account with the audit times from and until (null: still) it was the latest."""
+def account_versions(accounts: DataFrame) -> DataFrame:
+    """Every version of every account with the audit time from which on it was the latest."""
     at_once = accounts.where(F.col(KEY) != "").groupBy(KEY, F.col(AUDIT).alias("valid_from_ms"))
     versions = at_once.agg(F.max(F.struct(*ACCOUNT_FIELDS)).alias("v"))
-    following = F.lead("valid_from_ms").over(Window.partitionBy(KEY).orderBy("valid_from_ms"))
-    fields = [F.col("v").getField(f).alias(f) for f in ACCOUNT_FIELDS]
-    return versions.select(*fields, "valid_from_ms", following.alias("valid_to_ms"))
+    return versions.select(*[F.col("v").getField(f).alias(f) for f in ACCOUNT_FIELDS], "valid_from_ms")
 
 
 def real_day(text: Column) -> Column:

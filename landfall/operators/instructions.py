@@ -244,7 +244,47 @@ def validate_movement_schemas(control: DataFrame) -> DataFrame:
     )
 
 
-def replay_jobs(control: DataFrame) -> DataFrame:
+LOG_BUCKET = 1 << 20  # offsets
+
+
+def _running_sums(events: DataFrame, bucket: int) -> DataFrame:
+    """``events`` with the running numbers of jobs, stops and lost stops, and whether a stop ends a job.
+
+    The sums and the maximum run within a bucket of offsets; what earlier buckets add
+    comes from windows over one row per bucket.  No task sorts the whole log.
+    """
+    inner = Window.partitionBy("bucket").orderBy("offset")
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    queued = F.when((F.col("label") == "movement") & F.col("valid"), 1).otherwise(0)
+    stopped = F.when(F.col("label") == "stop", 1).otherwise(0)
+    scanned = (
+        events.withColumn("bucket", F.floor(F.col("offset") / bucket))
+        .withColumns({"jobs": F.sum(queued).over(upto), "stops": F.sum(stopped).over(upto)})
+        .withColumn("peak", F.max(F.col("stops") - F.col("jobs")).over(upto))
+        .withColumn("last_peak", F.lag("peak").over(inner))
+        .checkpoint()
+    )
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = scanned.groupBy("bucket").agg(*[F.max(c).alias(f"{c}_in") for c in ("jobs", "stops", "peak")])
+    carried = totals.select(
+        "bucket",
+        "peak_in",
+        F.coalesce(F.sum("jobs_in").over(earlier), F.lit(0)).alias("jobs_before"),
+        F.coalesce(F.sum("stops_in").over(earlier), F.lit(0)).alias("stops_before"),
+    ).withColumn("ahead", F.col("stops_before") - F.col("jobs_before"))
+    carried = carried.withColumn("peak_before", F.max(F.col("ahead") + F.col("peak_in")).over(earlier))
+    # greatest() passes over nulls: before the first bucket and row there is no peak.
+    lost = F.greatest(F.lit(0), F.col("peak_before"), F.col("ahead") + F.col("peak"))
+    lost_before = F.greatest(F.lit(0), F.col("peak_before"), F.col("ahead") + F.col("last_peak"))
+    return scanned.join(carried, "bucket").select(
+        *events.columns,
+        (F.col("jobs_before") + F.col("jobs")).alias("job"),
+        (F.col("stops_before") + F.col("stops") - lost).alias("effective"),
+        ((F.col("label") == "stop") & (lost == lost_before)).alias("ends_job"),
+    )
+
+
+def replay_jobs(control: DataFrame, bucket: int = LOG_BUCKET) -> DataFrame:
     """Replay the instruction log: was each movement's job stopped, running or waiting?
 
     Jobs run one at a time in first-in first-out order.  A movement with an
@@ -253,11 +293,7 @@ def replay_jobs(control: DataFrame) -> DataFrame:
     lost when none runs.  With A(t) queued movements and S(t) stops seen up to
     offset t, the stops lost so far are max(0, max over s <= t of S(s) - A(s)),
     so the k-th effective stop and the k-th job pair up by running sums
-    instead of a sequential simulation.
-
-    The control log is a small, fixed-size topic; its running sums are one
-    ordered window over all of it, and every output row comes from that one
-    pass.
+    instead of a sequential simulation.  They run in buckets of offsets.
     """
     labelled = labelled_instructions(control).where(F.col("label").isin("movement", "stop"))
     events = labelled.select(
@@ -268,19 +304,8 @@ def replay_jobs(control: DataFrame) -> DataFrame:
         .otherwise(F.lit(True))
         .alias("valid"),
     )
-    queued = (F.col("label") == "movement") & F.col("valid")
-    is_stop = F.col("label") == "stop"
-    log = Window.orderBy("offset")
-    upto = log.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    a = F.sum(F.when(queued, 1).otherwise(0)).over(upto)
-    s_ = F.sum(F.when(is_stop, 1).otherwise(0)).over(upto)
-    sums = events.withColumn("job", a).withColumn("s", s_)
-    sums = sums.withColumn("lost", F.greatest(F.lit(0), F.max(F.col("s") - F.col("job")).over(upto)))
-    sums = sums.withColumn("effective", F.col("s") - F.col("lost"))
-    sums = sums.withColumn("before", F.lag("effective", 1, 0).over(log)).checkpoint()
-    stops = sums.where(is_stop & (F.col("effective") > F.col("before"))).select(
-        F.col("effective").alias("job"), F.col("offset").alias("stop_offset")
-    )
+    sums = _running_sums(events, bucket)
+    stops = sums.where("ends_job").select(F.col("effective").alias("job"), F.col("offset").alias("stop_offset"))
     previous = stops.select((F.col("job") + 1).alias("job"), F.col("stop_offset").alias("prev_stop"))
     start = F.when(F.col("job") == 1, F.col("offset")).when(
         F.col("prev_stop").isNotNull(), F.greatest("offset", "prev_stop")

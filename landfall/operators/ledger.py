@@ -114,16 +114,51 @@ def currency_totals(entries: DataFrame) -> DataFrame:
     return entries.groupBy("currency").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("sum_amount"))
 
 
-def with_account_details(entries: DataFrame, periods: DataFrame) -> DataFrame:
+ACCOUNT_DETAILS = ("valid_from_ms", "FIRST_NAME", "LAST_NAME", "COUNTRY", "BANK")
+
+
+def with_account_details(entries: DataFrame, versions: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """Each transaction with the account version that was the latest when it was booked.
 
-    ``periods`` (from ``valid_periods``) don't overlap, so a transaction meets one
-    version at most, and none when the account was unknown at that time.
+    The details are null when the account was unknown at that time.  Transactions and
+    ``versions`` (from ``account_versions``) of one account and hour are read in order of
+    time; the last version of earlier hours comes from a window over one row per account
+    and hour.  So a busy account makes no pairs and is spread over its hours.
     """
-    booked = ntz_micros(F.col("booked_at"))
-    valid = (F.col("account_no") == F.col("ACCOUNTNUMBER")) & (booked >= F.col("valid_from_ms") * 1000)
-    valid &= F.col("valid_to_ms").isNull() | (booked < F.col("valid_to_ms") * 1000)
-    return transactions(entries).join(periods, valid, "left").select(
-        "txn_id", "account_no", "currency", "booked_at", "amount",
-        "valid_from_ms", "FIRST_NAME", "LAST_NAME", "COUNTRY", "BANK",
+    txns = transactions(entries).select(
+        "account_no",
+        ntz_micros(F.col("booked_at")).alias("at"),
+        F.struct("txn_id", "currency", "booked_at", "amount").alias("txn"),
+    )
+    known = versions.select(
+        F.col("ACCOUNTNUMBER").alias("account_no"),
+        (F.col("valid_from_ms") * 1000).alias("at"),
+        F.struct(*ACCOUNT_DETAILS).alias("version"),
+    )
+    # Transactions without an account or a time meet no version, nor each other.
+    alone = F.when(F.col("account_no").isNull() | F.col("at").isNull(), F.col("txn.txn_id"))
+    rows = txns.unionByName(known, allowMissingColumns=True).withColumns(
+        {"bucket": F.floor(F.col("at") / bucket_us), "alone": alone}
+    )
+    last = F.max_by("version", F.when(F.col("version").isNotNull(), F.col("at")))
+    earlier = Window.partitionBy("account_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy("account_no", "bucket")
+        .agg(last.alias("last"))
+        .select("account_no", "bucket", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    )
+    upto = (
+        Window.partitionBy("account_no", "bucket", "alone")
+        .orderBy("at", F.col("txn").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.withColumn("within", F.last("version", ignorenulls=True).over(upto))
+        .where(F.col("txn").isNotNull())
+        .join(carried, ["account_no", "bucket"], "left")
+        .withColumn("valid", F.coalesce("within", "carried"))
+        .select(
+            "txn.txn_id", "account_no", "txn.currency", "txn.booked_at", "txn.amount",
+            *[F.col("valid").getField(name).alias(name) for name in ACCOUNT_DETAILS],
+        )
     )

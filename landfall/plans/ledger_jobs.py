@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import ledger
-from landfall.operators.accounts import valid_periods
+from landfall.operators.accounts import account_versions
 from landfall.operators.records import decode_records
 from landfall.plans.decoded import decoded_topics, topic_schemas
 from landfall.plans.landing_jobs import topic_stream
@@ -51,7 +51,7 @@ def ledger_duplicate_txn_ids(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_ledger_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with the account details that were valid when it was booked."""
     accounts = read_table(spark, table_path(folder, "landed_accounts"))
-    return ledger.with_account_details(ledger_entries(spark, folder, distinct=False), valid_periods(accounts))
+    return ledger.with_account_details(ledger_entries(spark, folder, distinct=False), account_versions(accounts))
 
 
 def ledger_currency_totals_stream(spark: SparkSession, folder: str, topics=LEDGER_TOPICS) -> DataFrame:

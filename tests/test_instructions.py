@@ -205,12 +205,12 @@ def test_replay_made_up_logs(spark, pattern):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.text(alphabet="MSB", min_size=1, max_size=14))
-def test_replay_random_logs(spark, pattern):
+@given(st.text(alphabet="MSB", min_size=1, max_size=14), st.sampled_from([1, 3, 1000]))
+def test_replay_random_logs(spark, pattern, bucket):
     events = list(enumerate(pattern))
     df = make_log(spark, events)
     rows = [{"offset": o, "value": r["value"]} for o, r in zip(range(len(events)), df.collect())]
-    got = sorted(tuple(r) for r in ins.replay_jobs(df).collect())
+    got = sorted(tuple(r) for r in ins.replay_jobs(df, bucket).collect())
     assert got == replay_py(rows)
 
 

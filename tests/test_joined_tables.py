@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from landfall.functions.text import ntz_micros
 from landfall.operators import accounts as acc
 from landfall.operators import ledger, people
@@ -27,6 +29,24 @@ def test_transactions_get_the_version_valid_at_booking(spark, data_root):
     assert {r["txn_id"]: None if r["valid_from_ms"] is None else tuple(r[5:]) for r in got} == want
 
 
+@pytest.mark.parametrize("bucket_us", [1, 7_000, 10**9])
+def test_versions_at_booking_with_small_buckets(spark, bucket_us):
+    # Accounts and transactions made up for the test; times are milliseconds after the epoch.
+    versions = [("a", 0), ("a", 5), ("a", 6), ("a", 40), ("b", 10)]
+    booked = {"1": ("a", 0), "2": ("a", 4), "3": ("a", 5), "4": ("a", 39), "5": ("a", 90), "6": ("b", 9), "7": ("b", 10), "8": (None, 7), "9": ("a", None), "10": ("c", 1)}
+    at = lambda ms: None if ms is None else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+    entries = spark.createDataFrame(
+        [("t", 0, i, txn, account, "EUR", at(ms), 1.0) for i, (txn, (account, ms)) in enumerate(booked.items())],
+        "topic string, partition int, offset bigint, txn_id string, account_no string, currency string, booked_at timestamp_ntz, amount double",
+    )
+    known = spark.createDataFrame(
+        [(a, ms, f"{a}{ms}", "", "", "") for a, ms in versions],
+        "ACCOUNTNUMBER string, valid_from_ms bigint, FIRST_NAME string, LAST_NAME string, COUNTRY string, BANK string",
+    )
+    got = {r["txn_id"]: r["FIRST_NAME"] for r in ledger.with_account_details(entries, known, bucket_us).collect()}
+    assert got == {"1": "a0", "2": "a0", "3": "a5", "4": "a6", "5": "a40", "6": None, "7": "b10", "8": None, "9": None, "10": None}
+
+
 def test_people_meet_the_accounts_they_hold(spark, data_root):
     folder = f"{data_root}/sf0.001"
     schemas = people_jobs.topic_schemas(spark, folder, prefix=people_jobs.PEOPLE_PREFIX)
