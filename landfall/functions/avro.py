@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from landfall.functions import avro_codec
 from landfall.functions.avro_codec import SchemaError, parse_schema
+from landfall.functions.memory import in_slices
 
 AUDIT_FIELD = "auditcolumn"
 
@@ -150,7 +151,10 @@ def decode_avro(payload: Column | str, schema_json: str) -> Column:
         rows = [avro_codec.decode(reader, v) for v in values.to_pylist()]
         return _converted(rows, arrow_type)
 
-    fn = F.arrow_udf(decode_batch, rtype).asNondeterministic()
+    def decode_slices(values: pa.Array) -> pa.Array:
+        return in_slices(decode_batch, values)
+
+    fn = F.arrow_udf(decode_slices, rtype).asNondeterministic()
     return fn(_col(payload))
 
 
@@ -160,7 +164,8 @@ def avro_decodes(payload: Column | str, schema_json: str) -> Column:
     text = _canonical(schema_json)
 
     def check_batch(values: pa.Array) -> pa.Array:
-        return pa.array(_checker(text)(values.to_pylist()), type=pa.bool_())
+        fits = _checker(text)
+        return in_slices(lambda part: pa.array(fits(part.to_pylist()), type=pa.bool_()), values)
 
     fn = F.arrow_udf(check_batch, T.BooleanType()).asNondeterministic()
     return fn(_col(payload))
@@ -181,7 +186,7 @@ def avro_decodes_by_topic(topic: Column | str, payload: Column | str, schemas: d
             continue
         usable[name] = _canonical(text)
 
-    def check_batch(topics: pa.Array, values: pa.Array) -> pa.Array:
+    def check_slice(topics: pa.Array, values: pa.Array) -> pa.Array:
         rows: dict[str, list[int]] = {}
         for i, t in enumerate(topics.to_pylist()):
             if t in usable:
@@ -192,6 +197,9 @@ def avro_decodes_by_topic(topic: Column | str, payload: Column | str, schemas: d
                 out[i] = fits
         return pa.array(out, type=pa.bool_())
 
+    def check_batch(topics: pa.Array, values: pa.Array) -> pa.Array:
+        return in_slices(check_slice, topics, values)
+
     fn = F.arrow_udf(check_batch, T.BooleanType()).asNondeterministic()
     return fn(_col(topic), _col(payload))
 
