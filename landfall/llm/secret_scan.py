@@ -4,7 +4,8 @@ Three rules find assignments, access keys and long hexadecimal strings.  A small
 convolutional network reads every other long token with the characters around it
 and adds those that look like the findings it was trained on.  Its probabilities are
 calibrated on findings kept out of training, and its threshold is the highest, up to
-even odds, that still recalls a wanted share of them.
+even odds, that still recalls a wanted share of them.  Where there are many findings,
+Spark deals them into parts: every part trains the network, and the mean goes on.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ import random
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ LEFT, VALUE, RIGHT = 24, 40, 8
 WIDTH = LEFT + VALUE + RIGHT
 STRETCH = 1 << 15
 KERNEL, FILTERS, LETTERS = 5, 16, 8
+LAYERS = {"letters": (128, LETTERS), "kernel": (KERNEL * LETTERS, FILTERS), "shift": (FILTERS,), "output": (FILTERS,), "bias": ()}
+ROUNDS = 6
 
 Span = tuple[int, int, str]
 
@@ -120,25 +124,21 @@ class SecretModel:
         return float(self.calibrated(max(tops)))
 
 
-def fit_network(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> SecretModel:
-    """Train on labelled findings; every fourth one calibrates instead."""
-    rng = np.random.default_rng(11)
-    order = np.concatenate([np.flatnonzero(labels == kind)[i::4] for kind in (0, 1) for i in range(4)])
+def set_aside(labels: np.ndarray) -> np.ndarray:
+    """Every fourth finding of each label, which calibrates and does not train."""
     aside = np.zeros(len(labels), bool)
     for kind in (0, 1):
         aside[np.flatnonzero(labels == kind)[::4]] = True
-    model = SecretModel(
-        rng.normal(0, 0.3, (128, LETTERS)),
-        rng.normal(0, (2 / (KERNEL * LETTERS)) ** 0.5, (KERNEL * LETTERS, FILTERS)),
-        np.zeros(FILTERS),
-        rng.normal(0, 0.3, FILTERS),
-        0.0,
-    )
-    order = order[~aside[order]]
-    epochs = max(epochs, 1_500 // len(order))  # a few findings are passed over more often
+    return aside
+
+
+def train(
+    model: SecretModel, windows: np.ndarray, labels: np.ndarray, order: np.ndarray, rng: np.random.Generator, paces: Iterable[float]
+) -> None:
+    """Pass over the findings in ``order``, shuffled anew, once for each of the ``paces``."""
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     speeds: dict[str, np.ndarray | float] = {}
-    for epoch in range(epochs):
+    for pace in paces:
         rng.shuffle(order)
         for low in range(0, len(order), 64):
             chosen = order[low : low + 64]
@@ -167,16 +167,90 @@ def fit_network(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, e
             }
             for name, gradient in steps.items():
                 speeds[name] = 0.9 * speeds.get(name, 0.0) + gradient
-                setattr(model, name, getattr(model, name) - 0.1 * (1 - epoch / epochs) * speeds[name])
-    logits, truth = model.logits(windows[aside]), labels[aside]
+                setattr(model, name, getattr(model, name) - pace * speeds[name])
+
+
+def calibrate(model: SecretModel, logits: np.ndarray, truth: np.ndarray, numbers: np.ndarray, recall: float) -> None:
+    """Set the scale and the threshold by findings kept out of training; ``numbers`` tells how many have each logit."""
+    share = numbers / numbers.sum()
     slope, offset = 1.0, 0.0
     for _ in range(200):
-        error = 1 / (1 + np.exp(-np.clip(slope * logits + offset, -30, 30))) - truth
-        slope -= 0.05 * float((error * logits).mean())
-        offset -= 0.5 * float(error.mean())
+        error = share * (1 / (1 + np.exp(-np.clip(slope * logits + offset, -30, 30))) - truth)
+        slope -= 0.05 * float((error * logits).sum())
+        offset -= 0.5 * float(error.sum())
     model.scale = (max(slope, 1e-3), offset)
-    positives = np.sort(model.probabilities(windows[aside][truth == 1]))
-    model.threshold = min(0.5, float(positives[int((1 - recall) * len(positives))]))
+    order = np.flatnonzero(truth == 1)
+    order = order[np.argsort(logits[order])]
+    reached = np.cumsum(numbers[order])
+    lowest = logits[order[np.searchsorted(reached, int((1 - recall) * reached[-1]), side="right")]]
+    model.threshold = min(0.5, float(model.calibrated(lowest)))
+
+
+def fit_network(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> SecretModel:
+    """Train on labelled findings; every fourth one calibrates instead."""
+    rng = np.random.default_rng(11)
+    order = np.concatenate([np.flatnonzero(labels == kind)[i::4] for kind in (0, 1) for i in range(4)])
+    aside = set_aside(labels)
+    model = SecretModel(
+        rng.normal(0, 0.3, (128, LETTERS)),
+        rng.normal(0, (2 / (KERNEL * LETTERS)) ** 0.5, (KERNEL * LETTERS, FILTERS)),
+        np.zeros(FILTERS),
+        rng.normal(0, 0.3, FILTERS),
+        0.0,
+    )
+    order = order[~aside[order]]
+    epochs = max(epochs, 1_500 // len(order))  # a few findings are passed over more often
+    train(model, windows, labels, order, rng, [0.1 * (1 - epoch / epochs) for epoch in range(epochs)])
+    calibrate(model, model.logits(windows[aside]), labels[aside], np.ones(aside.sum()), recall)
+    return model
+
+
+def stacked(rows: Iterable[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and labels of findings as arrays."""
+    labels, windows = zip(*rows)
+    return np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WIDTH), np.array(labels, float)
+
+
+def fit_parts(parts: DataFrame, common: list[tuple[int, bytes]], recall: float) -> SecretModel:
+    """Train on findings dealt into ``parts``; the ``common`` ones, with both labels among them, belong to every part."""
+    model = fit_network(*stacked(common), recall)
+
+    def whole(part: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        own = part.values
+        return stacked([*common, *zip(own.field("label").to_pylist(), own.field("window").to_pylist())])
+
+    for number in range(ROUNDS):
+        pace = 0.1 * (1 - number / ROUNDS)
+
+        def trained(batch: pa.Array) -> pa.Array:
+            out = []
+            for part in batch:
+                windows, labels = whole(part)
+                own = replace(model)
+                train(own, windows, labels, np.flatnonzero(~set_aside(labels)), np.random.default_rng(number), [pace])
+                out.append(np.concatenate([np.ravel(getattr(own, name)) for name in LAYERS]))
+            return pa.array(out, pa.list_(pa.float64()))
+
+        weights = parts.select(F.posexplode(F.arrow_udf(trained, "array<double>")("findings")))
+        means = np.array([row[1] for row in weights.groupBy("pos").agg(F.avg("col")).orderBy("pos").collect()])
+        ends = np.cumsum([int(np.prod(shape)) for shape in LAYERS.values()])[:-1]
+        model = SecretModel(*[layer.reshape(shape) for layer, shape in zip(np.split(means, ends), LAYERS.values())])
+
+    def kept_out(windows: np.ndarray, labels: np.ndarray, first: int) -> Iterator[tuple[float, float]]:
+        chosen = np.flatnonzero(set_aside(labels))
+        chosen = chosen[chosen >= first]
+        for low in range(0, len(chosen), 2048):
+            group = chosen[low : low + 2048]
+            yield from zip(np.floor(model.logits(windows[group]) * 100) / 100, labels[group])
+
+    def judged(batch: pa.Array) -> pa.Array:
+        found = [[{"logit": a, "label": b} for a, b in kept_out(*whole(part), len(common))] for part in batch]
+        return pa.array(found, pa.list_(pa.struct({"logit": pa.float64(), "label": pa.float64()})))
+
+    logits = parts.select(F.explode(F.arrow_udf(judged, "array<struct<logit: double, label: double>>")("findings")).alias("f"))
+    rows = [(r["logit"], r["label"], r["count"]) for r in logits.groupBy("f.logit", "f.label").count().collect()]
+    rows += [(logit, label, 1) for logit, label in kept_out(*stacked(common), 0)]
+    calibrate(model, *np.array(sorted(rows)).T, recall)
     return model
 
 
@@ -231,20 +305,26 @@ def findings(documents: DataFrame) -> DataFrame:
     return documents.select(F.explode(labelled_tokens("text")).alias("f")).select("f.label", "f.window").distinct()
 
 
-def fit_secrets(documents: DataFrame, folder: str, recall: float = 0.95, max_findings: int = 6_000) -> SecretModel:
+def fit_secrets(documents: DataFrame, folder: str, recall: float = 0.95, part_size: int = 6_000) -> SecretModel:
     """Train the network on the labelled findings of all documents and on a few made-up ones.
 
-    At most ``max_findings`` of each label take part, drawn by hash.  The findings are
-    stored under ``folder``.
+    A label with more than ``part_size`` findings is dealt into parts of about that size.
+    The findings are stored under ``folder``.
     """
     findings(documents).write.parquet(f"{folder}/findings")
     labelled = documents.sparkSession.read.parquet(f"{folder}/findings")
-    rows = [(f["label"], f["window"]) for text in made_up_texts() for f in labelled_windows(text)]
-    for label in (0, 1):
-        drawn = labelled.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(max_findings)
-        rows += [(label, bytes(row["window"])) for row in drawn.collect()]
-    windows = np.frombuffer(b"".join(window for _, window in rows), np.uint8).reshape(-1, WIDTH)
-    return fit_network(windows, np.array([label for label, _ in rows], float), recall)
+    many = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect() if row["count"] > part_size}
+    common = [(f["label"], f["window"]) for text in made_up_texts() for f in labelled_windows(text)]
+    for label in {0, 1} - many.keys():
+        few = labelled.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window")
+        common += [(label, bytes(row["window"])) for row in few.collect()]
+    if not many:
+        return fit_network(*stacked(common), recall)
+    count = -(-max(many.values()) // part_size)
+    dealt = labelled.where(F.col("label").isin(*many)).groupBy(F.pmod(F.xxhash64("window"), F.lit(count)).alias("part"))
+    parts = dealt.agg(F.sort_array(F.collect_list(F.struct("label", "window"))).alias("findings"))
+    parts.repartition(count).write.parquet(f"{folder}/parts")
+    return fit_parts(documents.sparkSession.read.parquet(f"{folder}/parts"), common, recall)
 
 
 def secret_spans(text: Column | str, model: SecretModel) -> Column:

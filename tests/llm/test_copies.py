@@ -197,6 +197,17 @@ def test_highest_probability_of_all_windows(spark, folder, monkeypatch):
     assert model.highest(secret_scan.window(text, token, token)) == pytest.approx(model.probabilities(np.stack(parts)).max())
 
 
+def test_every_finding_trains_the_network(spark, folder):
+    """More findings of both labels than one part holds."""
+    documents = secret_documents(spark)
+    model = secret_scan.fit_secrets(documents, folder, part_size=25)
+    findings = {(f["label"], bytes(f["window"])) for f in secret_scan.findings(documents).collect()}
+    parts = [r["findings"] for r in spark.read.parquet(f"{folder}/parts").collect()]
+    assert len(parts) > 2 and sorted((f["label"], bytes(f["window"])) for part in parts for f in part) == sorted(findings)
+    rows = {r["doc_id"]: len(r["spans"]) for r in documents.select("doc_id", secret_scan.secret_spans("text", model).alias("spans")).collect()}
+    assert np.mean([rows[i + 2] > 0 for i in range(10, 200, 3)]) > 0.5 and np.mean([rows[i + 1] > 0 for i in range(10, 200, 3)]) < 0.1
+
+
 def test_rare_secrets_train_the_network(spark, folder):
     """Made-up credentials in one of 10,000 documents."""
     secret = "concat('some words token = \"', sha1(cast(id as string)), '\" and more')"
